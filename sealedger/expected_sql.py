@@ -1 +1,392 @@
-BY_JOB = {}
+"""DuckDB statements stating what the jobs return, as an independent check.
+
+Each statement runs over the input tables registered as views under their own
+names (``workbook_files``, ``report_rows``, ``vocabulary``, ``report_specs``,
+``report_requests``) and gives the rows a job returns, in any order unless the
+job has a position column.  The statements are written from the rules the jobs
+follow, not from the Spark code, so the two can be compared.
+"""
+
+from __future__ import annotations
+
+from .functions.normalize import DEFAULT_HOMONYMS
+from .operators.reports import PACK_KEYS
+from .releases import (
+    FACT_COLUMNS,
+    CATEGORICAL_COLUMNS,
+    MEASURE_COLUMNS,
+    NEW_ONLY_COLUMNS,
+    NEW_RELEASE,
+    OLD_RELEASE,
+    SHEET_COLUMNS,
+    sheet_columns,
+)
+
+
+def _q(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _list(values) -> str:
+    return "[" + ", ".join(_q(v) for v in values) + "]"
+
+
+LABEL = r"^([^(]*)(?: \(([0-9]{4})\))?$"
+
+
+def _name(label: str) -> str:
+    return f"CASE WHEN regexp_full_match({label}, {_q(LABEL)}) THEN regexp_extract({label}, {_q(LABEL)}, 1) END"
+
+
+def _number(label: str) -> str:
+    return f"CASE WHEN regexp_full_match({label}, {_q(LABEL)}) THEN nullif(regexp_extract({label}, {_q(LABEL)}, 2), '') END"
+
+
+def _resolved(label: str) -> str:
+    homonyms = ", ".join(_q(h) for h in DEFAULT_HOMONYMS)
+    return f"CASE WHEN {_name(label)} IN ({homonyms}) THEN {_name(label)} || ' (' || {_number(label)} || ')' ELSE {_name(label)} END"
+
+
+def _row_ok(release: str) -> str:
+    """A row passes the checks of the release given by the SQL expression ``release``."""
+    parts = [
+        "(year IS NULL OR year BETWEEN -32768 AND 32767)",
+        "(year_month IS NULL OR regexp_matches(right(year_month, 2), '^[+-]?[0-9]+$'))",
+    ]
+    for c in CATEGORICAL_COLUMNS:
+        parts.append(
+            f"({c} IS NULL OR EXISTS (SELECT 1 FROM vocabulary v WHERE v.column_name = {_q(c)} "
+            f"AND v.value = {c} AND v.since_release <= {release}))"
+        )
+    return "(" + " AND ".join(parts) + ")"
+
+
+def _header_release(header: str) -> str:
+    new = _list(sorted(sheet_columns(NEW_RELEASE)))
+    old = _list(sorted(sheet_columns(OLD_RELEASE)))
+    return (
+        f"CASE WHEN list_sort(list_distinct({header})) = {new} THEN {_q(NEW_RELEASE)} "
+        f"WHEN list_sort(list_distinct({header})) = {old} THEN {_q(OLD_RELEASE)} END"
+    )
+
+
+def _fact_select(release: str) -> str:
+    cols = []
+    for c in FACT_COLUMNS:
+        if c == "year":
+            cols.append("CAST(year AS SMALLINT) AS year")
+        elif c == "month":
+            cols.append("CAST(CAST(right(year_month, 2) AS INTEGER) AS TINYINT) AS month")
+        elif c == "municipality_name":
+            cols.append(f"{_resolved('municipality_name')} AS municipality_name")
+        elif c == "municipality_number":
+            cols.append(f"{_number('municipality_name')} AS municipality_number")
+        elif c in NEW_ONLY_COLUMNS:
+            cols.append(f"CASE WHEN {release} = {_q(OLD_RELEASE)} THEN NULL ELSE CAST({c} AS DOUBLE) END AS {c}")
+        elif c in MEASURE_COLUMNS:
+            cols.append(f"CAST({c} AS DOUBLE) AS {c}")
+        else:
+            cols.append(c)
+    return ", ".join(cols)
+
+
+SCANNED = r"""scanned AS (
+  SELECT * FROM workbook_files
+  WHERE regexp_matches(path, '\.xlsx$')
+    AND NOT regexp_matches(path, '(^|/)[_.]')
+    AND NOT regexp_matches(path, '(^|/)~\$[^/]*$')
+)"""
+
+SCAN = f"""{SCANNED},
+scan AS (
+  SELECT DISTINCT ON (r.file_id, r.sheet_row) r.*, s.path AS path
+  FROM report_rows r JOIN scanned s ON r.file_id = s.file_id
+)"""
+
+FACTS_CTE = f"""{SCAN},
+files AS (SELECT file_id, {_header_release('header')} AS release FROM scanned),
+frows AS (SELECT scan.*, files.release FROM scan JOIN files USING (file_id) WHERE files.release IS NOT NULL),
+checked AS (SELECT *, {_row_ok('release')} AS ok FROM frows),
+good AS (SELECT file_id FROM checked GROUP BY file_id HAVING bool_and(ok)),
+facts AS (SELECT {_fact_select('release')} FROM checked WHERE file_id IN (SELECT file_id FROM good))"""
+
+
+def _facts_for(release: str) -> str:
+    return f"""{SCAN},
+files AS (SELECT file_id FROM scanned WHERE list_sort(list_distinct(header)) = {_list(sorted(sheet_columns(release)))}),
+checked AS (SELECT *, {_row_ok(_q(release))} AS ok FROM scan WHERE file_id IN (SELECT file_id FROM files)),
+good AS (SELECT file_id FROM checked GROUP BY file_id HAVING bool_and(ok)),
+facts AS (SELECT {_fact_select(_q(release))} FROM checked WHERE file_id IN (SELECT file_id FROM good))"""
+
+
+FACTS = f"WITH {FACTS_CTE}\nSELECT * FROM facts"
+
+FACTS_OF_NEW_RELEASE = f"WITH {_facts_for(NEW_RELEASE)}\nSELECT * FROM facts"
+
+MUNICIPALITY_FACTS = f"WITH {FACTS_CTE}\nSELECT * FROM facts WHERE municipality_name = 'Skjærvik'"
+
+_STANDARD = {
+    "energy_total": (["municipality_name", "vessel_type", "municipality_voyage_type", "year"], "sum_kwh"),
+    "energy_by_phase": (["municipality_name", "vessel_type", "municipality_voyage_type", "year", "phase"], "sum_kwh"),
+    "energy_by_gt": (["municipality_name", "vessel_type", "municipality_voyage_type", "year", "gt_group"], "sum_kwh"),
+    "energy_by_voyage_type": (["municipality_name", "vessel_type", "year", "voyage_type"], "sum_kwh"),
+}
+for _gas, _measure in [("fuel", "sum_fuel"), ("co2", "sum_co2"), ("ch4", "sum_ch4"), ("n2o", "sum_n2o"), ("co2e", "sum_co2e")]:
+    _STANDARD[f"{_gas}_total"] = (["municipality_name", "vessel_type", "municipality_voyage_type", "year"], _measure)
+    _STANDARD[f"{_gas}_by_phase"] = (
+        ["municipality_name", "vessel_type", "municipality_voyage_type", "year", "phase"],
+        _measure,
+    )
+    _STANDARD[f"{_gas}_by_gt"] = (
+        ["municipality_name", "vessel_type", "municipality_voyage_type", "year", "gt_group"],
+        _measure,
+    )
+
+
+def _report(keys, measure, where: str = "") -> str:
+    k = ", ".join(keys)
+    return f"WITH {FACTS_CTE}\nSELECT {k}, COALESCE(SUM({measure}), 0.0) AS {measure} FROM facts {where} GROUP BY {k}"
+
+
+STANDARD_REPORTS = {name: _report(keys, measure) for name, (keys, measure) in _STANDARD.items()}
+
+MUNICIPALITY_ENERGY = _report(_STANDARD["energy_total"][0], "sum_kwh", "WHERE municipality_name = 'Skjærvik'")
+
+WORKBOOK_SCAN = f"WITH {SCAN}\nSELECT file_id, path, sheet_row, {', '.join(SHEET_COLUMNS)} FROM scan"
+
+RELEASE_DETECTION = f"WITH {SCANNED}\nSELECT file_id, path, {_header_release('header')} AS release FROM scanned"
+
+
+def _differences(release: str) -> str:
+    expected = _list(sorted(sheet_columns(release)))
+    return (
+        f"SELECT {_q(release)} AS release, file_id, path, "
+        f"list_sort(list_filter({expected}, lambda x: NOT list_contains(header, x))) AS missing, "
+        f"list_sort(list_distinct(list_filter(header, lambda x: NOT list_contains({expected}, x)))) AS extra "
+        f"FROM scanned WHERE list_sort(list_distinct(header)) <> {expected}"
+    )
+
+
+HEADER_DIFFERENCES = f"WITH {SCANNED}\n{_differences(OLD_RELEASE)}\nUNION ALL\n{_differences(NEW_RELEASE)}"
+
+NORMALIZED_ROWS = (
+    f"WITH {SCAN}\nSELECT file_id, sheet_row, {_fact_select(_q(NEW_RELEASE))} FROM scan WHERE {_row_ok(_q(NEW_RELEASE))}"
+)
+
+MONTHS = f"""WITH {SCAN}
+SELECT file_id, sheet_row, year_month, CAST(CAST(right(year_month, 2) AS INTEGER) AS TINYINT) AS month
+FROM scan WHERE year_month IS NULL OR regexp_matches(right(year_month, 2), '^[+-]?[0-9]+$')"""
+
+LABEL_SPLIT = f"""WITH {SCAN}, labels AS (SELECT DISTINCT municipality_name AS label FROM scan WHERE municipality_name IS NOT NULL)
+SELECT label, {_name('label')} AS municipality_name, {_number('label')} AS municipality_number FROM labels"""
+
+HOMONYMS_RESOLVED = f"""WITH {SCAN},
+pairs AS (SELECT DISTINCT {_name('municipality_name')} AS n, {_number('municipality_name')} AS k FROM scan WHERE municipality_name IS NOT NULL)
+SELECT n AS municipality_name, k AS municipality_number,
+  CASE WHEN n IN ({', '.join(_q(h) for h in DEFAULT_HOMONYMS)}) THEN n || ' (' || k || ')' ELSE n END AS resolved_name
+FROM pairs"""
+
+DIMENSION_CTE = f"""labels AS (SELECT DISTINCT value, ordinal, since_release FROM vocabulary WHERE column_name = 'municipality_name'),
+rels AS (SELECT unnest([{_q(OLD_RELEASE)}, {_q(NEW_RELEASE)}]) AS release),
+pairs AS (
+  SELECT rels.release, {_resolved('value')} AS municipality_name, coalesce({_number('value')}, '') AS municipality_number, ordinal
+  FROM labels JOIN rels ON labels.since_release <= rels.release
+),
+firsts AS (SELECT release, municipality_name, municipality_number, min(ordinal) AS f FROM pairs GROUP BY ALL),
+dimension AS (
+  SELECT release, municipality_name, municipality_number,
+    CAST(row_number() OVER (PARTITION BY release ORDER BY f, municipality_name, municipality_number) - 1 AS INTEGER) AS position
+  FROM firsts
+)"""
+
+DIMENSION = f"WITH {DIMENSION_CTE}\nSELECT * FROM dimension"
+
+_UNPIVOT = " UNION ALL ".join(
+    f"SELECT {_q(c)} AS column_name, {c} AS value FROM scan WHERE {c} IS NOT NULL" for c in CATEGORICAL_COLUMNS
+)
+
+VOCABULARY_CHECK = f"""WITH {SCAN},
+vals AS ({_UNPIVOT}),
+counts AS (SELECT column_name, value, count(*) AS rows FROM vals GROUP BY ALL),
+rels AS (SELECT unnest([{_q(OLD_RELEASE)}, {_q(NEW_RELEASE)}]) AS release)
+SELECT rels.release, c.column_name, c.value, c.rows FROM counts c, rels
+WHERE NOT EXISTS (SELECT 1 FROM vocabulary v WHERE v.column_name = c.column_name AND v.value = c.value AND v.since_release <= rels.release)"""
+
+DOMAIN_CHECK = f"""WITH {SCAN}, {DIMENSION_CTE},
+norm AS (
+  SELECT {_resolved('municipality_name')} AS n, {_number('municipality_name')} AS k FROM scan WHERE municipality_name IS NOT NULL
+),
+vals AS (
+  SELECT 'municipality_name' AS column_name, n AS value FROM norm WHERE n IS NOT NULL
+  UNION ALL SELECT 'municipality_number', k FROM norm WHERE k IS NOT NULL
+),
+counts AS (SELECT column_name, value, count(*) AS rows FROM vals GROUP BY ALL)
+SELECT * FROM counts c WHERE NOT (
+  (c.column_name = 'municipality_name' AND c.value IN (SELECT municipality_name FROM dimension WHERE release = {_q(NEW_RELEASE)} AND municipality_name IS NOT NULL))
+  OR (c.column_name = 'municipality_number' AND c.value IN (SELECT municipality_number FROM dimension WHERE release = {_q(NEW_RELEASE)} AND municipality_number <> ''))
+)"""
+
+_VERDICTS = f"""{SCAN},
+counts AS (SELECT file_id, count(*) AS n FROM report_rows WHERE file_id IN (SELECT file_id FROM scanned) GROUP BY 1),
+bad AS (
+  SELECT file_id,
+    count(DISTINCT CASE WHEN NOT {_row_ok(_q(OLD_RELEASE))} THEN sheet_row END) AS bad_old,
+    count(DISTINCT CASE WHEN NOT {_row_ok(_q(NEW_RELEASE))} THEN sheet_row END) AS bad_new
+  FROM scan GROUP BY 1
+),
+rels AS (SELECT unnest([{_q(OLD_RELEASE)}, {_q(NEW_RELEASE)}]) AS release),
+verdicts AS (
+  SELECT rels.release, s.file_id, s.path,
+    CASE
+      WHEN list_sort(list_distinct(s.header)) <> (CASE WHEN rels.release = {_q(NEW_RELEASE)} THEN {_list(sorted(sheet_columns(NEW_RELEASE)))} ELSE {_list(sorted(sheet_columns(OLD_RELEASE)))} END) THEN 'header'
+      WHEN coalesce(c.n, 0) = 0 THEN 'empty'
+      WHEN coalesce(CASE WHEN rels.release = {_q(NEW_RELEASE)} THEN b.bad_new ELSE b.bad_old END, 0) > 0 THEN 'value'
+    END AS reason,
+    CAST(coalesce(CASE WHEN rels.release = {_q(NEW_RELEASE)} THEN b.bad_new ELSE b.bad_old END, 0) AS BIGINT) AS bad_rows
+  FROM scanned s CROSS JOIN rels LEFT JOIN counts c ON c.file_id = s.file_id LEFT JOIN bad b ON b.file_id = s.file_id
+)"""
+
+QUARANTINE = f"WITH {_VERDICTS}\nSELECT release, file_id, path, reason, bad_rows FROM verdicts WHERE reason IS NOT NULL"
+
+REPEATED_ROWS = """WITH per_row AS (SELECT file_id, sheet_row, count(*) AS n FROM report_rows GROUP BY ALL),
+per_file AS (SELECT file_id, count(*) AS repeated_rows, sum(n - 1) AS extra_copies FROM per_row WHERE n > 1 GROUP BY 1)
+SELECT p.file_id, w.path, CAST(p.repeated_rows AS BIGINT) AS repeated_rows, CAST(p.extra_copies AS BIGINT) AS extra_copies
+FROM per_file p LEFT JOIN workbook_files w ON w.file_id = p.file_id"""
+
+MONTH_AUDIT = f"""WITH {SCAN},
+kept AS (
+  SELECT file_id, sheet_row, CAST(year AS SMALLINT) AS year, year_month,
+    CAST(CAST(right(year_month, 2) AS INTEGER) AS TINYINT) AS month
+  FROM scan WHERE {_row_ok(_q(NEW_RELEASE))}
+),
+flagged AS (
+  SELECT *, CASE
+    WHEN month IS NOT NULL AND month NOT BETWEEN 1 AND 12 THEN 'month'
+    WHEN year IS NOT NULL AND year_month IS NOT NULL
+      AND (year NOT BETWEEN 0 AND 9999 OR left(year_month, 4) <> lpad(CAST(year AS VARCHAR), 4, '0')) THEN 'year'
+  END AS problem FROM kept
+)
+SELECT * FROM flagged WHERE problem IS NOT NULL"""
+
+_ROW_STRUCT = "struct_pack(" + ", ".join(f"{c} := {c}" for c in ["sheet_row", *SHEET_COLUMNS]) + ")"
+
+DUPLICATE_WORKBOOKS = f"""WITH {SCAN},
+sets AS (SELECT file_id, any_value(path) AS path, list({_ROW_STRUCT} ORDER BY sheet_row) AS content FROM scan GROUP BY file_id),
+firsts AS (SELECT content, min(file_id) AS original_file_id FROM sets GROUP BY content)
+SELECT s.file_id, s.path, f.original_file_id, o.path AS original_path
+FROM sets s JOIN firsts f ON s.content IS NOT DISTINCT FROM f.content JOIN sets o ON o.file_id = f.original_file_id
+WHERE s.file_id <> f.original_file_id"""
+
+SPEC_VALIDATION = f"""SELECT report_id, reason IS NULL AS valid, reason FROM (
+  SELECT report_id, CASE
+    WHEN length(sheet_name) > 31 THEN 'sheet_name_too_long'
+    WHEN len(list_filter(key_columns, lambda k: NOT list_contains({_list(FACT_COLUMNS)}, k))) > 0
+      OR NOT list_contains({_list(FACT_COLUMNS)}, measure) THEN 'unknown_column'
+    WHEN list_contains(key_columns, CASE WHEN coalesce(value_name, '') <> '' THEN value_name ELSE measure END) THEN 'value_name_clash'
+  END AS reason FROM report_specs
+)"""
+
+VALUE_COLUMNS = """SELECT q.request_id, s.report_id, v.value_column, NOT list_contains(s.key_columns, v.value_column) AS valid
+FROM report_requests q, report_specs s,
+LATERAL (SELECT CASE WHEN coalesce(q.value_name, '') <> '' THEN q.value_name
+                     WHEN coalesce(s.value_name, '') <> '' THEN s.value_name ELSE s.measure END AS value_column) v"""
+
+_ORD = "ord AS (SELECT column_name, value, min(ordinal) AS o FROM vocabulary GROUP BY ALL)"
+_MRANK = f"mrank AS (SELECT municipality_name, min(position) AS o FROM dimension WHERE release = {_q(NEW_RELEASE)} GROUP BY 1)"
+
+
+def _rank(col: str, alias: str) -> str:
+    if col == "municipality_name":
+        return f"(SELECT o FROM mrank m WHERE m.municipality_name = {alias}.municipality_name)"
+    if col in CATEGORICAL_COLUMNS:
+        return f"(SELECT o FROM ord WHERE ord.column_name = {_q(col)} AND ord.value = {alias}.{col})"
+    return f"{alias}.{col}"
+
+
+VOCABULARY_SORT = f"""WITH {FACTS_CTE}, {DIMENSION_CTE}, {_ORD}, {_MRANK},
+rep AS (
+  SELECT municipality_name, vessel_type, municipality_voyage_type, year, phase, COALESCE(SUM(sum_kwh), 0.0) AS sum_kwh
+  FROM facts GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY {', '.join(_rank(c, 'r') + ' NULLS FIRST' for c in ['municipality_name', 'vessel_type', 'municipality_voyage_type', 'year', 'phase'])}) AS INTEGER) AS position,
+  r.municipality_name, r.vessel_type, r.municipality_voyage_type, r.year, r.phase, r.sum_kwh
+FROM rep r"""
+
+
+def _pack(where: str, partition: str) -> str:
+    pieces = []
+    for name, (keys, measure) in _STANDARD.items():
+        pieces.append((name, keys, measure))
+    selects = []
+    for name, keys, measure in pieces:
+        rid = _report_id(name)
+        cols = ", ".join(f"g.{k}" if k in keys else f"CAST(NULL AS {_sqltype(k)}) AS {k}" for k in PACK_KEYS)
+        order = ", ".join(_rank(k, "g") + " NULLS FIRST" for k in keys)
+        part_by = "g.municipality_name" if partition else "1"
+        selects.append(
+            f"SELECT {_q(rid)} AS report_id, "
+            f"CAST(row_number() OVER (PARTITION BY {part_by} ORDER BY {order}) AS INTEGER) AS position, "
+            f"{cols}, {_q(measure)} AS value_name, g.value FROM "
+            f"(SELECT {', '.join(keys)}, COALESCE(SUM({measure}), 0.0) AS value FROM facts {where} GROUP BY {', '.join(keys)}) g"
+        )
+    union = "\nUNION ALL\n".join(selects)
+    keys = ", ".join(f"p.{k}" for k in PACK_KEYS)
+    return (
+        f"WITH {FACTS_CTE}, {DIMENSION_CTE}, {_ORD}, {_MRANK},\npack AS ({union})\n"
+        f"SELECT p.report_id, s.sheet_name, p.position, {keys}, p.value_name, p.value "
+        f"FROM pack p JOIN report_specs s ON s.report_id = p.report_id"
+    )
+
+
+def _sqltype(col: str) -> str:
+    return "SMALLINT" if col == "year" else "VARCHAR"
+
+
+def _report_id(name: str) -> str:
+    fixed = {
+        "energy_total": "energibehov_sum_kwh",
+        "energy_by_phase": "energibehov_per_fase_kwh",
+        "energy_by_gt": "energibehov_per_gt_kwh",
+        "energy_by_voyage_type": "energibehov_per_voyage_type_kwh",
+    }
+    if name in fixed:
+        return fixed[name]
+    gas, kind = name.split("_", 1)
+    return f"{gas}_{ {'total': 'sum', 'by_phase': 'per_fase', 'by_gt': 'per_gt'}[kind] }_tonn"
+
+
+REPORT_PACK = _pack("WHERE municipality_name = 'Skjærvik'", "")
+REPORT_PACK_ALL = _pack("WHERE municipality_name IS NOT NULL", "municipality_name")
+
+BY_JOB: dict[str, str] = {
+    **STANDARD_REPORTS,
+    "entry_municipality_energy": MUNICIPALITY_ENERGY,
+    "municipality_filter": MUNICIPALITY_FACTS,
+    "ingest_mixed_releases": FACTS,
+    "ingest_with_quarantine": FACTS_OF_NEW_RELEASE,
+    "ingest_incremental": FACTS,
+    "ingest_stream": FACTS,
+    "parquet_sink": FACTS,
+    "parquet_scan": FACTS,
+    "fact_table_partitioned_write": FACTS,
+    "workbook_scan": WORKBOOK_SCAN,
+    "workbook_release_detection": RELEASE_DETECTION,
+    "strict_union": HEADER_DIFFERENCES,
+    "normalize_rows": NORMALIZED_ROWS,
+    "month_extract": MONTHS,
+    "municipality_split": LABEL_SPLIT,
+    "homonym_disambiguate": HOMONYMS_RESOLVED,
+    "municipality_dimension": DIMENSION,
+    "vocabulary_check": VOCABULARY_CHECK,
+    "municipality_domain_check": DOMAIN_CHECK,
+    "quarantine_report": QUARANTINE,
+    "repeated_row_audit": REPEATED_ROWS,
+    "month_range_audit": MONTH_AUDIT,
+    "duplicate_workbook_detection": DUPLICATE_WORKBOOKS,
+    "custom_report_validation": SPEC_VALIDATION,
+    "value_column_alias": VALUE_COLUMNS,
+    "vocabulary_sort": VOCABULARY_SORT,
+    "report_pack": REPORT_PACK,
+    "report_pack_all_municipalities": REPORT_PACK_ALL,
+    "report_pack_stream": REPORT_PACK_ALL,
+}
