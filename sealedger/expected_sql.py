@@ -390,3 +390,104 @@ BY_JOB: dict[str, str] = {
     "report_pack_all_municipalities": REPORT_PACK_ALL,
     "report_pack_stream": REPORT_PACK_ALL,
 }
+
+
+# --- reports whose keys come from the definitions table ---------------------------
+
+_MAX_KEYS = 7
+_NUMERIC = [c for c in FACT_COLUMNS if c in ("year", "month")]
+_TEXT_ONLY = [c for c in FACT_COLUMNS if c not in CATEGORICAL_COLUMNS and c not in MEASURE_COLUMNS and c not in ("year", "month", "timestamp_utc_generated")]
+
+
+def _column_text(k: str, alias: str) -> str:
+    cases = " ".join(f"WHEN {_q(c)} THEN CAST({alias}.{c} AS VARCHAR)" for c in FACT_COLUMNS)
+    return f"CASE {k} {cases} END"
+
+
+def _column_value(k: str, alias: str) -> str:
+    cases = " ".join(f"WHEN {_q(c)} THEN CAST({alias}.{c} AS DOUBLE)" for c in MEASURE_COLUMNS)
+    return f"CASE {k} {cases} END"
+
+
+def _key_rank(i: int) -> str:
+    kc, kv = f"key_columns[{i}]", f"key_values[{i}]"
+    cats = ", ".join(_q(c) for c in CATEGORICAL_COLUMNS if c != "municipality_name")
+    nums = ", ".join(_q(c) for c in _NUMERIC)
+    texts = ", ".join(_q(c) for c in _TEXT_ONLY)
+    number = (
+        f"CASE WHEN {kv} IS NULL THEN NULL "
+        f"WHEN {kc} = 'municipality_name' THEN (SELECT o FROM mrank WHERE mrank.municipality_name = {kv}) "
+        f"WHEN {kc} IN ({cats}) THEN (SELECT o FROM ord WHERE ord.column_name = {kc} AND ord.value = {kv}) "
+        f"WHEN {kc} IN ({nums}) THEN CAST({kv} AS DOUBLE) END"
+    )
+    text = f"CASE WHEN {kc} IN ({texts}) THEN {kv} END"
+    return f"{number} NULLS FIRST, {text} NULLS FIRST"
+
+
+_VALID_CUSTOM = f"""valid AS (
+  SELECT report_id, key_columns, measure, CASE WHEN coalesce(value_name, '') <> '' THEN value_name ELSE measure END AS value_name
+  FROM report_specs
+  WHERE NOT builtin AND length(sheet_name) <= 31
+    AND len(list_filter(key_columns, lambda k: NOT list_contains({_list(FACT_COLUMNS)}, k))) = 0
+    AND list_contains({_list(FACT_COLUMNS)}, measure)
+    AND NOT list_contains(key_columns, CASE WHEN coalesce(value_name, '') <> '' THEN value_name ELSE measure END)
+)"""
+
+_BUILTIN = """builtin AS (
+  SELECT report_id, key_columns, measure, CASE WHEN coalesce(value_name, '') <> '' THEN value_name ELSE measure END AS value_name
+  FROM report_specs WHERE builtin
+)"""
+
+
+def _keyed_reports(chosen: str, where: str) -> str:
+    order = ", ".join(_key_rank(i) for i in range(1, _MAX_KEYS + 1))
+    return f"""WITH {FACTS_CTE}, {DIMENSION_CTE}, {_ORD}, {_MRANK}, {_VALID_CUSTOM}, {_BUILTIN},
+chosen AS ({chosen}),
+exploded AS (
+  SELECT c.report_id, c.value_name, c.key_columns,
+    list_transform(c.key_columns, lambda k: {_column_text('k', 'f')}) AS key_values,
+    {_column_value('c.measure', 'f')} AS m
+  FROM (SELECT * FROM facts {where}) f, chosen c
+),
+grouped AS (
+  SELECT report_id, key_values, any_value(key_columns) AS key_columns, any_value(value_name) AS value_name,
+    COALESCE(SUM(m), 0.0) AS value
+  FROM exploded GROUP BY report_id, key_values
+)
+SELECT report_id, key_values, value_name, value,
+  CAST(row_number() OVER (PARTITION BY report_id ORDER BY {order}) AS INTEGER) AS position
+FROM grouped"""
+
+
+CUSTOM_REPORTS = _keyed_reports("SELECT * FROM valid", "")
+PACK_WITH_CUSTOM = _keyed_reports(
+    "SELECT * FROM builtin UNION ALL SELECT * FROM valid", "WHERE municipality_name = 'Skjærvik'"
+)
+
+REQUEST_STATUS = f"""WITH {FACTS_CTE}, {_BUILTIN},
+exploded AS (
+  SELECT DISTINCT f.municipality_name, b.report_id, list_transform(b.key_columns, lambda k: {_column_text('k', 'f')}) AS key_values
+  FROM (SELECT * FROM facts WHERE municipality_name IS NOT NULL) f, builtin b
+),
+sizes AS (SELECT municipality_name, count(*) AS pack_rows FROM exploded GROUP BY 1),
+status AS (
+  SELECT q.request_id, s.pack_rows, CASE
+    WHEN q.release NOT IN ({_q(OLD_RELEASE)}, {_q(NEW_RELEASE)}) THEN 'unknown_release'
+    WHEN s.pack_rows IS NULL THEN 'no_rows'
+    WHEN EXISTS (
+      SELECT 1 FROM report_specs r WHERE r.builtin AND list_contains(r.key_columns,
+        CASE WHEN coalesce(q.value_name, '') <> '' THEN q.value_name
+             WHEN coalesce(r.value_name, '') <> '' THEN r.value_name ELSE r.measure END)
+    ) THEN 'value_name_clash'
+    ELSE 'ok' END AS status
+  FROM report_requests q LEFT JOIN sizes s ON s.municipality_name = q.municipality
+)
+SELECT request_id, status, CAST(CASE WHEN status = 'ok' THEN pack_rows ELSE 0 END AS BIGINT) AS pack_rows FROM status"""
+
+BY_JOB.update(
+    {
+        "custom_report": CUSTOM_REPORTS,
+        "report_pack_with_custom": PACK_WITH_CUSTOM,
+        "report_pack_for_requests": REQUEST_STATUS,
+    }
+)
