@@ -85,10 +85,27 @@ def resolve_homonym(name: Column, number: Column, homonyms: Iterable[str] = DEFA
     ).otherwise(name)
 
 
-def allowed(column: Column, values: Iterable[str]) -> Column:
-    """True when ``column`` is null or one of ``values`` (exact code points)."""
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal holding exactly ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def in_values(column: str, values: Iterable[str]) -> Column:
+    """``column IN (values)`` built as one SQL expression (a hash-set test once
+    the list is long), instead of one literal object per value."""
     values = sorted(set(values))
-    return column.isNull() | column.isin(values)
+    if not values:
+        return F.lit(False)
+    return F.expr(f"{sql_name(column)} IN ({', '.join(sql_string(v) for v in values)})")
+
+
+def allowed(column: str, values: Iterable[str]) -> Column:
+    """True when ``column`` is null or one of ``values`` (exact code points)."""
+    return F.col(column).isNull() | in_values(column, values)
 
 
 def row_ok(allowed_values: Mapping[str, Iterable[str]]) -> Column:
@@ -97,5 +114,5 @@ def row_ok(allowed_values: Mapping[str, Iterable[str]]) -> Column:
     or in its closed vocabulary (``allowed_values`` maps column to values)."""
     cond = year_ok(F.col("year")) & month_ok(F.col("year_month"))
     for column, values in allowed_values.items():
-        cond = cond & allowed(F.col(column), values)
+        cond = cond & allowed(column, values)
     return cond

@@ -22,6 +22,8 @@ from .operators.checks import quarantine_report as quarantine
 from .operators.checks import row_ok_under
 from .operators.reports import (
     builtin_specs,
+    needed_columns,
+    valid_custom_specs,
     run_report,
     spec_by_id,
     validate_specs,
@@ -33,7 +35,7 @@ from .operators.vocabulary import vocabulary_check as vocab_check
 from .operators.vocabulary import vocabulary_discovery as discovery
 from .plans import ingest, reporting
 from .plans.context import Inputs
-from .releases import DEFAULT_RELEASE, NEW_RELEASE, check_release
+from .releases import CATEGORICAL_COLUMNS, DEFAULT_RELEASE, NEW_RELEASE, check_release
 from .session import fresh_path
 from .sources.delivery import header_differences, release_detection
 from .sources.tables import read_facts, write_facts_by_municipality, write_parquet
@@ -75,23 +77,23 @@ def normalize_rows(spark: SparkSession, tables_dir: str, release: str = DEFAULT_
 def vocabulary_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categorical values each release's vocabulary does not allow, with row counts."""
     inputs = Inputs(spark, tables_dir)
-    return vocab_check(inputs.delivery.scan(with_path=False), inputs.table("vocabulary"))
+    return vocab_check(inputs.delivery.scan(False, CATEGORICAL_COLUMNS), inputs.table("vocabulary"))
 
 
 def municipality_domain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised municipality names and numbers outside the municipality dimension."""
     inputs = Inputs(spark, tables_dir)
-    return domain_check(inputs.delivery.scan(with_path=False), inputs.table("vocabulary"))
+    return domain_check(inputs.delivery.scan(False, ["municipality_name"]), inputs.table("vocabulary"))
 
 
 def month_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The month number of each scanned row whose year_month ends in an integer."""
-    return month_of_rows(Inputs(spark, tables_dir).delivery.scan(with_path=False))
+    return month_of_rows(Inputs(spark, tables_dir).delivery.scan(False, ["year_month"]))
 
 
 def municipality_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct municipality label split into name and optional number."""
-    scan = Inputs(spark, tables_dir).delivery.scan(with_path=False)
+    scan = Inputs(spark, tables_dir).delivery.scanned_rows(["municipality_name"])
     labels = scan.select(F.col("municipality_name").alias("label")).where(F.col("label").isNotNull()).distinct()
     return labels.select(
         "label",
@@ -102,7 +104,7 @@ def municipality_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def homonym_disambiguate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct (name, number) pair of the labels with its resolved name."""
-    scan = Inputs(spark, tables_dir).delivery.scan(with_path=False)
+    scan = Inputs(spark, tables_dir).delivery.scanned_rows(["municipality_name"])
     label = F.col("municipality_name")
     pairs = (
         scan.where(label.isNotNull())
@@ -142,7 +144,7 @@ def duplicate_workbook_detection(spark: SparkSession, tables_dir: str) -> DataFr
 def month_range_audit(spark: SparkSession, tables_dir: str, release: str = NEW_RELEASE) -> DataFrame:
     """Accepted rows with an impossible month or a year_month disagreeing with year."""
     inputs = Inputs(spark, tables_dir)
-    scan = inputs.delivery.scan(with_path=False)
+    scan = inputs.delivery.scan(False, ["year", "year_month", *CATEGORICAL_COLUMNS])
     return audits.month_range_audit(scan, row_ok_under(inputs.vocab, release))
 
 
@@ -244,10 +246,15 @@ def municipality_filter(spark: SparkSession, tables_dir: str, name: str = DEFAUL
 # --- reports ----------------------------------------------------------------------
 
 
+def _pack_columns(inputs: Inputs) -> list[str]:
+    return needed_columns(builtin_specs(inputs.specs))
+
+
 def _report(report_id: str, name: str, what: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         inputs = Inputs(spark, tables_dir)
-        return run_report(inputs.facts(), spec_by_id(inputs.specs, report_id), inputs.vocab)
+        spec = spec_by_id(inputs.specs, report_id)
+        return run_report(inputs.facts(columns=needed_columns([spec])), spec, inputs.vocab)
 
     job.__name__ = name
     job.__qualname__ = name
@@ -281,7 +288,7 @@ def municipality_energy(spark: SparkSession, tables_dir: str, municipality: str
     voyage type and year.  Raises when the municipality has no facts."""
     inputs = Inputs(spark, tables_dir)
     spec = spec_by_id(inputs.specs, "energibehov_sum_kwh")
-    report = run_report(inputs.facts(municipality), spec, inputs.vocab).persist()
+    report = run_report(inputs.facts(municipality, needed_columns([spec])), spec, inputs.vocab).persist()
     if report.isEmpty():
         report.unpersist()
         raise ValueError(f"no facts for municipality {municipality!r}")
@@ -292,7 +299,7 @@ def vocabulary_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Energy per operating phase with each row's position in vocabulary order."""
     inputs = Inputs(spark, tables_dir)
     spec = spec_by_id(inputs.specs, "energibehov_per_fase_kwh")
-    report = run_report(inputs.facts(), spec, inputs.vocab, ordered=False)
+    report = run_report(inputs.facts(columns=needed_columns([spec])), spec, inputs.vocab, ordered=False)
     ranked = with_global_position(report, spec.key_columns, inputs.vocab)
     return ranked.select("position", *spec.key_columns, spec.value_column())
 
@@ -335,7 +342,8 @@ def custom_report_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def custom_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid user-defined report over the facts."""
     inputs = Inputs(spark, tables_dir)
-    return reporting.custom_reports(inputs.facts(), inputs.specs, inputs.vocab)
+    columns = needed_columns(valid_custom_specs(inputs.specs))
+    return reporting.custom_reports(inputs.facts(columns=columns), inputs.specs, inputs.vocab)
 
 
 def report_pack(
@@ -349,7 +357,7 @@ def report_pack(
     check_release(release)
     inputs = Inputs(spark, tables_dir)
     return reporting.report_pack(
-        inputs.facts(municipality), inputs.specs, inputs.vocab, municipality, release, value_name
+        inputs.facts(municipality, _pack_columns(inputs)), inputs.specs, inputs.vocab, municipality, release, value_name
     )
 
 
@@ -358,24 +366,29 @@ def report_pack_all_municipalities(
 ) -> DataFrame:
     """The 19 standard reports of every municipality in one job."""
     inputs = Inputs(spark, tables_dir)
-    return reporting.report_pack_all_municipalities(inputs.facts(), inputs.specs, inputs.vocab, release, value_name)
+    return reporting.report_pack_all_municipalities(
+        inputs.facts(columns=_pack_columns(inputs)), inputs.specs, inputs.vocab, release, value_name
+    )
 
 
 def report_pack_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The outcome of each requested report run: status and pack size."""
     inputs = Inputs(spark, tables_dir)
-    return reporting.requests_status(inputs.facts(), inputs.specs, inputs.vocab, inputs.table("report_requests"))
+    return reporting.requests_status(
+        inputs.facts(columns=_pack_columns(inputs)), inputs.specs, inputs.vocab, inputs.table("report_requests")
+    )
 
 
 def report_pack_with_custom(spark: SparkSession, tables_dir: str, municipality: str = DEFAULT_MUNICIPALITY) -> DataFrame:
     """Standard and valid user-defined reports of one municipality together."""
     inputs = Inputs(spark, tables_dir)
-    return reporting.report_pack_with_custom(inputs.facts(municipality), inputs.specs, inputs.vocab, municipality)
+    columns = needed_columns(builtin_specs(inputs.specs) + valid_custom_specs(inputs.specs))
+    return reporting.report_pack_with_custom(inputs.facts(municipality, columns), inputs.specs, inputs.vocab, municipality)
 
 
 def workbook_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every municipality's report pack as a workbook into a new folder;
     returns the written files."""
     inputs = Inputs(spark, tables_dir)
-    pack = reporting.report_pack_all_municipalities(inputs.facts(), inputs.specs, inputs.vocab)
+    pack = reporting.report_pack_all_municipalities(inputs.facts(columns=_pack_columns(inputs)), inputs.specs, inputs.vocab)
     return export_workbooks(spark, pack, builtin_specs(inputs.specs), fresh_path(spark, "workbooks"))

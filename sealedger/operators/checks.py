@@ -19,7 +19,6 @@ from ..functions.normalize import (
     month_of,
     month_ok,
     resolve_homonym,
-    row_ok,
     year_of,
     year_ok,
 )
@@ -40,7 +39,7 @@ from .vocabulary import Vocabulary
 
 def row_ok_under(vocab: Vocabulary, release: str) -> Column:
     """True when a decoded row passes the checks of ``release``."""
-    return row_ok(vocab.allowed(release))
+    return vocab.row_check(release)
 
 
 def row_ok_by_release(vocab: Vocabulary, release: Column) -> Column:
@@ -153,32 +152,52 @@ def file_releases(delivery: Delivery, release: str | None = None) -> DataFrame:
     return delivery.files.select("file_id", "path", rel.alias("release"))
 
 
+def raw_columns(columns: Iterable[str]) -> list[str]:
+    """The decoded columns needed to produce the given fact columns."""
+    needed: list[str] = []
+    for c in columns:
+        if c not in FACT_COLUMNS:
+            raise ValueError(f"unknown fact column {c!r}")
+        raw = {"month": "year_month", "municipality_number": "municipality_name"}.get(c, c)
+        if raw not in needed:
+            needed.append(raw)
+    return needed
+
+
 def accepted_facts(
     delivery: Delivery,
     vocab: Vocabulary,
     release: str | None = None,
     homonyms: Iterable[str] = DEFAULT_HOMONYMS,
     municipality: str | None = None,
+    columns: Iterable[str] | None = None,
 ) -> DataFrame:
     """The fact rows of every accepted workbook (of one municipality when given).
 
+    ``columns`` limits the output to the fact columns a caller needs, so only the
+    decoded columns behind them are read and shuffled.
+
     Plan: the listing joins the rows on the map side (it is bounded by the file
     count); a partial aggregation per file finds workbooks with a failing row; the
-    accepted file ids filter the rows on the map side; one shuffle on
-    (file_id, sheet_row) removes rows decoded twice.  A skewed workbook is spread
-    by its sheet rows, never sent to one task.
+    accepted file ids filter the rows on the map side; one hash aggregation over
+    (file_id, sheet_row) and the needed columns removes rows decoded twice (copies
+    are equal, so this keeps exactly one row per sheet row).  A skewed workbook is
+    spread by its sheet rows, never sent to one task.
     """
     delivery.require_files()
+    columns = list(FACT_COLUMNS if columns is None else columns)
     files = file_releases(delivery, release).where(F.col("release").isNotNull()).select("file_id", "release")
-    rows = delivery.rows_of(files).withColumn("_ok", row_ok_by_release(vocab, F.col("release")))
-    good = rows.groupBy("file_id").agg(F.min("_ok").alias("_all_ok")).where(F.col("_all_ok")).select("file_id")
+    rows = delivery.rows_of(files)
+    checked = rows.withColumn("_ok", row_ok_by_release(vocab, F.col("release")))
+    good = checked.groupBy("file_id").agg(F.min("_ok").alias("_all_ok")).where(F.col("_all_ok")).select("file_id")
     if municipality is not None:
         # Copies of a row are equal, so filtering before removing them is exact; the
         # implied test on the raw label reaches the Parquet reader.
         rows = rows.where(label_prefilter(municipality) & (normalised_name(homonyms) == F.lit(municipality)))
     accepted = join_bounded(rows, good, "file_id", "left_semi", delivery.file_count())
-    deduped = accepted.dropDuplicates(["file_id", "sheet_row"])
-    return deduped.select(*normalised_columns(F.col("release"), homonyms))
+    deduped = accepted.select("file_id", "sheet_row", "release", *raw_columns(columns)).distinct()
+    chosen = {c: col for c, col in zip(FACT_COLUMNS, normalised_columns(F.col("release"), homonyms))}
+    return deduped.select(*[chosen[c] for c in columns])
 
 
 def workbook_verdicts(delivery: Delivery, vocab: Vocabulary, releases: Iterable[str] = RELEASES) -> DataFrame:

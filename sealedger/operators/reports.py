@@ -122,6 +122,16 @@ def spec_by_id(specs: Sequence[ReportSpec], report_id: str) -> ReportSpec:
     raise KeyError(f"no report definition {report_id!r}")
 
 
+def needed_columns(specs: Iterable[ReportSpec]) -> list[str]:
+    """The fact columns a set of reports reads: their keys and measures."""
+    out: list[str] = []
+    for s in specs:
+        for c in (*s.key_columns, s.measure):
+            if c not in out:
+                out.append(c)
+    return out
+
+
 def check_value_names(specs: Iterable[ReportSpec], override: str | None) -> None:
     """Refuse a run whose value column would repeat a key column of some report."""
     for s in specs:
@@ -294,8 +304,14 @@ def report_rows_long(
         F.grouping_id().alias("_gid"),
         *[F.sum(F.col(m).cast("double")).alias(f"_sum{i}") for i, m in enumerate(measures)],
     )
+    # Reports sharing a key order share one sort key and one key-text column.
+    by_keys: dict[tuple[str, ...], tuple[Column, Column]] = {}
+    for s in specs:
+        if s.key_columns not in by_keys:
+            by_keys[s.key_columns] = (key_text(s.key_columns), sort_key(s.key_columns, vocab))
     entries = []
     for s in specs:
+        text, order = by_keys[s.key_columns]
         entries.append(
             F.when(
                 F.col("_gid") == F.lit(gid(frozenset(s.key_columns))),
@@ -304,8 +320,8 @@ def report_rows_long(
                     F.lit(s.sheet_name).alias("sheet_name"),
                     F.lit(s.value_column(override)).alias("value_name"),
                     F.coalesce(F.col(f"_sum{measures.index(s.measure)}"), F.lit(0.0)).alias("value"),
-                    key_text(s.key_columns).alias("key_values"),
-                    sort_key(s.key_columns, vocab).alias("_sort"),
+                    text.alias("key_values"),
+                    order.alias("_sort"),
                 ),
             )
         )

@@ -12,7 +12,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.normalize import DEFAULT_HOMONYMS, label_name, label_number, resolve_homonym
+from ..functions.normalize import (
+    DEFAULT_HOMONYMS,
+    label_name,
+    label_number,
+    resolve_homonym,
+    row_ok,
+    sql_string,
+)
 from ..releases import CATEGORICAL_COLUMNS, NEW_RELEASE, RELEASES, check_release
 from ..session import collect_config
 
@@ -69,6 +76,9 @@ class Vocabulary:
         rows = collect_config(self.table, "vocabulary")
         self._rows = [(r.column_name, r.value, int(r.ordinal), r.since_release) for r in rows]
         self._municipality_order: dict[str, int] | None = None
+        self._rank_maps: dict[str, Column] = {}
+        self._ranks: dict[str, Column] = {}
+        self._row_checks: dict[str, Column] = {}
 
     def allowed(self, release: str) -> dict[str, set[str]]:
         """Column -> values allowed under ``release``, for the ten categorical columns."""
@@ -79,6 +89,12 @@ class Vocabulary:
                 out[column].add(value)
         return out
 
+    def row_check(self, release: str) -> Column:
+        """The row check of ``release`` (built once and reused)."""
+        if release not in self._row_checks:
+            self._row_checks[release] = row_ok(self.allowed(release))
+        return self._row_checks[release]
+
     def ordinals(self, column: str) -> dict[str, int]:
         """Value -> declared ordinal of one column (smallest when listed twice)."""
         out: dict[str, int] = {}
@@ -106,12 +122,18 @@ class Vocabulary:
         ``municipality_name`` ranks by the normalised dimension, other categorical
         columns by their ordinal; values outside the vocabulary rank first.
         """
-        col = F.col(column) if col is None else col
-        order = self.municipality_order() if column == "municipality_name" else self.ordinals(column)
-        if not order:
-            return col
-        values = sorted(order, key=lambda v: (order[v], v))
-        ranks = F.create_map(*[x for v in values for x in (F.lit(v), F.lit(order[v]))])
+        if col is None:
+            if column not in self._ranks:
+                self._ranks[column] = self.rank(column, F.col(column))
+            return self._ranks[column]
+        if column not in self._rank_maps:
+            order = self.municipality_order() if column == "municipality_name" else self.ordinals(column)
+            if not order:
+                return col
+            values = sorted(order, key=lambda v: (order[v], v))
+            pairs = ", ".join(f"{sql_string(v)}, {order[v]}" for v in values)
+            self._rank_maps[column] = F.expr(f"map({pairs})")
+        ranks = self._rank_maps[column]
         return F.when(col.isNotNull(), F.coalesce(F.try_element_at(ranks, col), F.lit(-1)))
 
 

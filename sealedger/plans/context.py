@@ -36,7 +36,7 @@ class Inputs:
     def specs(self) -> list[ReportSpec]:
         return load_specs(self.table("report_specs"))
 
-    def facts(self, municipality: str | None = None) -> DataFrame:
+    def facts(self, municipality: str | None = None, columns=None) -> DataFrame:
         """The fact table of the delivery: every accepted workbook, each read
-        under the release its header matches."""
-        return accepted_facts(self.delivery, self.vocab, None, municipality=municipality)
+        under the release its header matches (only ``columns`` when given)."""
+        return accepted_facts(self.delivery, self.vocab, None, municipality=municipality, columns=columns)

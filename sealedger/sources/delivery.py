@@ -113,14 +113,22 @@ class Delivery:
         """The decoded rows of the given scanned files (a subset of the listing)."""
         return join_bounded(self.report_rows, files, "file_id", how, self.file_count())
 
-    def scan(self, with_path: bool = True) -> DataFrame:
+    def scanned_rows(self, columns) -> DataFrame:
+        """Decoded rows of scanned workbooks, repeats kept: for questions about
+        distinct values, which repeats do not change."""
+        self.require_files()
+        return self.rows_of(self.files.select("file_id"), how="left_semi").select(*columns)
+
+    def scan(self, with_path: bool = True, columns=None) -> DataFrame:
         """One row per distinct (file_id, sheet_row) of scanned workbooks.
 
         Rows decoded twice with the same file_id and sheet_row are copies and
-        appear once; a workbook copied under another path keeps its rows.
+        appear once; a workbook copied under another path keeps its rows.  Copies
+        are equal, so a hash aggregation over the key and the wanted sheet
+        ``columns`` (all by default) removes them; only those columns are read.
         """
         self.require_files()
         files = self.files.select("file_id", "path") if with_path else self.files.select("file_id")
-        rows = self.rows_of(files).dropDuplicates(["file_id", "sheet_row"])
         cols = ["file_id", "path", "sheet_row"] if with_path else ["file_id", "sheet_row"]
-        return rows.select(*cols, *SHEET_COLUMNS)
+        wanted = list(SHEET_COLUMNS if columns is None else columns)
+        return self.rows_of(files).select(*cols, *wanted).distinct()
