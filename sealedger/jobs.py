@@ -34,7 +34,7 @@ from .operators.vocabulary import municipality_domain_check as domain_check
 from .operators.vocabulary import vocabulary_check as vocab_check
 from .operators.vocabulary import vocabulary_discovery as discovery
 from .plans import ingest, reporting
-from .plans.context import Inputs
+from .plans.context import Inputs, open_inputs
 from .releases import CATEGORICAL_COLUMNS, DEFAULT_RELEASE, NEW_RELEASE, check_release
 from .session import fresh_path
 from .sources.delivery import header_differences, release_detection
@@ -49,51 +49,51 @@ DEFAULT_MUNICIPALITY = "Skjærvik"
 
 def workbook_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded sheet rows of every workbook in the delivery tree, with their path."""
-    return Inputs(spark, tables_dir).delivery.scan()
+    return open_inputs(spark, tables_dir).delivery.scan()
 
 
 def workbook_release_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The release each scanned workbook's header belongs to (null for none)."""
-    return release_detection(Inputs(spark, tables_dir).table("workbook_files"))
+    return release_detection(open_inputs(spark, tables_dir).table("workbook_files"))
 
 
 def strict_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Workbooks that cannot be stacked under each release, with missing and extra columns."""
-    return header_differences(Inputs(spark, tables_dir).table("workbook_files"))
+    return header_differences(open_inputs(spark, tables_dir).table("workbook_files"))
 
 
 def conform_types(spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE) -> DataFrame:
     """Scanned rows with the column types of a release; fails on a year beyond SMALLINT."""
     check_release(release)
-    return conform(Inputs(spark, tables_dir).delivery.scan(with_path=False), release)
+    return conform(open_inputs(spark, tables_dir).delivery.scan(with_path=False), release)
 
 
 def normalize_rows(spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE) -> DataFrame:
     """Scanned rows that pass a release's checks, with month and municipality normalised."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     return normalise(inputs.delivery.scan(with_path=False), inputs.vocab, release)
 
 
 def vocabulary_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categorical values each release's vocabulary does not allow, with row counts."""
-    inputs = Inputs(spark, tables_dir)
-    return vocab_check(inputs.delivery.scan(False, CATEGORICAL_COLUMNS), inputs.table("vocabulary"))
+    inputs = open_inputs(spark, tables_dir)
+    return vocab_check(inputs.delivery.scan(False, CATEGORICAL_COLUMNS), inputs.vocab)
 
 
 def municipality_domain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised municipality names and numbers outside the municipality dimension."""
-    inputs = Inputs(spark, tables_dir)
-    return domain_check(inputs.delivery.scan(False, ["municipality_name"]), inputs.table("vocabulary"))
+    inputs = open_inputs(spark, tables_dir)
+    return domain_check(inputs.delivery.scan(False, ["municipality_name"]), inputs.vocab)
 
 
 def month_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The month number of each scanned row whose year_month ends in an integer."""
-    return month_of_rows(Inputs(spark, tables_dir).delivery.scan(False, ["year_month"]))
+    return month_of_rows(open_inputs(spark, tables_dir).delivery.scan(False, ["year_month"]))
 
 
 def municipality_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct municipality label split into name and optional number."""
-    scan = Inputs(spark, tables_dir).delivery.scanned_rows(["municipality_name"])
+    scan = open_inputs(spark, tables_dir).delivery.scanned_rows(["municipality_name"])
     labels = scan.select(F.col("municipality_name").alias("label")).where(F.col("label").isNotNull()).distinct()
     return labels.select(
         "label",
@@ -104,7 +104,7 @@ def municipality_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def homonym_disambiguate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct (name, number) pair of the labels with its resolved name."""
-    scan = Inputs(spark, tables_dir).delivery.scanned_rows(["municipality_name"])
+    scan = open_inputs(spark, tables_dir).delivery.scanned_rows(["municipality_name"])
     label = F.col("municipality_name")
     pairs = (
         scan.where(label.isNotNull())
@@ -122,40 +122,40 @@ def homonym_disambiguate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def municipality_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered normalised municipality names and numbers of each release."""
-    return dimension(Inputs(spark, tables_dir).table("vocabulary"))
+    return dimension(open_inputs(spark, tables_dir).table("vocabulary"))
 
 
 def vocabulary_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted distinct values of every text column of the decoded rows."""
-    return discovery(Inputs(spark, tables_dir).table("report_rows"))
+    return discovery(open_inputs(spark, tables_dir).table("report_rows"))
 
 
 def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Workbooks rejected under each release, with the first reason and bad rows."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     return quarantine(inputs.delivery, inputs.vocab)
 
 
 def duplicate_workbook_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Workbooks delivered twice, each with the smallest file_id holding the same rows."""
-    return audits.duplicate_workbooks(Inputs(spark, tables_dir).delivery)
+    return audits.duplicate_workbooks(open_inputs(spark, tables_dir).delivery)
 
 
 def month_range_audit(spark: SparkSession, tables_dir: str, release: str = NEW_RELEASE) -> DataFrame:
     """Accepted rows with an impossible month or a year_month disagreeing with year."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     scan = inputs.delivery.scan(False, ["year", "year_month", *CATEGORICAL_COLUMNS])
     return audits.month_range_audit(scan, row_ok_under(inputs.vocab, release))
 
 
 def repeated_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file, sheet rows decoded more than once and their extra copies."""
-    return audits.repeated_row_audit(Inputs(spark, tables_dir).delivery)
+    return audits.repeated_row_audit(open_inputs(spark, tables_dir).delivery)
 
 
 def column_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-null counts and approximate distinct counts of every decoded column."""
-    return audits.column_profile(Inputs(spark, tables_dir).table("report_rows"))
+    return audits.column_profile(open_inputs(spark, tables_dir).table("report_rows"))
 
 
 # --- ingest -----------------------------------------------------------------------
@@ -164,14 +164,14 @@ def column_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consolidated fact table, computed without storing it: every acceptable
     workbook of a mixed delivery, each read under the release its header matches."""
-    return Inputs(spark, tables_dir).facts()
+    return open_inputs(spark, tables_dir).facts()
 
 
 def ingest_reports(spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE) -> DataFrame:
     """Strict ingest of one release into a new Parquet table; raises, writing
     nothing, when any scanned workbook is rejected."""
     check_release(release)
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     result = ingest.ingest_strict(inputs.delivery, inputs.vocab, fresh_path(spark, "facts"), release)
     return read_facts(spark, result.facts.path)
 
@@ -179,7 +179,7 @@ def ingest_reports(spark: SparkSession, tables_dir: str, release: str = DEFAULT_
 def ingest_with_quarantine(spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE) -> DataFrame:
     """Ingest every acceptable workbook of one release and set the rest aside."""
     check_release(release)
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     result = ingest.ingest_with_quarantine(
         inputs.delivery, inputs.vocab, fresh_path(spark, "facts"), fresh_path(spark, "quarantine"), release
     )
@@ -188,7 +188,7 @@ def ingest_with_quarantine(spark: SparkSession, tables_dir: str, release: str =
 
 def ingest_mixed_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest a delivery mixing both releases into one stored fact table."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     result = ingest.ingest_with_quarantine(
         inputs.delivery, inputs.vocab, fresh_path(spark, "facts"), fresh_path(spark, "quarantine"), None
     )
@@ -199,7 +199,7 @@ def ingest_incremental(spark: SparkSession, tables_dir: str, cutoff=None) -> Dat
     """Two batch runs split at ``cutoff`` (default: midway through the delivery's
     modification times), the first run repeated; returns the resulting table,
     which holds every accepted workbook exactly once."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     listing = inputs.table("workbook_files")
     if cutoff is None:
         bounds = listing.agg(
@@ -220,7 +220,7 @@ def ingest_incremental(spark: SparkSession, tables_dir: str, cutoff=None) -> Dat
 
 def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the fact table as Parquet in a new folder and read it back."""
-    result = write_parquet(Inputs(spark, tables_dir).facts(), fresh_path(spark, "facts"))
+    result = write_parquet(open_inputs(spark, tables_dir).facts(), fresh_path(spark, "facts"))
     return read_facts(spark, result.path)
 
 
@@ -231,13 +231,13 @@ def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_table_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the facts split by municipality and read the whole folder back."""
-    result = write_facts_by_municipality(Inputs(spark, tables_dir).facts(), fresh_path(spark, "facts-split"))
+    result = write_facts_by_municipality(open_inputs(spark, tables_dir).facts(), fresh_path(spark, "facts-split"))
     return read_facts(spark, result.path)
 
 
 def municipality_filter(spark: SparkSession, tables_dir: str, name: str = DEFAULT_MUNICIPALITY) -> DataFrame:
     """The facts of one municipality by exact normalised name; raises when none."""
-    rows = Inputs(spark, tables_dir).facts(name)
+    rows = open_inputs(spark, tables_dir).facts(name)
     if rows.isEmpty():
         raise ValueError(f"no facts for municipality {name!r}")
     return rows
@@ -252,7 +252,7 @@ def _pack_columns(inputs: Inputs) -> list[str]:
 
 def _report(report_id: str, name: str, what: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        inputs = Inputs(spark, tables_dir)
+        inputs = open_inputs(spark, tables_dir)
         spec = spec_by_id(inputs.specs, report_id)
         return run_report(inputs.facts(columns=needed_columns([spec])), spec, inputs.vocab)
 
@@ -286,7 +286,7 @@ co2e_by_gt = _report("co2e_per_gt_tonn", "co2e_by_gt", "CO2 equivalents per gros
 def municipality_energy(spark: SparkSession, tables_dir: str, municipality: str = DEFAULT_MUNICIPALITY) -> DataFrame:
     """How much energy ships used in one municipality, by vessel type, municipal
     voyage type and year.  Raises when the municipality has no facts."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     spec = spec_by_id(inputs.specs, "energibehov_sum_kwh")
     report = run_report(inputs.facts(municipality, needed_columns([spec])), spec, inputs.vocab).persist()
     if report.isEmpty():
@@ -297,7 +297,7 @@ def municipality_energy(spark: SparkSession, tables_dir: str, municipality: str
 
 def vocabulary_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Energy per operating phase with each row's position in vocabulary order."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     spec = spec_by_id(inputs.specs, "energibehov_per_fase_kwh")
     report = run_report(inputs.facts(columns=needed_columns([spec])), spec, inputs.vocab, ordered=False)
     ranked = with_global_position(report, spec.key_columns, inputs.vocab)
@@ -307,7 +307,7 @@ def vocabulary_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
 def value_column_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The value column of every report for every requested run, and whether it
     clashes with a key."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     specs = inputs.specs
     entries = F.array(
         *[
@@ -336,12 +336,12 @@ def value_column_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def custom_report_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every report definition checked: sheet name length, known columns, value name clash."""
-    return validate_specs(Inputs(spark, tables_dir).table("report_specs"))
+    return validate_specs(open_inputs(spark, tables_dir).table("report_specs"))
 
 
 def custom_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid user-defined report over the facts."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     columns = needed_columns(valid_custom_specs(inputs.specs))
     return reporting.custom_reports(inputs.facts(columns=columns), inputs.specs, inputs.vocab)
 
@@ -352,43 +352,81 @@ def report_pack(
     municipality: str = DEFAULT_MUNICIPALITY,
     release: str = DEFAULT_RELEASE,
     value_name: str | None = None,
+    workbooks: bool = True,
 ) -> DataFrame:
-    """The 19 standard reports of one municipality as one long table."""
+    """The 19 standard reports of one municipality as one long table, also
+    written as one workbook (below the shared folder) unless ``workbooks`` is off."""
     check_release(release)
-    inputs = Inputs(spark, tables_dir)
-    return reporting.report_pack(
+    inputs = open_inputs(spark, tables_dir)
+    pack = reporting.report_pack(
         inputs.facts(municipality, _pack_columns(inputs)), inputs.specs, inputs.vocab, municipality, release, value_name
     )
+    if workbooks:
+        export_workbooks(spark, pack, builtin_specs(inputs.specs), fresh_path(spark, "workbook"))
+    return pack
 
 
 def report_pack_all_municipalities(
-    spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE, value_name: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    release: str = DEFAULT_RELEASE,
+    value_name: str | None = None,
+    workbooks: bool = True,
 ) -> DataFrame:
-    """The 19 standard reports of every municipality in one job."""
-    inputs = Inputs(spark, tables_dir)
-    return reporting.report_pack_all_municipalities(
+    """The 19 standard reports of every municipality in one job, also written as
+    one workbook per municipality unless ``workbooks`` is off."""
+    inputs = open_inputs(spark, tables_dir)
+    pack = reporting.report_pack_all_municipalities(
         inputs.facts(columns=_pack_columns(inputs)), inputs.specs, inputs.vocab, release, value_name
     )
-
-
-def report_pack_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The outcome of each requested report run: status and pack size."""
-    inputs = Inputs(spark, tables_dir)
-    return reporting.requests_status(
-        inputs.facts(columns=_pack_columns(inputs)), inputs.specs, inputs.vocab, inputs.table("report_requests")
+    if workbooks:
+        pack = pack.persist()
+        export_workbooks(spark, pack, builtin_specs(inputs.specs), fresh_path(spark, "workbooks"))
+    return pack
+
+
+def report_pack_for_requests(spark: SparkSession, tables_dir: str, workbooks: bool = True) -> DataFrame:
+    """The outcome of each requested report run: status and pack size.  Each
+    successful run also gets its workbook unless ``workbooks`` is off."""
+    inputs = open_inputs(spark, tables_dir)
+    facts = inputs.facts(columns=_pack_columns(inputs))
+    requests = inputs.table("report_requests")
+    status = reporting.requests_status(facts, inputs.specs, inputs.vocab, requests)
+    if not workbooks:
+        return status
+    status = status.persist()
+    rows = reporting.request_workbook_rows(facts, inputs.specs, inputs.vocab, requests, status)
+    export_workbooks(spark, rows, builtin_specs(inputs.specs), fresh_path(spark, "request-workbooks"), "request_id")
+    return status
+
+
+def report_pack_with_custom(
+    spark: SparkSession, tables_dir: str, municipality: str = DEFAULT_MUNICIPALITY, workbooks: bool = True
+) -> DataFrame:
+    """Standard and valid user-defined reports of one municipality together, also
+    written as one workbook (standard reports first) unless ``workbooks`` is off."""
+    inputs = open_inputs(spark, tables_dir)
+    chosen = builtin_specs(inputs.specs) + valid_custom_specs(inputs.specs)
+    pack = reporting.report_pack_with_custom(
+        inputs.facts(municipality, needed_columns(chosen)), inputs.specs, inputs.vocab, municipality
     )
-
-
-def report_pack_with_custom(spark: SparkSession, tables_dir: str, municipality: str = DEFAULT_MUNICIPALITY) -> DataFrame:
-    """Standard and valid user-defined reports of one municipality together."""
-    inputs = Inputs(spark, tables_dir)
-    columns = needed_columns(builtin_specs(inputs.specs) + valid_custom_specs(inputs.specs))
-    return reporting.report_pack_with_custom(inputs.facts(municipality, columns), inputs.specs, inputs.vocab, municipality)
+    if workbooks:
+        rows = pack.withColumn("municipality_name", F.lit(municipality))
+        export_workbooks(spark, rows, chosen, fresh_path(spark, "workbook"))
+    return pack
 
 
 def workbook_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every municipality's report pack as a workbook into a new folder;
     returns the written files."""
-    inputs = Inputs(spark, tables_dir)
+    inputs = open_inputs(spark, tables_dir)
     pack = reporting.report_pack_all_municipalities(inputs.facts(columns=_pack_columns(inputs)), inputs.specs, inputs.vocab)
     return export_workbooks(spark, pack, builtin_specs(inputs.specs), fresh_path(spark, "workbooks"))
+
+
+def custom_report_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid user-defined report written as its own sheet of one workbook."""
+    inputs = open_inputs(spark, tables_dir)
+    custom = valid_custom_specs(inputs.specs)
+    rows = reporting.custom_reports(inputs.facts(columns=needed_columns(custom)), inputs.specs, inputs.vocab)
+    return export_workbooks(spark, rows.withColumn("book", F.lit("custom_reports")), custom, fresh_path(spark, "custom"), "book")

@@ -137,12 +137,14 @@ class Vocabulary:
         return F.when(col.isNotNull(), F.coalesce(F.try_element_at(ranks, col), F.lit(-1)))
 
 
-def vocabulary_check(rows: DataFrame, vocabulary: DataFrame, releases: Iterable[str] = RELEASES) -> DataFrame:
+def vocabulary_check(rows: DataFrame, vocab: Vocabulary, releases: Iterable[str] = RELEASES) -> DataFrame:
     """Every non-null categorical value a release does not allow, with its row count.
 
     Values are counted first (partial aggregation keeps the shuffle to one row per
-    distinct value and task), then matched against the broadcast vocabulary.
+    distinct value and task), then matched against the broadcast vocabulary, whose
+    size was checked when it was read.
     """
+    vocabulary = vocab.table
     releases = [check_release(r) for r in releases]
     counts = (
         rows.select(*CATEGORICAL_COLUMNS)
@@ -166,10 +168,11 @@ def vocabulary_check(rows: DataFrame, vocabulary: DataFrame, releases: Iterable[
 
 
 def municipality_domain_check(
-    rows: DataFrame, vocabulary: DataFrame, homonyms: Iterable[str] = DEFAULT_HOMONYMS
+    rows: DataFrame, vocab: Vocabulary, homonyms: Iterable[str] = DEFAULT_HOMONYMS
 ) -> DataFrame:
     """Normalised municipality names and numbers outside the dimension of the
     newest release, with the number of rows giving each."""
+    vocabulary = vocab.table
     label = F.col("municipality_name")
     number = label_number(label)
     normalised = rows.where(label.isNotNull()).select(

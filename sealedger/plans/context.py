@@ -40,3 +40,30 @@ class Inputs:
         """The fact table of the delivery: every accepted workbook, each read
         under the release its header matches (only ``columns`` when given)."""
         return accepted_facts(self.delivery, self.vocab, None, municipality=municipality, columns=columns)
+
+
+_TABLES = ("workbook_files", "report_rows", "vocabulary", "report_specs", "report_requests")
+_OPEN: dict[tuple, Inputs] = {}
+
+
+def _stamp(spark: SparkSession, tables_dir: str) -> tuple:
+    """Modification time and size of every input table, to notice a changed table."""
+    from ..sources.tables import path_status
+
+    return tuple(path_status(spark, f"{tables_dir.rstrip('/')}/{name}.parquet") for name in _TABLES)
+
+
+def open_inputs(spark: SparkSession, tables_dir: str) -> Inputs:
+    """The inputs of a table folder, shared by the jobs of one application.
+
+    The configuration read to the driver (vocabularies, report definitions, file
+    count) and the expressions built from it are reused while no input table
+    changes; a changed table gives a fresh read.
+    """
+    key = (spark.sparkContext.applicationId, tables_dir, _stamp(spark, tables_dir))
+    found = _OPEN.get(key)
+    if found is None:
+        for old in [k for k in _OPEN if k[:2] == key[:2]]:
+            del _OPEN[old]
+        found = _OPEN[key] = Inputs(spark, tables_dir)
+    return found

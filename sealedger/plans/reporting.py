@@ -24,6 +24,7 @@ from ..operators.reports import (
 )
 from ..operators.vocabulary import Vocabulary
 from ..releases import DEFAULT_RELEASE, RELEASES, check_release, fact_type
+from ..session import join_bounded
 
 PACK_COLUMNS = ("report_id", "sheet_name", "position", *PACK_KEYS, "value_name", "value")
 KEYED_COLUMNS = ("report_id", "key_values", "value_name", "value", "position")
@@ -128,6 +129,27 @@ def requests_status(
     )
 
 
+def request_workbook_rows(
+    facts: DataFrame,
+    specs: Sequence[ReportSpec],
+    vocab: Vocabulary,
+    requests: DataFrame,
+    status: DataFrame,
+) -> DataFrame:
+    """The pack rows of every successful request, tagged with its request_id and
+    carrying the run's value-column name; the input of per-request workbooks."""
+    ok = status.where(F.col("status") == "ok").join(requests.select("request_id", "municipality", "value_name"), "request_id")
+    pack = report_pack_all_municipalities(facts, specs, vocab).withColumnRenamed("value_name", "spec_value")
+    # Each successful run joins the pack of its municipality; the runs are
+    # broadcast only while their counted number is small.
+    joined = join_bounded(pack, ok, pack.municipality_name == ok.municipality, "inner", ok.count())
+    value = F.col("value_name")
+    effective = F.when(F.coalesce(value, F.lit("")) != "", value).otherwise(F.col("spec_value"))
+    return joined.select(
+        "request_id", "report_id", "position", *PACK_KEYS, effective.alias("value_name"), "value"
+    )
+
+
 def custom_reports(facts: DataFrame, specs: Sequence[ReportSpec], vocab: Vocabulary) -> DataFrame:
     """Every valid user-defined report over the facts, in one aggregation."""
     custom = valid_custom_specs(specs)

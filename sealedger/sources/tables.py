@@ -28,6 +28,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def path_status(spark: SparkSession, path: str) -> tuple | None:
+    """(modification time, length) of a file or folder, None when missing."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return None
+    summary = fs.getContentSummary(p)
+    return (int(fs.getFileStatus(p).getModificationTime()), int(summary.getLength()), int(summary.getFileCount()))
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _hadoop_path(spark, path)
     fs.mkdirs(p)

@@ -10,12 +10,14 @@ layer to a staging folder and published with one rename after the job.
 from __future__ import annotations
 
 import io
+import sys
 import uuid
 import zipfile
 from collections.abc import Sequence
 from xml.sax.saxutils import escape
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,6 +105,11 @@ def render_workbook(sheets: Sequence[tuple[str, Sequence[str], Sequence[Sequence
     return buf.getvalue()
 
 
+# The rendering runs on executors; sending this module's code with the task lets
+# it run where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _write_bytes(folder: str, name: str, data: bytes) -> None:
     from pyarrow import fs as pafs
 
@@ -129,15 +136,16 @@ def export_workbooks(
     """Write one workbook per value of ``group_column`` with one sheet per report,
     in ``specs`` order, each sorted by ``position``.
 
-    ``rows`` is a long report table (report_id, position, value_name, value and
-    the key columns).  Refuses an existing target folder; the folder appears only
-    when every workbook was written.  Returns the written files as a DataFrame
+    ``rows`` is a long report table: report_id, position, value_name, value and
+    either the key columns or ``key_values`` (the keys as text, in key order).
+    Refuses an existing target folder; the folder appears only when every
+    workbook was written.  Returns the written files as a DataFrame
     (group key, file, sheets, rows).
     """
     refuse_existing(spark, target_dir)
     staged = staging_path(target_dir)
-    plan = [(s.report_id, s.sheet_name, list(s.key_columns)) for s in specs]
-    for _, sheet, _ in plan:
+    plan = [(s.report_id, s.sheet_name, list(s.key_columns), s.value_column()) for s in specs]
+    for _, sheet, _, _ in plan:
         if len(sheet) > SHEET_NAME_LIMIT:
             raise ValueError(f"sheet name longer than {SHEET_NAME_LIMIT} characters: {sheet!r}")
     from pyarrow import fs as pafs
@@ -145,29 +153,41 @@ def export_workbooks(
     filesystem, base = pafs.FileSystem.from_uri(staged)
     filesystem.create_dir(base, recursive=True)
 
+    keyed = "key_values" in rows.columns
+
+    def cells(part: pd.DataFrame, keys: list[str]) -> list[list]:
+        out = []
+        if keyed:
+            for values, value in zip(part["key_values"], part["value"]):
+                out.append([None if v is None else v for v in list(values)] + [float(value)])
+            return out
+        for r in part[[*keys, "value"]].itertuples(index=False, name=None):
+            key_cells = [None if pd.isna(v) else (int(v) if k in ("year", "month") else v) for k, v in zip(keys, r[:-1])]
+            out.append(key_cells + [float(r[-1])])
+        return out
+
     def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
         key = pdf[group_column].iloc[0]
         key = "" if key is None else str(key)
+        ordered = pdf.sort_values(["report_id", "position"], kind="stable")
+        parts = {rid: part for rid, part in ordered.groupby("report_id", sort=False)}
         sheets = []
-        for report_id, sheet, keys in plan:
-            part = pdf[pdf["report_id"] == report_id].sort_values("position")
-            value_name = part["value_name"].iloc[0] if len(part) else report_id
-            body = [
-                [None if pd.isna(v) else (int(v) if k in ("year", "month") else v) for k, v in zip(keys, r[:-1])]
-                + [float(r[-1])]
-                for r in part[[*keys, "value"]].itertuples(index=False, name=None)
-            ]
-            sheets.append((sheet, [*keys, value_name], body))
+        for report_id, sheet, keys, default_name in plan:
+            part = parts.get(report_id, ordered.iloc[0:0])
+            value_name = part["value_name"].iloc[0] if len(part) else default_name
+            sheets.append((sheet, [*keys, value_name], cells(part, keys)))
         name = workbook_file_name(key)
         _write_bytes(staged, name, render_workbook(sheets))
         return pd.DataFrame(
             {group_column: [key], "file": [name], "sheets": [len(sheets)], "rows": [len(pdf)]}
         )
 
-    needed = sorted({group_column, "report_id", "position", "value_name", "value", *[k for _, _, ks in plan for k in ks]})
+    key_columns = ["key_values"] if keyed else sorted({k for _, _, ks, _ in plan for k in ks})
+    needed = [group_column, "report_id", "position", "value_name", "value", *[k for k in key_columns if k != group_column]]
     schema = f"`{group_column}` string, file string, sheets int, rows long"
     manifest = (
         rows.select(*[F.col(c) for c in needed])
+        .withColumn(group_column, F.col(group_column).cast("string"))
         .groupBy(group_column)
         .applyInPandas(write_group, schema)
         .persist()

@@ -40,7 +40,7 @@ def test_a_report_reads_only_the_columns_it_needs(spark, tables):
 
 
 def test_the_pack_groups_all_reports_in_one_aggregation(spark, tables):
-    text = plan(jobs.report_pack_all_municipalities(spark, tables))
+    text = plan(jobs.report_pack_all_municipalities(spark, tables, workbooks=False))
     nodes = [line.split(") ", 1)[1].strip() for line in text.splitlines() if line.startswith("(")]
     locations = [line for line in text.splitlines() if line.startswith("Location:")]
     assert nodes.count("Expand") == 1
