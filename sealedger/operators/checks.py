@@ -171,11 +171,14 @@ def accepted_facts(
     homonyms: Iterable[str] = DEFAULT_HOMONYMS,
     municipality: str | None = None,
     columns: Iterable[str] | None = None,
+    verdicts: DataFrame | None = None,
 ) -> DataFrame:
     """The fact rows of every accepted workbook (of one municipality when given).
 
     ``columns`` limits the output to the fact columns a caller needs, so only the
-    decoded columns behind them are read and shuffled.
+    decoded columns behind them are read and shuffled.  ``verdicts`` (from
+    :func:`workbook_verdicts`, typically checkpointed) saves the pass that
+    decides which workbooks are accepted.
 
     Plan: the listing joins the rows on the map side (it is bounded by the file
     count); a partial aggregation per file finds workbooks with a failing row; the
@@ -186,10 +189,15 @@ def accepted_facts(
     """
     delivery.require_files()
     columns = list(FACT_COLUMNS if columns is None else columns)
-    files = file_releases(delivery, release).where(F.col("release").isNotNull()).select("file_id", "release")
-    rows = delivery.rows_of(files)
-    checked = rows.withColumn("_ok", row_ok_by_release(vocab, F.col("release")))
-    good = checked.groupBy("file_id").agg(F.min("_ok").alias("_all_ok")).where(F.col("_all_ok")).select("file_id")
+    if verdicts is not None:
+        files = accepted_files(verdicts, release)
+        rows = delivery.rows_of(files)
+        good = files.select("file_id")
+    else:
+        files = file_releases(delivery, release).where(F.col("release").isNotNull()).select("file_id", "release")
+        rows = delivery.rows_of(files)
+        checked = rows.withColumn("_ok", row_ok_by_release(vocab, F.col("release")))
+        good = checked.groupBy("file_id").agg(F.min("_ok").alias("_all_ok")).where(F.col("_all_ok")).select("file_id")
     if municipality is not None:
         # Copies of a row are equal, so filtering before removing them is exact; the
         # implied test on the raw label reaches the Parquet reader.
@@ -242,6 +250,18 @@ def workbook_verdicts(delivery: Delivery, vocab: Vocabulary, releases: Iterable[
     )
 
 
+def accepted_files(verdicts: DataFrame, release: str | None = None) -> DataFrame:
+    """file_id and release of the workbooks a verdict table accepts.
+
+    A header matches at most one release, so without ``release`` each accepted
+    workbook appears once, under the release its header matches.
+    """
+    ok = verdicts.where(F.col("reason").isNull())
+    if release is not None:
+        ok = ok.where(F.col("release") == F.lit(check_release(release)))
+    return ok.select("file_id", "release")
+
+
 def quarantine_report(delivery: Delivery, vocab: Vocabulary, releases: Iterable[str] = RELEASES) -> DataFrame:
     """Workbooks that ingest rejects under each release, with the first reason."""
     return workbook_verdicts(delivery, vocab, releases).where(F.col("reason").isNotNull())
