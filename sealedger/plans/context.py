@@ -60,10 +60,10 @@ def open_inputs(spark: SparkSession, tables_dir: str) -> Inputs:
     count) and the expressions built from it are reused while no input table
     changes; a changed table gives a fresh read.
     """
-    key = (spark.sparkContext.applicationId, tables_dir, _stamp(spark, tables_dir))
+    key = (spark.sparkContext.applicationId, id(spark), tables_dir, _stamp(spark, tables_dir))
     found = _OPEN.get(key)
     if found is None:
-        for old in [k for k in _OPEN if k[:2] == key[:2]]:
+        for old in [k for k in _OPEN if k[:3] == key[:3]]:
             del _OPEN[old]
         found = _OPEN[key] = Inputs(spark, tables_dir)
     return found
