@@ -9,7 +9,7 @@ reports are computed in one pass with grouping sets: one scan, one shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -69,6 +69,32 @@ class ReportSpec:
         return None
 
 
+@dataclass(frozen=True)
+class FunctionReport:
+    """A report computed by a caller-supplied function of the facts.
+
+    ``function(facts, report_id=..., value_name=...)`` returns the report's key
+    columns followed by one value column; ``value_name`` is the run-wide or the
+    report's own value-column name, or None to let the function choose.
+    """
+
+    report_id: str
+    sheet_name: str
+    function: Callable[..., DataFrame]
+    value_name: str | None = None
+
+
+def run_function_report(facts: DataFrame, report: FunctionReport, override: str | None = None) -> DataFrame:
+    """Run a :class:`FunctionReport` over the facts as a named report."""
+    if len(report.sheet_name) > SHEET_NAME_LIMIT:
+        raise ValueError(f"sheet name longer than {SHEET_NAME_LIMIT} characters: {report.sheet_name!r}")
+    name = override if _set(override) else (report.value_name if _set(report.value_name) else None)
+    out = facts.transform(report.function, report_id=report.report_id, value_name=name)
+    if len(set(out.columns)) != len(out.columns):
+        raise ValueError(f"report {report.report_id!r} has repeated column names: {out.columns}")
+    return out
+
+
 def validation_column(
     sheet_name: Column, key_columns: Column, measure: Column, value_name: Column
 ) -> Column:

@@ -228,3 +228,21 @@ def test_breakdowns_add_up_and_copies_count_twice(spark, vocab, data):
     assert {tuple(r[:4]): r[4] for r in by_phase.collect()} == total
     doubled = run_report(df.unionAll(df), SPECS[0], vocab, ordered=False).collect()
     assert {tuple(r[:4]): r[4] for r in doubled} == {k: 2 * v for k, v in total.items()}
+
+
+def test_a_function_report_runs_as_a_named_report(facts, vocab):
+    from sealedger.operators.reports import FunctionReport, run_function_report
+
+    def nox_by_county(df, *, report_id, value_name):
+        return df.groupBy("county_name", "year").agg(F.coalesce(F.sum("sum_nox"), F.lit(0.0)).alias(value_name or "sum_nox"))
+
+    report = FunctionReport("nox_fylke", "nox_fylke", nox_by_county, "nox_tonn")
+    got = run_function_report(facts, report)
+    expected = run_report(facts, SPECS[5], vocab, ordered=False)
+    assert got.columns == expected.columns == ["county_name", "year", "nox_tonn"]
+    assert sorted(got.collect()) == sorted(expected.collect())
+    assert run_function_report(facts, report, override="verdi").columns[-1] == "verdi"
+    with pytest.raises(ValueError, match="31"):
+        run_function_report(facts, FunctionReport("x", "s" * 32, nox_by_county))
+    with pytest.raises(ValueError, match="repeated"):
+        run_function_report(facts, report, override="year")
