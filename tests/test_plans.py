@@ -17,7 +17,9 @@ def plan(df) -> str:
 
 
 @pytest.fixture(scope="module")
-def tables(data_root):
+def tables(data_root, spark):
+    # Results cached by earlier jobs would replace parts of the plans under test.
+    spark.catalog.clearCache()
     return os.path.join(data_root, "sf0.001")
 
 
