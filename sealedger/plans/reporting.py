@@ -88,7 +88,10 @@ def report_pack_all_municipalities(
         raise ValueError("every standard report must be keyed by municipality_name")
     named = facts.where(F.col("municipality_name").isNotNull())
     long = report_rows_long(named, standard, vocab, override, extra_keys=["municipality_name"])
-    return _pack_select(positioned(long, ["municipality_name"]))
+    # Partitioning the aggregated rows by municipality serves both the numbering
+    # (per report and municipality) and a per-municipality export that follows.
+    by_municipality = long.repartition("municipality_name")
+    return _pack_select(positioned(by_municipality, ["municipality_name"]))
 
 
 def pack_sizes(facts: DataFrame, specs: Sequence[ReportSpec], vocab: Vocabulary) -> DataFrame:
