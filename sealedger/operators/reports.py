@@ -191,6 +191,15 @@ def sort_columns(keys: Sequence[str], vocab: Vocabulary) -> list[Column]:
     return [sort_column(k, vocab).asc_nulls_first() for k in keys]
 
 
+def with_ranks(df: DataFrame, keys: Sequence[str], vocab: Vocabulary) -> tuple[DataFrame, list[Column]]:
+    """Add one rank column per key and return the ascending, nulls-first order
+    over them.  A sort compares rows many times; ranking each row once in a
+    projection keeps the vocabulary lookups out of the comparisons."""
+    names = [f"_rank{i}" for i in range(len(keys))]
+    ranked = df.select("*", *[sort_column(k, vocab).alias(n) for k, n in zip(keys, names)])
+    return ranked, [F.col(n).asc_nulls_first() for n in names]
+
+
 def sort_key(keys: Sequence[str], vocab: Vocabulary) -> Column:
     """One comparable value ordering a report's rows by its keys, in key order,
     nulls first: an array with one (present, number, text) struct per key."""
@@ -245,17 +254,19 @@ def run_report(
     check_value_names([spec], override)
     out = facts.groupBy(*spec.key_columns).agg(total(spec.measure, spec.value_column(override)))
     if ordered:
-        out = out.orderBy(*sort_columns(spec.key_columns, vocab))
+        columns = out.columns
+        ranked, order = with_ranks(out, spec.key_columns, vocab)
+        out = ranked.orderBy(*order).select(*columns)
     return out
 
 
 def with_position(report: DataFrame, keys: Sequence[str], vocab: Vocabulary, partition: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, the 1-based vocabulary-order rank of each row (within
     ``partition`` when given)."""
-    window = Window.orderBy(*sort_columns(keys, vocab))
-    if partition:
-        window = Window.partitionBy(*partition).orderBy(*sort_columns(keys, vocab))
-    return report.withColumn("position", F.row_number().over(window).cast("int"))
+    columns = report.columns
+    ranked, order = with_ranks(report, keys, vocab)
+    window = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
+    return ranked.withColumn("position", F.row_number().over(window).cast("int")).select(*columns, "position")
 
 
 def with_global_position(report: DataFrame, keys: Sequence[str], vocab: Vocabulary) -> DataFrame:
@@ -267,15 +278,18 @@ def with_global_position(report: DataFrame, keys: Sequence[str], vocab: Vocabula
     task ever holds the whole report.
     """
     lead, rest = keys[0], list(keys[1:])
-    within = Window.partitionBy(lead).orderBy(*sort_columns(rest, vocab)) if rest else Window.partitionBy(lead).orderBy(F.lit(0))
-    numbered = report.withColumn("_n", F.row_number().over(within))
+    columns = report.columns
+    ranked, order = with_ranks(report, rest, vocab)
+    within = Window.partitionBy(lead).orderBy(*order) if rest else Window.partitionBy(lead).orderBy(F.lit(0))
+    numbered = ranked.withColumn("_n", F.row_number().over(within))
     counts = report.groupBy(lead).agg(F.count(F.lit(1)).alias("_count"))
-    before = Window.orderBy(sort_column(lead, vocab).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    counts, lead_order = with_ranks(counts, [lead], vocab)
+    before = Window.orderBy(*lead_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         F.col(lead).alias("_lead"), F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_offset")
     )
     joined = numbered.join(F.broadcast(offsets), numbered[lead].eqNullSafe(offsets["_lead"]))
-    return joined.withColumn("position", (F.col("_offset") + F.col("_n")).cast("int")).drop("_lead", "_offset", "_n")
+    return joined.select(*columns, (F.col("_offset") + F.col("_n")).cast("int").alias("position"))
 
 
 # --- many reports in one pass -----------------------------------------------
