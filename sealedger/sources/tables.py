@@ -37,11 +37,6 @@ def path_status(spark: SparkSession, path: str) -> tuple | None:
     return (int(fs.getFileStatus(p).getModificationTime()), int(summary.getLength()), int(summary.getFileCount()))
 
 
-def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, p = _hadoop_path(spark, path)
-    fs.mkdirs(p)
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the visible sub-folders of ``path`` (none when it is missing)."""
     fs, p = _hadoop_path(spark, path)

@@ -155,3 +155,23 @@ def test_parquet_round_trip_keeps_types_and_counts_rows(spark, delivery, vocab):
     assert back.schema == FACT_SCHEMA
     assert result.rows == 6 and result.columns == len(FACT_COLUMNS)
     assert multiset(back) == multiset(facts)
+
+
+def test_split_storage_reads_one_municipality_alone(spark, delivery, vocab):
+    import contextlib
+    import io
+
+    from sealedger.sources.tables import read_municipality, write_facts_by_municipality
+
+    facts = accepted_facts(delivery, vocab)
+    target = fresh_path(spark, "split")
+    assert write_facts_by_municipality(facts, target).rows == 6
+    assert multiset(read_facts(spark, target)) == multiset(facts)
+    for name in ("Nesøy (1516)", "Oslovik", "Lindvik", "Kvitøyane"):
+        one = read_municipality(spark, target, name)
+        assert multiset(one) == multiset(facts.where(F.col("municipality_name") == name))
+        text = io.StringIO()
+        with contextlib.redirect_stdout(text):
+            one.explain(mode="formatted")
+        pruned = [line for line in text.getvalue().splitlines() if line.startswith("PartitionFilters")]
+        assert pruned and "municipality_name" in pruned[0]
