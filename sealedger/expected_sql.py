@@ -491,3 +491,17 @@ BY_JOB.update(
         "report_pack_for_requests": REQUEST_STATUS,
     }
 )
+
+_TEXT_COLUMNS = ["year_month", *[c for c in SHEET_COLUMNS if c in CATEGORICAL_COLUMNS]]
+
+DISCOVERED_VALUES = (
+    "WITH vals AS ("
+    + " UNION ALL ".join(
+        f"SELECT {_q(c)} AS column_name, {c} AS value FROM report_rows WHERE {c} IS NOT NULL" for c in _TEXT_COLUMNS
+    )
+    + "), distinct_vals AS (SELECT DISTINCT column_name, value FROM vals)\n"
+    "SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS ordinal\n"
+    "FROM distinct_vals"
+)
+
+BY_JOB["vocabulary_discovery"] = DISCOVERED_VALUES

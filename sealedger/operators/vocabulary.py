@@ -206,7 +206,10 @@ def vocabulary_discovery(rows: DataFrame) -> DataFrame:
     """Sorted distinct values of every text column, to refresh the vocabularies.
 
     ``ordinal`` is the 0-based rank of the value in binary UTF-8 order within its
-    column.  The ranking window holds distinct values only, not rows.
+    column.  Values are numbered within buckets of (column, first character) and
+    each bucket is offset by the sizes of the buckets before it, so no column's
+    values are ranked in a single task.  UTF-8 byte order agrees with code-point
+    order, so the first character decides the order between buckets.
     """
     text_columns = [f.name for f in rows.schema.fields if f.dataType.typeName() == "string"]
     values = (
@@ -214,8 +217,16 @@ def vocabulary_discovery(rows: DataFrame) -> DataFrame:
         .unpivot([], text_columns, "column_name", "value")
         .where(F.col("value").isNotNull())
         .distinct()
+        .withColumn("_bucket", F.substring("value", 1, 1))
     )
-    order = Window.partitionBy("column_name").orderBy("value")
-    return values.select(
-        "column_name", "value", (F.row_number().over(order) - 1).cast("int").alias("ordinal")
+    numbered = values.withColumn(
+        "_n", F.row_number().over(Window.partitionBy("column_name", "_bucket").orderBy("value"))
+    )
+    sizes = values.groupBy("column_name", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy("column_name").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "column_name", "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
+    )
+    return numbered.join(offsets, ["column_name", "_bucket"]).select(
+        "column_name", "value", (F.col("_offset") + F.col("_n") - 1).cast("int").alias("ordinal")
     )
