@@ -123,3 +123,16 @@ def test_month_audit_flags_impossible_months_and_year_mismatches(spark, vocab):
     scan = Delivery(listing(spark, [(1, "a.xlsx", NEW_HEADER)]), rows(spark, data)).scan(with_path=False)
     got = {r.sheet_row: (r.month, r.problem) for r in audits.month_range_audit(scan, row_ok_under(vocab, "20250304")).collect()}
     assert got == {2: (13, "month"), 3: (5, "year"), 6: (0, "month")}
+
+
+def test_profile_of_the_decoded_rows_is_within_five_percent(spark, data_root):
+    import os
+
+    rows = spark.read.parquet(os.path.join(data_root, "sf0.001", "report_rows.parquet"))
+    got = {r.column_name: (r.non_null, r.distinct_approx) for r in audits.column_profile(rows).collect()}
+    assert set(got) == set(rows.columns)
+    for name in rows.columns:
+        values = [r[0] for r in rows.select(name).collect() if r[0] is not None]
+        exact = len({v + 0.0 if isinstance(v, float) else v for v in values})
+        assert got[name][0] == len(values)
+        assert abs(got[name][1] - exact) <= 0.05 * exact, name
