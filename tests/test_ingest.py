@@ -175,3 +175,18 @@ def test_split_storage_reads_one_municipality_alone(spark, delivery, vocab):
             one.explain(mode="formatted")
         pruned = [line for line in text.getvalue().splitlines() if line.startswith("PartitionFilters")]
         assert pruned and "municipality_name" in pruned[0]
+
+
+def test_conform_types_keeps_values_and_applies_release_types(spark, delivery):
+    typed = conform_types(delivery.scan(with_path=False), "20241128")
+    types = dict(typed.dtypes)
+    assert (types["year"], types["year_month"], types["sum_kwh"], types["timestamp_utc_generated"]) == (
+        "smallint",
+        "string",
+        "double",
+        "timestamp",
+    )
+    got = {(r.file_id, r.sheet_row): (r.year, r.year_month, r.municipality_name, r.sum_kwh_battery) for r in typed.collect()}
+    assert got[(1, 2)] == (2024, "2024-05", "Nesøy (1516)", None)
+    assert got[(2, 3)] == (None, None, "Kvitøyane", None)
+    assert len(got) == typed.count() == 10
