@@ -387,15 +387,16 @@ def report_pack_all_municipalities(
 
 def report_pack_for_requests(spark: SparkSession, tables_dir: str, workbooks: bool = True) -> DataFrame:
     """The outcome of each requested report run: status and pack size.  Each
-    successful run also gets its workbook unless ``workbooks`` is off."""
+    successful run also gets its workbook unless ``workbooks`` is off.  The
+    all-municipality pack is computed once and serves both."""
     inputs = open_inputs(spark, tables_dir)
     facts = inputs.facts(columns=_pack_columns(inputs))
     requests = inputs.table("report_requests")
-    status = reporting.requests_status(facts, inputs.specs, inputs.vocab, requests)
     if not workbooks:
-        return status
-    status = status.persist()
-    rows = reporting.request_workbook_rows(facts, inputs.specs, inputs.vocab, requests, status)
+        return reporting.requests_status(facts, inputs.specs, inputs.vocab, requests)
+    pack = reporting.report_pack_all_municipalities(facts, inputs.specs, inputs.vocab).persist()
+    status = reporting.requests_status(facts, inputs.specs, inputs.vocab, requests, pack=pack).persist()
+    rows = reporting.request_workbook_rows(pack, requests, status)
     export_workbooks(spark, rows, builtin_specs(inputs.specs), fresh_path(spark, "request-workbooks"), "request_id")
     return status
 

@@ -102,16 +102,24 @@ def pack_sizes(facts: DataFrame, specs: Sequence[ReportSpec], vocab: Vocabulary)
 
 
 def requests_status(
-    facts: DataFrame, specs: Sequence[ReportSpec], vocab: Vocabulary, requests: DataFrame
+    facts: DataFrame,
+    specs: Sequence[ReportSpec],
+    vocab: Vocabulary,
+    requests: DataFrame,
+    pack: DataFrame | None = None,
 ) -> DataFrame:
     """For each requested run: 'unknown_release', 'no_rows', 'value_name_clash' or
     'ok', with the number of pack rows of an 'ok' run.
 
-    All municipalities' pack sizes come from one aggregation, joined to the
-    requests by exact name; a failed request never stops the others.
+    All municipalities' pack sizes come from one aggregation (or from ``pack``,
+    an already computed all-municipality pack), joined to the requests by exact
+    name; a failed request never stops the others.
     """
     standard = builtin_specs(specs)
-    sizes = pack_sizes(facts, specs, vocab)
+    if pack is None:
+        sizes = pack_sizes(facts, specs, vocab)
+    else:
+        sizes = pack.groupBy("municipality_name").agg(F.count(F.lit(1)).alias("pack_rows"))
     value = F.col("value_name")
     clash = F.lit(False)
     for s in standard:
@@ -132,17 +140,12 @@ def requests_status(
     )
 
 
-def request_workbook_rows(
-    facts: DataFrame,
-    specs: Sequence[ReportSpec],
-    vocab: Vocabulary,
-    requests: DataFrame,
-    status: DataFrame,
-) -> DataFrame:
-    """The pack rows of every successful request, tagged with its request_id and
-    carrying the run's value-column name; the input of per-request workbooks."""
+def request_workbook_rows(pack: DataFrame, requests: DataFrame, status: DataFrame) -> DataFrame:
+    """The rows of every successful request, taken from the all-municipality
+    ``pack``, tagged with the request_id and carrying the run's value-column
+    name; the input of per-request workbooks."""
     ok = status.where(F.col("status") == "ok").join(requests.select("request_id", "municipality", "value_name"), "request_id")
-    pack = report_pack_all_municipalities(facts, specs, vocab).withColumnRenamed("value_name", "spec_value")
+    pack = pack.withColumnRenamed("value_name", "spec_value")
     # Each successful run joins the pack of its municipality; the runs are
     # broadcast only while their counted number is small.
     joined = join_bounded(pack, ok, pack.municipality_name == ok.municipality, "inner", ok.count())
