@@ -246,3 +246,23 @@ def test_a_function_report_runs_as_a_named_report(facts, vocab):
         run_function_report(facts, FunctionReport("x", "s" * 32, nox_by_county))
     with pytest.raises(ValueError, match="repeated"):
         run_function_report(facts, report, override="year")
+
+
+def test_each_successful_request_gets_its_own_workbook(spark, facts, vocab):
+    from sealedger.plans.reporting import request_workbook_rows
+    from sealedger.session import fresh_path
+    from sealedger.sources.workbook import export_workbooks
+
+    builtin = [s for s in SPECS if s.builtin]
+    requests = spark.createDataFrame(
+        [(1, "Vik", "20250304", "verdi"), (2, "Vik", "20990101", None), (3, "Lindvik", "20241128", "")],
+        "request_id long, municipality string, release string, value_name string",
+    )
+    pack = report_pack_all_municipalities(facts, builtin, vocab)
+    status = requests_status(facts, builtin, vocab, requests, pack=pack)
+    rows = request_workbook_rows(pack, requests, status)
+    names = {(r.request_id, r.report_id): r.value_name for r in rows.collect()}
+    assert {k[0] for k in names} == {1, 3}
+    assert names[(1, "energi_sum")] == "verdi" and names[(3, "ch4_fase")] == "sum_ch4"
+    manifest = export_workbooks(spark, rows, builtin, fresh_path(spark, "requests"), "request_id")
+    assert {(r.request_id, r.file, r.sheets) for r in manifest.collect()} == {("1", "1.xlsx", 5), ("3", "3.xlsx", 5)}
