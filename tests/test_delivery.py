@@ -60,3 +60,14 @@ def test_scan_refuses_a_tree_without_workbooks(spark):
     d = Delivery(listing(spark, [(1, "a/b.csv", [])]), rows(spark, [row(1, 2)]))
     with pytest.raises(FileNotFoundError):
         d.scan()
+
+
+def test_bounded_join_gives_the_same_rows_with_and_without_broadcast(spark):
+    from sealedger.session import join_bounded
+
+    big = spark.range(0, 5000).selectExpr("id % 50 AS file_id", "id AS row")
+    small = spark.range(0, 60, 3).selectExpr("id AS file_id", "id * 10 AS tag")
+    broadcast = join_bounded(big, small, "file_id", "inner", small_rows=20)
+    shuffled = join_bounded(big, small, "file_id", "inner", small_rows=20, limit=0)
+    assert sorted(broadcast.collect()) == sorted(shuffled.collect())
+    assert broadcast.count() == 1700
