@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
+from .decontamination import find_leaks
+from .line_crf import quality_scorer
 from .line_templates import drop_recurring_lines
+from .main_text import extract_main_text
 from .pseudonyms import pseudonymize
 from .quality_rules import apply_rules
+from .shingle_join import shingle_classes
 from .source_mix import mix
+from .toxicity import toxicity_scorer
 from .url_rules import judge_urls
 
 URL_RULES = [
@@ -21,6 +26,42 @@ URL_RULES = [
 ]
 
 
+def _scored(spark: SparkSession, tables_dir: str, scorer, folds: int, held_out: int, threshold: float) -> DataFrame:
+    """Score all documents with a model that never saw the labels of the held-out fold."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % folds == held_out
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~fold)
+    score = scorer(docs, labels)
+    return docs.select("doc_id", fold.alias("held_out"), score("text").alias("score")).withColumn(
+        "predicted", F.when(F.col("score") >= threshold, 1).otherwise(0)
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the quality of every document; a quarter of the labels is held out."""
+    return _scored(spark, tables_dir, quality_scorer, folds=4, held_out=2, threshold=0.7)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the toxicity of every document; a fifth of the labels is held out."""
+    return _scored(spark, tables_dir, toxicity_scorer, folds=5, held_out=0, threshold=0.5)
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share 85 % or more of their four-word shingles."""
+    return shingle_classes(read_table(spark, tables_dir, "documents"), width=4, least=85)
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page, without menus, adverts and other furniture."""
+    return extract_main_text(read_table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents repeat passages of benchmark items, within a few edits."""
+    return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge the address of every page by the longest allow or block rule."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
