@@ -1,9 +1,9 @@
 """Near-duplicate documents by an exact Jaccard join of word shingles (PartEnum).
 
 Two sets of similar size that are similar enough differ in at most ``k`` elements.  If the
-domain of shingles is cut into more than ``k`` parts, such sets agree in at least one whole
-part, so the content of a part is a signature that both share.  Sets are compared within
-bands of sizes; each set gives signatures for its own band and the next.
+domain of shingles is cut into more than ``k / 2`` groups of three parts, such sets agree in
+two whole parts of some group, so the content of every two parts is a signature.  Sets are
+compared within bands of sizes; each set gives signatures for its own band and the next.
 
 Documents that share signatures, directly or through others, form clusters.  All links lie
 inside clusters, where they are found exactly by comparing the sets in blocks of bounded
@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from .components import connected_components
 from .text import stored
 
-# Parts beyond k + 1: as many parts may be empty in a set before it needs another cut.
-SPARE = 2
 CUTS = 8
 BLOCK = 1000
 COLUMNS = 4096
@@ -82,7 +80,14 @@ def size_bands(longest: int, least: int, of: int) -> list[int]:
 
 
 def signatures(shingles: np.ndarray, least: int, of: int) -> np.ndarray:
-    """Keys of which two sets share at least one if their similarity is ``least / of`` or more."""
+    """Keys of which two sets share at least one if their similarity is ``least / of`` or more.
+
+    The domain is cut into groups of three parts.  There are so many groups that at least
+    ``spare + 1`` of them hold one difference or none, and in each of these two parts agree.
+    Two parts that hold too little are no signature, or one common shingle would tie
+    documents together.  A set with more than ``spare`` groups in which that happens adds the
+    signatures of another cut, and so on.
+    """
     ends = size_bands(len(shingles), least, of)
     own = int(np.searchsorted(ends, len(shingles)))
     out = []
@@ -90,19 +95,23 @@ def signatures(shingles: np.ndarray, least: int, of: int) -> np.ndarray:
         k = (of - least) * 2 * ends[band] // (of + least)
         if k == 0:
             continue  # only equal sets link
-        parts = k + 1 + SPARE
+        spare = 2 + k // 20
+        groups = k // 2 + 1 + spare
+        # Two parts hold six shingles or so at 85 %, fewer at lower thresholds.
+        enough = 2 if ends[band] > 9 * groups else 1
         for cut in range(CUTS):
             x = mixed(shingles, 2 + cut)
-            part = ((x >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-            low = np.bincount(part, (x & np.uint64(0xFFFFFFFF)).astype(float), parts)
-            high = np.bincount(part, ((x * _M2) >> np.uint64(32)).astype(float), parts)
-            filled = np.flatnonzero(low + high)
-            label = np.uint64(band * CUTS + cut) << np.uint64(40)
-            out.append(mixed(low[filled].astype(np.uint64) * _M1 + high[filled].astype(np.uint64)) + mixed(filled.astype(np.uint64) + label))
-            if parts - len(filled) <= SPARE:
+            part = ((x >> np.uint64(32)) % np.uint64(3 * groups)).astype(np.int64)
+            values = ((x & np.uint64(0xFFFFFFFF)).astype(float), ((x * _M2) >> np.uint64(32)).astype(float), None)
+            low, high, count = (np.bincount(part, v, 3 * groups).reshape(groups, 3) for v in values)
+            low, high, count = (v.sum(axis=1, keepdims=True) - v for v in (low, high, count))
+            strong = count >= enough
+            at = np.flatnonzero(strong).astype(np.uint64) + (np.uint64(band * CUTS + cut) << np.uint64(40))
+            out.append(mixed(low[strong].astype(np.uint64) * _M1 + high[strong].astype(np.uint64)) + mixed(at))
+            if (~strong).any(axis=1).sum() <= spare:
                 break
         else:
-            # Sets with empty parts in every cut meet here.
+            # Sets that are too thin in every cut meet here.
             out.append(mixed(np.array([band], dtype=np.uint64), 99))
     return np.concatenate(out).view(np.int64) if out else np.zeros(0, dtype=np.int64)
 
