@@ -37,10 +37,12 @@ from .plans import ingest, reporting
 from .plans.context import Inputs, open_inputs
 from .releases import CATEGORICAL_COLUMNS, DEFAULT_RELEASE, NEW_RELEASE, check_release
 from .session import fresh_path
-from .sources.delivery import header_differences, release_detection
-from .sources.tables import read_facts, write_facts_by_municipality, write_parquet
-from .sources.workbook import export_workbooks
+from .sources.delivery import Delivery, header_differences, release_detection
+from .sources.tables import read_facts, refuse_existing, stored, write_facts_by_municipality, write_parquet
+from .sources.workbook import export_report_sheets, export_workbooks
 
+# Jobs that split a delivery in two take what came from here on as the later part.
+LATE_DELIVERY = "2025-09-01 00:00:00 UTC"
 DEFAULT_MUNICIPALITY = "Skjærvik"
 
 
@@ -218,6 +220,17 @@ def ingest_incremental(spark: SparkSession, tables_dir: str, cutoff=None) -> Dat
     return ingest.read_fact_batches(spark, root)
 
 
+def ingest_lineage(spark: SparkSession, tables_dir: str, cutoff: str = LATE_DELIVERY) -> DataFrame:
+    """Which workbooks each of two incremental runs, split at ``cutoff``, added to the
+    fact table, under which release and with how many rows."""
+    inputs = open_inputs(spark, tables_dir)
+    root = fresh_path(spark, "increments")
+    early = F.col("modified_at") < F.to_timestamp(F.lit(cutoff))
+    for chosen in (early, early, None):
+        ingest.ingest_increment(inputs.delivery, inputs.vocab, root, chosen)
+    return ingest.read_lineage(spark, root)
+
+
 def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the fact table as Parquet in a new folder and read it back."""
     result = write_parquet(open_inputs(spark, tables_dir).facts(), fresh_path(spark, "facts"))
@@ -237,10 +250,10 @@ def fact_table_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFr
 
 def municipality_filter(spark: SparkSession, tables_dir: str, name: str = DEFAULT_MUNICIPALITY) -> DataFrame:
     """The facts of one municipality by exact normalised name; raises when none."""
-    rows = open_inputs(spark, tables_dir).facts(name)
-    if rows.isEmpty():
+    inputs = open_inputs(spark, tables_dir)
+    if not inputs.has_facts(name):
         raise ValueError(f"no facts for municipality {name!r}")
-    return rows
+    return inputs.facts(name)
 
 
 # --- reports ----------------------------------------------------------------------
@@ -288,11 +301,9 @@ def municipality_energy(spark: SparkSession, tables_dir: str, municipality: str
     voyage type and year.  Raises when the municipality has no facts."""
     inputs = open_inputs(spark, tables_dir)
     spec = spec_by_id(inputs.specs, "energibehov_sum_kwh")
-    report = run_report(inputs.facts(municipality, needed_columns([spec])), spec, inputs.vocab).persist()
-    if report.isEmpty():
-        report.unpersist()
+    if not inputs.has_facts(municipality):
         raise ValueError(f"no facts for municipality {municipality!r}")
-    return report
+    return run_report(inputs.facts(municipality, needed_columns([spec])), spec, inputs.vocab)
 
 
 def vocabulary_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,10 +351,15 @@ def custom_report_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def custom_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every valid user-defined report over the facts."""
+    """Every valid user-defined report over the facts, also written as its own sheet of
+    its own workbook; a report longer than a sheet continues in further workbooks."""
     inputs = open_inputs(spark, tables_dir)
-    columns = needed_columns(valid_custom_specs(inputs.specs))
-    return reporting.custom_reports(inputs.facts(columns=columns), inputs.specs, inputs.vocab)
+    custom = valid_custom_specs(inputs.specs)
+    reports, _ = stored(
+        reporting.custom_reports(inputs.facts(columns=needed_columns(custom)), inputs.specs, inputs.vocab), "custom-reports"
+    )
+    export_report_sheets(spark, reports, custom, fresh_path(spark, "custom-workbooks"))
+    return reports
 
 
 def report_pack(
@@ -380,7 +396,7 @@ def report_pack_all_municipalities(
         inputs.facts(columns=_pack_columns(inputs)), inputs.specs, inputs.vocab, release, value_name
     )
     if workbooks:
-        pack = pack.persist()
+        pack, _ = stored(pack, "report-pack")
         export_workbooks(spark, pack, builtin_specs(inputs.specs), fresh_path(spark, "workbooks"))
     return pack
 
@@ -394,8 +410,10 @@ def report_pack_for_requests(spark: SparkSession, tables_dir: str, workbooks: bo
     requests = inputs.table("report_requests")
     if not workbooks:
         return reporting.requests_status(facts, inputs.specs, inputs.vocab, requests)
-    pack = reporting.report_pack_all_municipalities(facts, inputs.specs, inputs.vocab).persist()
-    status = reporting.requests_status(facts, inputs.specs, inputs.vocab, requests, pack=pack).persist()
+    pack, _ = stored(reporting.report_pack_all_municipalities(facts, inputs.specs, inputs.vocab), "report-pack")
+    status, _ = stored(
+        reporting.requests_status(facts, inputs.specs, inputs.vocab, requests, pack=pack), "request-status"
+    )
     rows = reporting.request_workbook_rows(pack, requests, status)
     export_workbooks(spark, rows, builtin_specs(inputs.specs), fresh_path(spark, "request-workbooks"), "request_id")
     return status
@@ -417,17 +435,32 @@ def report_pack_with_custom(
     return pack
 
 
+def report_pack_from_stored_facts(
+    spark: SparkSession, tables_dir: str, facts_path: str | None = None, workbooks_path: str | None = None
+) -> DataFrame:
+    """The standard reports of every municipality from a stored fact table, without
+    reading the delivery; also written as workbooks to a new folder.
+
+    Without ``facts_path``, the workbooks delivered before September 2025 are ingested
+    and stored first.
+    """
+    inputs = open_inputs(spark, tables_dir)
+    if facts_path is None:
+        facts_path = fresh_path(spark, "facts")
+        early = inputs.table("workbook_files").where(F.col("modified_at") < F.to_timestamp(F.lit(LATE_DELIVERY)))
+        delivery = Delivery(early, inputs.table("report_rows"))
+        ingest.ingest_with_quarantine(delivery, inputs.vocab, facts_path, fresh_path(spark, "quarantine"), None)
+    workbooks_path = workbooks_path or fresh_path(spark, "workbooks")
+    refuse_existing(spark, workbooks_path)
+    facts = read_facts(spark, facts_path)
+    pack, _ = stored(reporting.report_pack_all_municipalities(facts, inputs.specs, inputs.vocab), "report-pack")
+    export_workbooks(spark, pack, builtin_specs(inputs.specs), workbooks_path)
+    return pack
+
+
 def workbook_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every municipality's report pack as a workbook into a new folder;
     returns the written files."""
     inputs = open_inputs(spark, tables_dir)
     pack = reporting.report_pack_all_municipalities(inputs.facts(columns=_pack_columns(inputs)), inputs.specs, inputs.vocab)
     return export_workbooks(spark, pack, builtin_specs(inputs.specs), fresh_path(spark, "workbooks"))
-
-
-def custom_report_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every valid user-defined report written as its own sheet of one workbook."""
-    inputs = open_inputs(spark, tables_dir)
-    custom = valid_custom_specs(inputs.specs)
-    rows = reporting.custom_reports(inputs.facts(columns=needed_columns(custom)), inputs.specs, inputs.vocab)
-    return export_workbooks(spark, rows.withColumn("book", F.lit("custom_reports")), custom, fresh_path(spark, "custom"), "book")

@@ -172,13 +172,15 @@ def accepted_facts(
     municipality: str | None = None,
     columns: Iterable[str] | None = None,
     verdicts: DataFrame | None = None,
+    repeats: bool = False,
 ) -> DataFrame:
     """The fact rows of every accepted workbook (of one municipality when given).
 
     ``columns`` limits the output to the fact columns a caller needs, so only the
     decoded columns behind them are read and shuffled.  ``verdicts`` (from
     :func:`workbook_verdicts`, typically checkpointed) saves the pass that
-    decides which workbooks are accepted.
+    decides which workbooks are accepted.  With ``repeats``, rows decoded twice stay, for
+    callers to whom they make no difference.
 
     Plan: the listing joins the rows on the map side (it is bounded by the file
     count); a partial aggregation per file finds workbooks with a failing row; the
@@ -203,7 +205,9 @@ def accepted_facts(
         # implied test on the raw label reaches the Parquet reader.
         rows = rows.where(label_prefilter(municipality) & (normalised_name(homonyms) == F.lit(municipality)))
     accepted = join_bounded(rows, good, "file_id", "left_semi", delivery.file_count())
-    deduped = accepted.select("file_id", "sheet_row", "release", *raw_columns(columns)).distinct()
+    deduped = accepted.select("file_id", "sheet_row", "release", *raw_columns(columns))
+    if not repeats:
+        deduped = deduped.repartition("file_id", "sheet_row").distinct()
     chosen = {c: col for c, col in zip(FACT_COLUMNS, normalised_columns(F.col("release"), homonyms))}
     return deduped.select(*[chosen[c] for c in columns])
 

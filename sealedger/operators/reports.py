@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..releases import CATEGORICAL_COLUMNS, FACT_COLUMNS, fact_type
-from ..session import collect_config
 from .vocabulary import Vocabulary
 
 SHEET_NAME_LIMIT = 31
@@ -118,7 +117,7 @@ def validate_specs(specs: DataFrame) -> DataFrame:
 def load_specs(specs: DataFrame) -> list[ReportSpec]:
     """Read the report definitions (a short configuration table) in table order."""
     indexed = specs.withColumn("_order", F.monotonically_increasing_id())
-    rows = collect_config(indexed, "report_specs")
+    rows = indexed.collect()
     rows = sorted(rows, key=lambda r: r._order)
     return [
         ReportSpec(

@@ -21,7 +21,6 @@ from ..functions.normalize import (
     sql_string,
 )
 from ..releases import CATEGORICAL_COLUMNS, NEW_RELEASE, RELEASES, check_release
-from ..session import collect_config
 
 
 def municipality_dimension(
@@ -73,7 +72,7 @@ class Vocabulary:
 
     def __init__(self, table: DataFrame):
         self.table = table.select("column_name", "value", "ordinal", "since_release").distinct()
-        rows = collect_config(self.table, "vocabulary")
+        rows = self.table.collect()
         self._rows = [(r.column_name, r.value, int(r.ordinal), r.since_release) for r in rows]
         self._municipality_order: dict[str, int] | None = None
         self._rank_maps: dict[str, Column] = {}
@@ -107,10 +106,7 @@ class Vocabulary:
         """Normalised name -> first position in the dimension of the newest release."""
         if self._municipality_order is None:
             dim = municipality_dimension(self.table, homonyms, [NEW_RELEASE])
-            rows = collect_config(
-                dim.groupBy("municipality_name").agg(F.min("position").alias("position")),
-                "municipality dimension",
-            )
+            rows = dim.groupBy("municipality_name").agg(F.min("position").alias("position")).collect()
             self._municipality_order = {
                 r.municipality_name: int(r.position) for r in rows if r.municipality_name is not None
             }

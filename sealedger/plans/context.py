@@ -41,6 +41,14 @@ class Inputs:
         under the release its header matches (only ``columns`` when given)."""
         return accepted_facts(self.delivery, self.vocab, None, municipality=municipality, columns=columns)
 
+    def has_facts(self, municipality: str) -> bool:
+        """Whether the municipality has any fact; repeated rows are not removed first, so
+        the search stops at the first row."""
+        rows = accepted_facts(
+            self.delivery, self.vocab, None, municipality=municipality, columns=["municipality_name"], repeats=True
+        )
+        return not rows.isEmpty()
+
 
 _TABLES = ("workbook_files", "report_rows", "vocabulary", "report_specs", "report_requests")
 _OPEN: dict[tuple, Inputs] = {}

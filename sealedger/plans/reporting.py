@@ -25,6 +25,7 @@ from ..operators.reports import (
 from ..operators.vocabulary import Vocabulary
 from ..releases import DEFAULT_RELEASE, RELEASES, check_release, fact_type
 from ..session import join_bounded
+from ..sources.tables import stored
 
 PACK_COLUMNS = ("report_id", "sheet_name", "position", *PACK_KEYS, "value_name", "value")
 KEYED_COLUMNS = ("report_id", "key_values", "value_name", "value", "position")
@@ -40,12 +41,11 @@ def _pack_select(long: DataFrame) -> DataFrame:
     return long.select(*cols)
 
 
-def _persist_nonempty(df: DataFrame, message: str) -> DataFrame:
-    """Keep a small result in memory and refuse it when empty (the check and the
-    caller's read then share one computation)."""
-    df = df.persist()
-    if df.isEmpty():
-        df.unpersist()
+def _stored_nonempty(df: DataFrame, message: str) -> DataFrame:
+    """Store a result and refuse it when empty (the check and the caller's reads then
+    share one computation)."""
+    df, rows = stored(df, "report-pack")
+    if rows == 0:
         raise ValueError(message)
     return df
 
@@ -69,7 +69,7 @@ def report_pack(
     check_value_names(standard, override)
     mine = facts.where(F.col("municipality_name") == F.lit(municipality))
     long = positioned(report_rows_long(mine, standard, vocab, override))
-    return _persist_nonempty(_pack_select(long), f"no facts for municipality {municipality!r}")
+    return _stored_nonempty(_pack_select(long), f"no facts for municipality {municipality!r}")
 
 
 def report_pack_all_municipalities(
@@ -172,4 +172,4 @@ def report_pack_with_custom(
     chosen = builtin_specs(specs) + valid_custom_specs(specs)
     mine = facts.where(F.col("municipality_name") == F.lit(municipality))
     long = positioned(report_rows_long(mine, chosen, vocab)).select(*KEYED_COLUMNS)
-    return _persist_nonempty(long, f"no facts for municipality {municipality!r}")
+    return _stored_nonempty(long, f"no facts for municipality {municipality!r}")

@@ -12,24 +12,12 @@ from pyspark.sql import functions as F
 # path, so the bound keeps a broadcast below about 300 MB.
 BROADCAST_ROW_LIMIT = 2_000_000
 
-# Configuration tables (vocabularies, report definitions) are read to the driver.
-# They are closed lists; anything larger is a sign of a wrong input.
-CONFIG_ROW_LIMIT = 100_000
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def collect_config(df: DataFrame, what: str, limit: int = CONFIG_ROW_LIMIT) -> list:
-    """Collect a small configuration table, refusing one beyond ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; refusing to read it to the driver")
-    return rows
-
-
 def join_bounded(
     big: DataFrame,
     small: DataFrame,

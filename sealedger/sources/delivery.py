@@ -125,10 +125,11 @@ class Delivery:
         Rows decoded twice with the same file_id and sheet_row are copies and
         appear once; a workbook copied under another path keeps its rows.  Copies
         are equal, so a hash aggregation over the key and the wanted sheet
-        ``columns`` (all by default) removes them; only those columns are read.
+        ``columns`` (all by default) removes them; only those columns are read.  Rows
+        are spread by sheet row, so a large workbook is shared by many tasks.
         """
         self.require_files()
         files = self.files.select("file_id", "path") if with_path else self.files.select("file_id")
         cols = ["file_id", "path", "sheet_row"] if with_path else ["file_id", "sheet_row"]
         wanted = list(SHEET_COLUMNS if columns is None else columns)
-        return self.rows_of(files).select(*cols, *wanted).distinct()
+        return self.rows_of(files).select(*cols, *wanted).repartition("file_id", "sheet_row").distinct()

@@ -8,6 +8,7 @@ failed or retried job never leaves a partial table under the target name.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..releases import FACT_COLUMNS, FACT_SCHEMA
+from ..session import fresh_path
+
+log = logging.getLogger(__name__)
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -106,7 +110,16 @@ def write_parquet(df: DataFrame, target: str, partition_by: list[str] | None = N
     except BaseException:
         discard(spark, staged)
         raise
-    return WriteResult(target, int(observation.get["rows"]), len(df.columns))
+    result = WriteResult(target, int(observation.get["rows"]), len(df.columns))
+    log.info("stored %d rows and %d columns at %s", result.rows, result.columns, target)
+    return result
+
+
+def stored(df: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Write a result once to a new folder below the shared one and read it back, for
+    callers that use it more than once; with its number of rows."""
+    result = write_parquet(df, fresh_path(df.sparkSession, label))
+    return df.sparkSession.read.schema(df.schema).parquet(result.path), result.rows
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:

@@ -22,7 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.reports import SHEET_NAME_LIMIT, ReportSpec
-from .tables import discard, publish, refuse_existing, staging_path
+from .tables import discard, publish, refuse_existing, staging_path, stored
+
+# A worksheet has 1,048,576 rows; the first holds the header.
+SHEET_ROWS = 1_048_575
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -110,10 +113,16 @@ def render_workbook(sheets: Sequence[tuple[str, Sequence[str], Sequence[Sequence
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def arrow_uri(path: str) -> str:
+    """The path under the scheme by which Arrow knows the storage."""
+    scheme, mark, rest = path.partition("://")
+    return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else path
+
+
 def _write_bytes(folder: str, name: str, data: bytes) -> None:
     from pyarrow import fs as pafs
 
-    filesystem, base = pafs.FileSystem.from_uri(folder)
+    filesystem, base = pafs.FileSystem.from_uri(arrow_uri(folder))
     final = f"{base}/{name}"
     temp = f"{base}/.{uuid.uuid4().hex}.tmp"
     with filesystem.open_output_stream(temp) as out:
@@ -122,8 +131,9 @@ def _write_bytes(folder: str, name: str, data: bytes) -> None:
 
 
 def workbook_file_name(key: str) -> str:
-    """File name of a group's workbook: the key with path separators replaced."""
-    return key.replace("/", "_").replace("\\", "_") + ".xlsx"
+    """File name of a group's workbook: the key with path separators (and ``%``)
+    percent-encoded, so that different keys have different names."""
+    return key.replace("%", "%25").replace("/", "%2F").replace("\\", "%5C") + ".xlsx"
 
 
 def export_workbooks(
@@ -132,6 +142,7 @@ def export_workbooks(
     specs: Sequence[ReportSpec],
     target_dir: str,
     group_column: str = "municipality_name",
+    empty_sheets: bool = True,
 ) -> DataFrame:
     """Write one workbook per value of ``group_column`` with one sheet per report,
     in ``specs`` order, each sorted by ``position``.
@@ -139,7 +150,8 @@ def export_workbooks(
     ``rows`` is a long report table: report_id, position, value_name, value and
     either the key columns or ``key_values`` (the keys as text, in key order).
     Refuses an existing target folder; the folder appears only when every
-    workbook was written.  Returns the written files as a DataFrame
+    workbook was written.  Reports without rows in a group get an empty sheet, or none
+    without ``empty_sheets``.  Returns the written files as a DataFrame
     (group key, file, sheets, rows).
     """
     refuse_existing(spark, target_dir)
@@ -150,20 +162,22 @@ def export_workbooks(
             raise ValueError(f"sheet name longer than {SHEET_NAME_LIMIT} characters: {sheet!r}")
     from pyarrow import fs as pafs
 
-    filesystem, base = pafs.FileSystem.from_uri(staged)
+    filesystem, base = pafs.FileSystem.from_uri(arrow_uri(staged))
     filesystem.create_dir(base, recursive=True)
 
     keyed = "key_values" in rows.columns
 
+    def typed(key: str, value):
+        return None if pd.isna(value) else int(value) if key in ("year", "month") else value
+
     def cells(part: pd.DataFrame, keys: list[str]) -> list[list]:
         out = []
         if keyed:
             for values, value in zip(part["key_values"], part["value"]):
-                out.append([None if v is None else v for v in list(values)] + [float(value)])
+                out.append([typed(k, v) for k, v in zip(keys, list(values))] + [float(value)])
             return out
         for r in part[[*keys, "value"]].itertuples(index=False, name=None):
-            key_cells = [None if pd.isna(v) else (int(v) if k in ("year", "month") else v) for k, v in zip(keys, r[:-1])]
-            out.append(key_cells + [float(r[-1])])
+            out.append([typed(k, v) for k, v in zip(keys, r[:-1])] + [float(r[-1])])
         return out
 
     def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -173,6 +187,8 @@ def export_workbooks(
         parts = {rid: part for rid, part in ordered.groupby("report_id", sort=False)}
         sheets = []
         for report_id, sheet, keys, default_name in plan:
+            if report_id not in parts and not empty_sheets:
+                continue
             part = parts.get(report_id, ordered.iloc[0:0])
             value_name = part["value_name"].iloc[0] if len(part) else default_name
             sheets.append((sheet, [*keys, value_name], cells(part, keys)))
@@ -190,13 +206,21 @@ def export_workbooks(
         .withColumn(group_column, F.col(group_column).cast("string"))
         .groupBy(group_column)
         .applyInPandas(write_group, schema)
-        .persist()
     )
     try:
-        manifest.count()
+        manifest, _ = stored(manifest, "workbook-list")
         publish(spark, staged, target_dir)
     except BaseException:
-        manifest.unpersist()
         discard(spark, staged)
         raise
     return manifest
+
+
+def export_report_sheets(
+    spark: SparkSession, rows: DataFrame, specs: Sequence[ReportSpec], target_dir: str, sheet_rows: int = SHEET_ROWS
+) -> DataFrame:
+    """Write each report as the one sheet of its own workbook.  After every ``sheet_rows``
+    rows, by position, the report continues in a further workbook."""
+    part = F.floor((F.col("position") - 1) / sheet_rows) + 1
+    books = rows.withColumn("book", F.concat_ws("-", "report_id", part.cast("string")))
+    return export_workbooks(spark, books, specs, target_dir, "book", empty_sheets=False)

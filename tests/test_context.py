@@ -12,7 +12,7 @@ def test_inputs_are_reused_until_a_table_changes(spark, data_root, tmp_path):
     folder = tmp_path / "tables"
     folder.mkdir()
     for t in TABLES:
-        shutil.copy(os.path.join(data_root, "sf0.001", f"{t}.parquet"), folder / f"{t}.parquet")
+        shutil.copyfile(os.path.join(data_root, "sf0.001", f"{t}.parquet"), folder / f"{t}.parquet")
     first = open_inputs(spark, str(folder))
     assert open_inputs(spark, str(folder)) is first
     before = len(first.specs)
