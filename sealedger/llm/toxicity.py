@@ -27,13 +27,15 @@ MAX_WORD = 40
 def subwords(word: str) -> list[int]:
     """Buckets of a word and of its character n-grams; letters only, in lower case.
     A very long word is read in pieces."""
-    bare = "".join(c for c in word.lower() if c.isalnum())
+    bare = word.lower()
+    if not bare.isalnum():
+        bare = "".join(c for c in bare if c.isalnum())
     found = []
     for i in range(0, len(bare), MAX_WORD):
         marked = f"<{bare[i : i + MAX_WORD]}>"
         found.append(marked)
         found += [marked[j : j + n] for n in GRAMS for j in range(len(marked) - n + 1) if n < len(marked)]
-    return [zlib.crc32(g.encode("utf-8", "replace")) % BUCKETS for g in found]
+    return [zlib.crc32(g.encode("utf-8", "replace")) & (BUCKETS - 1) for g in found]
 
 
 class _Words(dict):
@@ -146,7 +148,7 @@ class Scorer:
                 full = sums[:, 1] > 0
                 if full.any():
                     worst[d] = (sums[full, 0] / sums[full, 1]).max() + pulls[-1]
-            if len(known) > 200_000:
+            if len(known) > 1_000_000:
                 known = {}
         return worst
 
