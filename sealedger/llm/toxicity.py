@@ -33,9 +33,12 @@ def subwords(word: str) -> list[int]:
     found = []
     for i in range(0, len(bare), MAX_WORD):
         marked = f"<{bare[i : i + MAX_WORD]}>"
-        found.append(marked)
-        found += [marked[j : j + n] for n in GRAMS for j in range(len(marked) - n + 1) if n < len(marked)]
-    return [zlib.crc32(g.encode("utf-8", "replace")) & (BUCKETS - 1) for g in found]
+        ascii_only = marked.isascii()
+        if ascii_only:
+            marked = marked.encode()
+        grams = [marked, *[marked[j : j + n] for n in GRAMS if n < len(marked) for j in range(len(marked) - n + 1)]]
+        found += grams if ascii_only else [g.encode("utf-8", "replace") for g in grams]
+    return [zlib.crc32(g) & (BUCKETS - 1) for g in found]
 
 
 class _Words(dict):
