@@ -355,9 +355,7 @@ def custom_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     its own workbook; a report longer than a sheet continues in further workbooks."""
     inputs = open_inputs(spark, tables_dir)
     custom = valid_custom_specs(inputs.specs)
-    reports, _ = stored(
-        reporting.custom_reports(inputs.facts(columns=needed_columns(custom)), inputs.specs, inputs.vocab), "custom-reports"
-    )
+    reports = reporting.custom_reports(inputs.facts(columns=needed_columns(custom)), inputs.specs, inputs.vocab)
     export_report_sheets(spark, reports, custom, fresh_path(spark, "custom-workbooks"))
     return reports
 

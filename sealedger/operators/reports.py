@@ -259,15 +259,6 @@ def run_report(
     return out
 
 
-def with_position(report: DataFrame, keys: Sequence[str], vocab: Vocabulary, partition: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``, the 1-based vocabulary-order rank of each row (within
-    ``partition`` when given)."""
-    columns = report.columns
-    ranked, order = with_ranks(report, keys, vocab)
-    window = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
-    return ranked.withColumn("position", F.row_number().over(window).cast("int")).select(*columns, "position")
-
-
 def with_global_position(report: DataFrame, keys: Sequence[str], vocab: Vocabulary) -> DataFrame:
     """Add ``position``, the 1-based rank of each row over the whole report.
 

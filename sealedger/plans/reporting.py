@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.reports import (
@@ -156,12 +156,37 @@ def request_workbook_rows(pack: DataFrame, requests: DataFrame, status: DataFram
     )
 
 
+def _positioned_across_tasks(long: DataFrame) -> DataFrame:
+    """Number each report's rows 1.. in its vocabulary order, whatever its length.
+
+    The rows are sorted across tasks and stored with row ids that grow in that order.  A
+    position then only needs to know where each task's share of the report begins.
+    """
+    ids = long.orderBy("report_id", "_sort").withColumn("_row", F.monotonically_increasing_id())
+    rows, _ = stored(ids.drop("_sort"), "ordered-reports")
+    rows = rows.withColumn("_task", F.shiftright("_row", 33))
+    earlier = Window.partitionBy("report_id").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    shares = (
+        rows.groupBy("report_id", "_task")
+        .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_size"))
+        .select(
+            F.col("report_id").alias("_report"),
+            F.col("_task").alias("_share"),
+            (F.coalesce(F.sum("_size").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
+        )
+    )
+    # Sorted rows give fewer shares than there are sort tasks and reports together.
+    same = rows["report_id"].eqNullSafe(shares["_report"]) & (rows["_task"] == shares["_share"])
+    return rows.join(F.broadcast(shares), same).withColumn("position", (F.col("_row") + F.col("_shift")).cast("int"))
+
+
 def custom_reports(facts: DataFrame, specs: Sequence[ReportSpec], vocab: Vocabulary) -> DataFrame:
-    """Every valid user-defined report over the facts, in one aggregation."""
+    """Every valid user-defined report over the facts, in one aggregation.  Its rows are
+    stored, as their keys can be any columns and a report can be long."""
     custom = valid_custom_specs(specs)
     if not custom:
         raise ValueError("no valid user-defined report definition")
-    return positioned(report_rows_long(facts, custom, vocab)).select(*KEYED_COLUMNS)
+    return _positioned_across_tasks(report_rows_long(facts, custom, vocab)).select(*KEYED_COLUMNS)
 
 
 def report_pack_with_custom(

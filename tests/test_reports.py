@@ -10,7 +10,6 @@ from sealedger.operators.reports import (
     run_report,
     validate_specs,
     with_global_position,
-    with_position,
 )
 from sealedger.operators.vocabulary import Vocabulary
 from sealedger.plans.reporting import (
@@ -119,10 +118,8 @@ def test_bands_group_rather_than_divide(facts, vocab):
 
 def test_positions_number_rows_in_vocabulary_order(facts, vocab):
     report = run_report(facts, SPECS[1], vocab, ordered=False)
-    local = with_position(report, SPECS[1].key_columns, vocab).orderBy("position")
     glob = with_global_position(report, SPECS[1].key_columns, vocab).orderBy("position")
     expected = values(run_report(facts, SPECS[1], vocab), *SPECS[1].key_columns)
-    assert values(local, *SPECS[1].key_columns) == expected
     assert values(glob, *SPECS[1].key_columns) == expected
     assert [r.position for r in glob.collect()] == list(range(1, len(expected) + 1))
 
@@ -165,6 +162,26 @@ def test_custom_reports_format_keys_as_text_and_order_months_numerically(spark,
     ]
 
 
+def test_long_custom_reports_are_numbered_across_tasks(spark, vocab):
+    long = ReportSpec("lang", "lang", ("year", "month", "municipality_number"), "sum_sox", None, False)
+    short = ReportSpec("kort", "kort", ("year",), "sum_sox", None, False)
+    labels = [None, *[f"m{i:03}" for i in range(99)]]
+    rows = [fact(year=y, month=m, municipality_number=c, sum_sox=1.0) for y in (2023, 2024) for m in range(1, 13) for c in labels]
+    facts = spark.createDataFrame(rows, FACT_SCHEMA).repartition(5)
+    # Without merged partitions, the sorted report spans several tasks.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = custom_reports(facts, [long, short], vocab).orderBy("report_id", "position").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = [[str(y), str(m), c] for y in (2023, 2024) for m in range(1, 13) for c in labels]
+    assert [(r.position, r.key_values) for r in out if r.report_id == "lang"] == list(enumerate(expected, 1))
+    assert [(r.position, r.key_values, r.value) for r in out if r.report_id == "kort"] == [
+        (1, ["2023"], 1200.0),
+        (2, ["2024"], 1200.0),
+    ]
+
+
 def test_definitions_are_validated_in_order_of_reasons(spark):
     specs = spark.createDataFrame(
         [
