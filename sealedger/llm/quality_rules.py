@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import let, with_outputs, words
+from .text import let, own_name, with_outputs, words
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -85,48 +85,68 @@ def _repeated_words(tokens: Column) -> Column:
     return let(let(F.transform(tokens, lambda w: F.xxhash64(w)), windows), count)
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the counts and ratios that the rules use."""
-    lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(" \t\n\x0b\x0c\r")) != "")
-    first = with_outputs(docs, {"_words": words(F.col(text)), "_lines": lines})
-    w = F.col("_words")
-    counted = with_outputs(
-        first,
-        {
-            "n_words": F.size(w).cast("long"),
-            "word_chars": F.char_length(F.array_join(w, "")).cast("long"),
-            "n_symbols": F.coalesce(F.regexp_count(F.col(text), F.lit(r"[#*$%&|<>]")), F.lit(0)).cast("long"),
-            "n_lines": F.size("_lines").cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_repeat_words": _repeated_words(w).cast("long"),
-            "n_stop_words": F.size(F.filter(w, lambda x: x.isin(STOP_WORDS))).cast("long"),
-        },
-    ).drop("_words", "_lines")
-    per_word = lambda c: F.col(c) / F.greatest("n_words", F.lit(1))
-    return with_outputs(
-        counted,
-        {
-            "repeated_words_ratio": per_word("n_repeat_words"),
-            "mean_word_length": per_word("word_chars"),
-            "symbols_per_word": per_word("n_symbols"),
-            "stop_words_ratio": per_word("n_stop_words"),
-            "duplicate_lines_ratio": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-        },
+def _measures(text: Column) -> Column:
+    """All counts and ratios of a text as one struct.
+
+    Each part is computed once and passed on by ``let``: a filter on the verdict is moved
+    down to the scan, where Spark would otherwise repeat shared parts for every use.
+    """
+    text = F.coalesce(text, F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(" \t\n\x0b\x0c\r")) != "")
+
+    def counts(w: Column) -> dict[str, Column]:
+        return {
+            "n_words": F.size(w),
+            "word_chars": F.char_length(F.array_join(w, "")),
+            "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
+            "n_repeat_words": _repeated_words(w),
+            "n_stop_words": F.size(F.filter(w, lambda x: x.isin(STOP_WORDS))),
+        }
+
+    def line_counts(x: Column) -> dict[str, Column]:
+        return {"n_lines": F.size(x), "n_dup_lines": F.size(x) - F.size(F.array_distinct(x))}
+
+    def packed(columns: dict[str, Column]) -> Column:
+        return F.struct(*[c.cast("long").alias(name) for name, c in columns.items()])
+
+    def ratios(both: Column) -> Column:
+        w, x = both["words"], both["lines"]
+        per_word = lambda name: w[name] / F.greatest(w["n_words"], F.lit(1))
+        return F.struct(
+            *[w[name].alias(name) for name in ("n_words", "word_chars", "n_symbols")],
+            *[x[name].alias(name) for name in ("n_lines", "n_dup_lines")],
+            *[w[name].alias(name) for name in ("n_repeat_words", "n_stop_words")],
+            per_word("n_repeat_words").alias("repeated_words_ratio"),
+            per_word("word_chars").alias("mean_word_length"),
+            per_word("n_symbols").alias("symbols_per_word"),
+            per_word("n_stop_words").alias("stop_words_ratio"),
+            (x["n_dup_lines"] / F.greatest(x["n_lines"], F.lit(1))).alias("duplicate_lines_ratio"),
+        )
+
+    return let(
+        F.struct(
+            let(words(text), lambda w: packed(counts(w))).alias("words"),
+            let(lines, lambda x: packed(line_counts(x))).alias("lines"),
+        ),
+        ratios,
     )
 
 
-def failed_rules(rules: tuple[Rule, ...] = RULES) -> Column:
-    """The names of the rules that a measured row breaks, as one expression."""
+MEASURES = (
+    "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words",
+    "repeated_words_ratio", "mean_word_length", "symbols_per_word", "stop_words_ratio", "duplicate_lines_ratio",
+)
+
+
+def failed_rules(measured: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """The names of the rules that the measures of a text break, as one expression."""
 
-    def broken(rule: Rule) -> Column:
-        found = F.lit(False)
-        if rule.low is not None:
-            found = found | (F.col(rule.measure) < rule.low)
-        if rule.high is not None:
-            found = found | (F.col(rule.measure) > rule.high)
-        return F.when(found, F.lit(rule.measure))
+    def broken(found: Column, rule: Rule) -> Column:
+        low = F.lit(False) if rule.low is None else found[rule.measure] < rule.low
+        high = F.lit(False) if rule.high is None else found[rule.measure] > rule.high
+        return F.when(low | high, F.lit(rule.measure))
 
-    return F.array_compact(F.array(*[broken(r) for r in rules]))
+    return let(measured, lambda found: F.array_compact(F.array(*[broken(found, r) for r in rules])))
 
 
 def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
@@ -135,4 +155,7 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "t
     A null or empty text has no words and fails the length rule.  Repeated rows are
     judged alike; input columns named like a result column are replaced.
     """
-    return with_outputs(measure(docs, text), {"failed_rules": failed_rules(rules)})
+    own = own_name(docs, "_measured")
+    measured = docs.withColumn(own, _measures(F.col(text)))
+    outputs = {name: F.col(own)[name] for name in MEASURES}
+    return with_outputs(measured, outputs | {"failed_rules": failed_rules(F.col(own), rules)}).drop(own)
