@@ -7,8 +7,8 @@ template, so that a name or a date may vary.  A template that recurs across
 documents is boilerplate: it is kept where it occurs first and dropped elsewhere.
 
 Copies of one document repeat all of its lines, which does not make these
-boilerplate.  Copies have the same number of lines, so a template counts once per
-number of lines of the documents that hold it.
+boilerplate.  So a template counts once per different text that holds it, however
+many documents have that text.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def drop_recurring_lines(
     min_documents: int = 3,
     min_tokens: int = 3,
 ) -> DataFrame:
-    """Drop lines whose template recurs in ``min_documents`` or more different documents.
+    """Drop lines whose template recurs in ``min_documents`` or more different texts.
 
     Returns the input with the remaining text and ``n_dropped_lines``.  The first
     occurrence (smallest id) stays, so nothing vanishes from the corpus.  Lines of
@@ -68,15 +68,14 @@ def drop_recurring_lines(
     keyed = docs.withColumn(row, F.xxhash64(ids, F.col(text)))
     found = (
         keyed.where(F.col(text).isNotNull())
-        .select(ids.alias("id"), F.col(row).alias("row"), F.split(F.col(text), "\n").alias("lines"))
-        .withColumn("n_lines", F.size("lines"))
-        .select("id", "row", "n_lines", F.posexplode("lines").alias("pos", "line"))
-        .select("id", "row", "n_lines", "pos", let(words(masked(F.col("line"))), lambda t: template_keys(t, min_tokens)).alias("keys"))
-        .select("id", "row", "n_lines", "pos", F.explode("keys").alias("key"))
+        .select(ids.alias("id"), F.col(row).alias("row"), F.xxhash64(F.col(text)).alias("content"), F.split(F.col(text), "\n").alias("lines"))
+        .select("id", "row", "content", F.posexplode("lines").alias("pos", "line"))
+        .select("id", "row", "content", "pos", let(words(masked(F.col("line"))), lambda t: template_keys(t, min_tokens)).alias("keys"))
+        .select("id", "row", "content", "pos", F.explode("keys").alias("key"))
     )
     lines = stored(found, "lines")
     recurring = (
-        lines.groupBy("key", "n_lines")
+        lines.groupBy("key", "content")
         .agg(F.min(F.struct("id", "row", "pos")).alias("first"))
         .groupBy("key")
         .agg(F.count(F.lit(1)).alias("documents"), F.min("first").alias("first"))

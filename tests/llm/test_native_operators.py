@@ -56,6 +56,12 @@ def test_templates_drop_recurring_lines_but_the_first(spark):
     assert drop_recurring_lines(df.limit(0)).isEmpty()
 
 
+def test_templates_recur_in_documents_of_equal_length(spark):
+    notice = "all rights to this text are reserved by the owner of the board on which it was posted first"
+    df = spark.createDataFrame([(i, f"{w} was here before\n{notice}") for i, w in enumerate(["one", "two", "six"])], SCHEMA)
+    assert [notice in r.text for r in drop_recurring_lines(df).orderBy("doc_id").collect()] == [True, False, False]
+
+
 def test_copies_of_one_document_are_not_boilerplate(spark):
     text = "a line that all the copies share\nand another one that they share"
     df = spark.createDataFrame([(i, text) for i in range(6)], SCHEMA)
