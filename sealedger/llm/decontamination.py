@@ -1,10 +1,10 @@
 """Benchmark decontamination by approximate matching of characters.
 
-Benchmark texts are cut into overlapping probes.  By the q-gram lemma, a document region
-within ``k`` edits of a probe of ``m`` characters shares at least ``m + 1 - q (k + 1)``
-q-grams with it, on diagonals that lie at most ``k`` apart.  Shared q-grams are counted in
-overlapping bands of diagonals; bands that reach the bound are verified by an alignment
-limited to the band.
+A passage is any run of ``m`` characters of a benchmark text.  By the q-gram lemma, a
+document region within ``k`` edits of it shares at least ``m + 1 - q (k + 1)`` q-grams
+with it, on diagonals that lie at most ``k`` apart.  Shared q-grams are counted in
+overlapping bands of diagonals; where a stretch of a band reaches the bound, all passages
+that can account for it are verified by an alignment limited to the edits allowed.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Q = 12
-PROBE = 100
-STEP = 50
+PASSAGE = 100
 EDIT_SHARE = 0.06
 TABLE_BITS = 22
 BATCH_CHARS = 2_000_000
@@ -48,34 +47,35 @@ def grams(codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Index:
-    """Probes of one block of benchmark texts and the places of their q-grams."""
+    """One block of benchmark texts, joined, and the places of their q-grams."""
 
     item: np.ndarray
-    codes: list[np.ndarray]
+    codes: np.ndarray
+    begin: np.ndarray
+    size: np.ndarray
+    length: np.ndarray
     edits: np.ndarray
     bound: np.ndarray
     hashes: np.ndarray
-    probe: np.ndarray
+    owner: np.ndarray
     offset: np.ndarray
     table: np.ndarray
 
 
 def build_index(items: list[tuple[int, str]]) -> Index | None:
     """Index (position, text) pairs; texts shorter than a q-gram are left out."""
-    owner, codes = [], []
+    names, codes = [], []
     for number, text in items:
         whole, _ = normalized(text)
         if len(whole) and whole[-1] == 32:
             whole = whole[:-1]
-        if len(whole) < Q:
-            continue
-        last = max(len(whole) - PROBE, 0)
-        for start in sorted({*range(0, last, STEP), last}):
-            owner.append(number)
-            codes.append(whole[start : start + PROBE])
+        if len(whole) >= Q:
+            names.append(number)
+            codes.append(whole)
     if not codes:
         return None
-    length = np.array([len(c) for c in codes])
+    size = np.array([len(c) for c in codes])
+    length = np.minimum(size, PASSAGE)
     edits = np.minimum((length * EDIT_SHARE).astype(int), length // Q - 1)
     found = [grams(c) for c in codes]
     hashes = np.concatenate(found)
@@ -83,7 +83,8 @@ def build_index(items: list[tuple[int, str]]) -> Index | None:
     table = np.zeros(1 << TABLE_BITS, dtype=bool)
     table[hashes >> np.uint64(64 - TABLE_BITS)] = True
     return Index(
-        np.array(owner), codes, edits, length + 1 - Q * (edits + 1), hashes[order],
+        np.array(names), np.concatenate(codes), np.cumsum(size) - size, size, length, edits,
+        length + 1 - Q * (edits + 1), hashes[order],
         np.repeat(np.arange(len(codes)), [len(f) for f in found])[order],
         np.concatenate([np.arange(len(f)) for f in found])[order], table,
     )
@@ -100,14 +101,14 @@ def dense(at: np.ndarray, least: int, reach: int) -> np.ndarray:
     return at[np.cumsum(mark[:-1]) > 0]
 
 
-def aligned(text: np.ndarray, first: np.ndarray, width: int, probes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fewest edits between each probe and a stretch of the text that begins within
-    ``width`` characters from ``first``, and where the stretch ends.
+def aligned(text: np.ndarray, first: np.ndarray, cost: np.ndarray, probes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest edits between each probe and a stretch of the text, and where the stretch ends.
 
-    One row of the band is computed at a time for all candidates.
+    The stretch begins up to ``len(cost)`` characters from ``first``, at the given cost
+    for each.  One row of the band is computed at a time for all candidates.
     """
-    slide = np.arange(width)
-    cost = np.zeros((len(first), width), dtype=np.int32)
+    slide = np.arange(len(cost))
+    cost = np.tile(cost.astype(np.int32), (len(first), 1))
     best, end = lengths.copy(), first.copy()
     for i in range(probes.shape[1]):
         at = np.clip(first[:, None] + i + slide, 0, len(text) - 1)
@@ -121,41 +122,69 @@ def aligned(text: np.ndarray, first: np.ndarray, width: int, probes: np.ndarray,
     return best, end
 
 
+def candidates(owner: np.ndarray, at: np.ndarray, offset: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text of the block, start of the passage in it, place in the document) of all
+    passages that share enough q-grams, given by their places in both, with the document."""
+    longest, k = int(index.size.max()), int(index.edits.max()) + 1
+    diagonal = at - offset + longest
+    # Bands are 2k wide and overlap by k, so k edits never leave at least one of them.
+    band = np.concatenate([diagonal // k, diagonal // k - 1]) + 1 + (np.tile(owner, 2) << 40)
+    order = np.lexsort((np.tile(at, 2), band))
+    band, hit = band[order], order % len(at)
+    of = owner[hit]
+    last = np.arange(len(hit)) + np.maximum(index.bound[of], 1) - 1
+    fits = np.flatnonzero(last < len(hit))
+    last = last[fits]
+    reach = (index.length - Q + index.edits)[of[fits]]
+    full = (band[last] == band[fits]) & (at[hit[last]] - at[hit[fits]] <= reach)
+    i, j = hit[fits[full]], hit[last[full]]
+    if not len(i):
+        return i, i, i
+    # A passage whose first shared q-gram is i also holds j, give or take the band's width.
+    of, room = owner[i], (index.size - index.length)[owner[i]]
+    low = np.clip(offset[j] + Q - index.length[of] - 2 * k, 0, room)
+    high = np.minimum(offset[i], room)
+    some = low <= high
+    of, low, high, i = of[some], low[some], high[some], i[some]
+    # Join the ranges of starts on each diagonal, so that each passage is tried once.
+    line = np.unique((of << 40) + diagonal[i], return_inverse=True)[1] * (2 * longest + 2)
+    order = np.argsort(line + low, kind="stable")
+    low, high, i = (line + low)[order], (line + high)[order], i[order]
+    upto = np.maximum.accumulate(high)
+    begins = np.flatnonzero(np.concatenate([[True], low[1:] > upto[:-1]]))
+    n = upto[np.append(begins[1:], len(i)) - 1] - low[begins] + 1
+    i, start = np.repeat(i[begins], n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    start += np.repeat(low[begins] % (2 * longest + 2), n)
+    return owner[i], start, start + at[i] - offset[i]
+
+
 def matches(text: np.ndarray, index: Index) -> list[tuple[int, int, int, int]]:
-    """(item, start, end, edits) of all regions of ``text`` close to a probe."""
+    """(item, start, end, edits) of all regions of ``text`` close to a passage."""
     if len(text) < Q:
         return []
     h = grams(text)
     at = np.flatnonzero(index.table[h >> np.uint64(64 - TABLE_BITS)])
     low, high = (np.searchsorted(index.hashes, h[at], side) for side in ("left", "right"))
     at, low, high = at[high > low], low[high > low], high[high > low]
-    near = np.isin(at, dense(at, max(int(index.bound.min()), 1), PROBE + int(index.edits.max())), assume_unique=True)
+    near = np.isin(at, dense(at, max(int(index.bound.min()), 1), PASSAGE + int(index.edits.max())), assume_unique=True)
     at, low, n = at[near], low[near], (high - low)[near]
     if not len(at):
         return []
     place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
-    probe = index.probe[place]
-    diagonal = np.repeat(at, n) - index.offset[place] + PROBE
-    k = int(index.edits.max()) + 1
-    band = diagonal // k
-    # Bands are 2k wide and overlap by k, so k edits never leave at least one of them.
-    keys, counts = np.unique(
-        np.concatenate([probe * (1 << 40) + band, probe * (1 << 40) + band - 1]), return_counts=True
-    )
-    keys = keys[counts >= index.bound[keys >> 40]] if len(keys) else keys
-    if not len(keys):
-        return []
-    probe, first = keys >> 40, (keys & ((1 << 40) - 1)) * k - PROBE
-    out = []
-    for part in np.array_split(np.arange(len(keys)), len(keys) // 20_000 + 1):
-        p, lengths = probe[part], np.array([len(index.codes[j]) for j in probe[part]])
-        wide = lambda turn: np.stack([np.pad(index.codes[j][::turn], (0, PROBE - len(index.codes[j]))) for j in p])
-        edits, end = aligned(text, first[part] - k, 4 * k, wide(1), lengths)
-        good = edits <= index.edits[p]
+    owner, start, first = candidates(index.owner[place], np.repeat(at, n), index.offset[place], index)
+    k = int(index.edits.max())
+    slide, steps, out = np.arange(2 * k + 1), np.arange(PASSAGE), []
+    for part in np.array_split(np.arange(len(owner)), len(owner) // 20_000 + 1):
+        of, begin = owner[part], (index.begin[owner[part]] + start[part])[:, None]
+        lengths = index.length[of]
+        probes = index.codes[np.minimum(begin + steps, len(index.codes) - 1)]
+        edits, end = aligned(text, first[part] - k, 0 * slide, probes, lengths)
+        good = edits <= index.edits[of]
+        of, begin, lengths, edits, end = of[good], begin[good], lengths[good], edits[good], end[good]
         # The same alignment backwards from the end finds the start.
-        _, back = aligned(text[::-1], len(text) - end - 1, 3, wide(-1), lengths)
-        start = np.clip(len(text) - back, 0, len(text))
-        out += zip(index.item[p[good]].tolist(), start[good].tolist(), end[good].tolist(), edits[good].tolist())
+        probes = index.codes[np.maximum(begin + lengths[:, None] - 1 - steps, 0)]
+        _, back = aligned(text[::-1], len(text) - end - k, np.abs(slide - k), probes, lengths)
+        out += zip(index.item[of].tolist(), (len(text) - back).tolist(), end.tolist(), edits.tolist())
     return out
 
 
@@ -205,7 +234,7 @@ def find_leaks(
 
     Returns (document id, item id, start, end, edits) for each region, with positions in
     the original text; case and the amount of white space don't count as edits.  A passage
-    is 100 characters, or the whole item if that is shorter, within 6 % edits.  Documents
+    is any 100 characters of an item, or the whole item if that is shorter, within 6 % edits.  Documents
     are read once for each ``block_chars`` characters of benchmark, which bounds what a
     task holds.  Null or empty texts match nothing; repeated rows are reported each.
     """

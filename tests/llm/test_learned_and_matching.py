@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
-from sealedger.llm.decontamination import find_leaks
+from sealedger.llm.decontamination import build_index, find_leaks, search
 from sealedger.llm.line_crf import _marginals, quality_scorer
 from sealedger.llm.main_text import extract_main_text
 from sealedger.llm.shingle_join import Shingler, shingle_classes
@@ -100,6 +100,18 @@ def test_leaks_within_a_few_edits(spark):
     assert find_leaks(docs, bench.limit(0)).isEmpty()
 
 
+def test_leaks_of_any_passage_of_an_item():
+    rng = random.Random(3)
+    item = prose(rng, 60)
+    index = build_index([(0, item)])
+    cuts = range(len(item) - 100)
+    exact = [prose(rng, 20) + "#" + item[i : i + 100] + "#" + prose(rng, 20) for i in cuts]
+    assert {n for n, *_ in search(exact, index)} == set(cuts)
+    # Six characters replaced, all close together.
+    edited = ["#" + item[i : i + 40] + "######" + item[i + 46 : i + 100] + "#" for i in cuts]
+    assert {n for n, *_ in search(edited, index)} == set(cuts)
+
+
 def test_main_text_without_furniture(spark):
     page = (
         "<html><head><title>T</title><script>var a='</p>'</script></head><body><nav><a href='/'>Home</a></nav>"
