@@ -188,21 +188,22 @@ def matches(text: np.ndarray, index: Index) -> list[tuple[int, int, int, int]]:
     return out
 
 
-def merged(found: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
-    """Join overlapping regions of one item; edits are those of the closest probe."""
-    out: list[tuple[int, int, int, int]] = []
-    for item, start, end, edits in sorted(found):
-        if out and out[-1][0] == item and start <= out[-1][2]:
-            out[-1] = (item, out[-1][1], max(end, out[-1][2]), min(edits, out[-1][3]))
+def merged(found: list[tuple[int, int, int, int, int]]) -> list[tuple[int, int, int, int, int]]:
+    """Join overlapping regions of one item in one text; edits are those of the closest passage."""
+    out: list[tuple[int, int, int, int, int]] = []
+    for number, item, start, end, edits in sorted(found):
+        if out and out[-1][:2] == (number, item) and start <= out[-1][3]:
+            out[-1] = (number, item, out[-1][2], max(end, out[-1][3]), min(edits, out[-1][4]))
         else:
-            out.append((item, start, end, edits))
+            out.append((number, item, start, end, edits))
     return out
 
 
 def search(texts: list[str | None], index: Index) -> Iterator[tuple[int, int, int, int, int]]:
     """(text number, item, start, end, edits) for each region of each text.
 
-    Texts are searched many at a time, joined by a character that no benchmark has.
+    Texts are searched many at a time, joined by more characters that no benchmark has than
+    edits are allowed, so that no region spans two texts; one may reach into the gap.
     """
     group, size = [], 0
     for number, text in enumerate(texts):
@@ -210,13 +211,15 @@ def search(texts: list[str | None], index: Index) -> Iterator[tuple[int, int, in
             group.append((number, *normalized(text)))
             size += len(text)
         if group and (size >= BATCH_CHARS or number == len(texts) - 1):
-            gap = np.zeros(1, dtype=np.uint32)
-            joined = np.concatenate([x for _, codes, _ in group for x in (codes, gap)])
-            starts = np.cumsum([0] + [len(codes) + 1 for _, codes, _ in group])
-            for item, start, end, edits in merged(matches(joined, index)):
+            gap = np.zeros(int(index.edits.max()) + 1, dtype=np.uint32)
+            joined = np.concatenate([gap] + [x for _, codes, _ in group for x in (codes, gap)])
+            starts = np.cumsum([len(gap)] + [len(codes) + len(gap) for _, codes, _ in group])
+            found = []
+            for item, start, end, edits in matches(joined, index):
                 j = int(np.searchsorted(starts, (start + end) // 2, "right")) - 1
-                number_, codes, where = group[j]
-                a, b = max(start - starts[j], 0), min(end - starts[j], len(codes))
+                found.append((j, item, max(start - int(starts[j]), 0), min(end - int(starts[j]), len(group[j][1])), edits))
+            for j, item, a, b, edits in merged(found):
+                number_, _, where = group[j]
                 yield number_, item, int(where[a]), int(where[b - 1]) + 1, edits
             group, size = [], 0
 

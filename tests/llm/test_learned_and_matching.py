@@ -110,6 +110,17 @@ def test_leaks_of_any_passage_of_an_item():
     # Six characters replaced, all close together.
     edited = ["#" + item[i : i + 40] + "######" + item[i + 46 : i + 100] + "#" for i in cuts]
     assert {n for n, *_ in search(edited, index)} == set(cuts)
+    assert not list(search([item[i : i + 80] for i in cuts], index))
+
+
+def test_leaks_in_each_of_adjacent_texts():
+    rng = random.Random(4)
+    item = prose(rng, 30)
+    # The item without a few characters near its start, as often as there are texts.
+    for lost in range(7):
+        texts = [item[:3] + item[3 + lost :]] * 5
+        found = list(search(texts, build_index([(0, item)])))
+        assert [(n, a, b) for n, _, a, b, _ in found] == [(n, 0, len(texts[0])) for n in range(5)]
 
 
 def test_main_text_without_furniture(spark):
