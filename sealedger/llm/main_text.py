@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from .text import with_outputs
 
-HIDDEN = frozenset("script style head title noscript template textarea select option svg iframe object canvas button".split())
+# What a head may hold is hidden by itself, so that a head without an end tag hides no more.
+HIDDEN = frozenset("script style title noscript template textarea select option svg iframe object canvas button".split())
 CONTAINERS = frozenset("div section article main nav header footer aside form ul ol table td figure body".split())
 BREAKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dl dt dd tr th thead tbody pre blockquote figcaption hr address html center fieldset".split())
 VOID = frozenset("br hr img input meta link area base col embed source track wbr".split())
@@ -150,7 +151,7 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag):
         if self.hidden:
-            # An unclosed head ends where the body begins, which is handled by its children.
+            # What is left open in the head ends with it.
             if tag == self.hidden or tag == "head":
                 self.hidden = None
             return

@@ -135,3 +135,10 @@ def test_main_text_without_furniture(spark):
     assert out[0].text == "A & B\nOne two\nShort.\nThe last paragraph has a few more words than the others."
     assert out[0].n_chars == len(out[0].text)
     assert [r.text for r in out[1:3]] == ["", ""]
+
+
+def test_main_text_of_pages_without_head_end_tag(spark):
+    body = "<article><p>The whole article of this page has a few more words than its title.</p></article>"
+    heads = ["<head><meta charset=utf-8><title>T</title><style>p {}</style>", "<head><title>T</title><link rel=x><body>", "<head><title>T</title></head><body>"]
+    df = spark.createDataFrame([("<html>" + head + body,) for head in heads], "html string")
+    assert {r.text for r in extract_main_text(df).collect()} == {"The whole article of this page has a few more words than its title."}
