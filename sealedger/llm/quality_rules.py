@@ -21,6 +21,7 @@ STOP_WORDS = (
     "le la les de des du et un une en est que qui dans pour pas sur par au avec ce "
     "el los las y del se con para su una por lo no al como más"
 ).split()
+PUNCTUATION = ".,;:!?…\"'()[]{}«»‹›“”„‘’‚¿¡–—-/"
 
 WINDOW = 5
 
@@ -100,7 +101,7 @@ def _measures(text: Column) -> Column:
             "word_chars": F.char_length(F.array_join(w, "")),
             "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
             "n_repeat_words": _repeated_words(w),
-            "n_stop_words": F.size(F.filter(w, lambda x: x.isin(STOP_WORDS))),
+            "n_stop_words": F.size(F.filter(w, lambda x: F.btrim(F.lower(x), F.lit(PUNCTUATION)).isin(STOP_WORDS))),
         }
 
     def line_counts(x: Column) -> dict[str, Column]:

@@ -45,6 +45,13 @@ def test_rules_tell_prose_from_symbols(spark):
     assert [bool(r.failed_rules) for r in apply_rules(df).orderBy("doc_id").collect()] == [False, True]
 
 
+def test_rules_find_stop_words_at_sentence_ends_and_starts(spark):
+    df = spark.createDataFrame([(1, "At harbours ships unload crates, sailors rest, gulls circle (on) «De, Él."), (2, "attic often beat sand")], SCHEMA)
+    rows = apply_rules(df).orderBy("doc_id").collect()
+    assert [r.n_stop_words for r in rows] == [3, 0]
+    assert not rows[0].failed_rules
+
+
 def test_templates_drop_recurring_lines_but_the_first(spark):
     line = "Posted by user {} on this board, all rights are reserved by the owner of it"
     docs = [(i, "\n".join(["unique text number " + "abcdefgh"[i]] * (i + 1) + [line.format(i * 7)])) for i in range(5)]
