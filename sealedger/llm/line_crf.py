@@ -102,10 +102,9 @@ def _chains(features: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return np.vstack([_with_neighbours(f) for f in features]), np.cumsum(counts) - counts, counts
 
 
-def train(texts: list[str | None], labels: np.ndarray, max_lines: int = 200, steps: int = 300) -> dict[str, np.ndarray]:
-    """Fit line weights and label transitions by maximum likelihood.  Of longer texts,
-    training reads ``max_lines`` lines."""
-    x, starts, counts = _chains([line_features(t)[0][:max_lines] for t in texts])
+def train(texts: list[str | None], labels: np.ndarray, steps: int = 300) -> dict[str, np.ndarray]:
+    """Fit line weights and label transitions by maximum likelihood over all lines."""
+    x, starts, counts = _chains([line_features(t)[0] for t in texts])
     y = np.repeat(labels, counts).astype(float)
     balance = np.where(labels == 1, 0.5 / max(labels.sum(), 1), 0.5 / max((labels == 0).sum(), 1))
     line_weight = np.repeat(balance / counts, counts)

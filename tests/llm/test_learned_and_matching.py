@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from sealedger.llm.decontamination import build_index, find_leaks, search
-from sealedger.llm.line_crf import _marginals, quality_scorer
+from sealedger.llm.line_crf import _marginals, quality_scorer, raw_quality, train
 from sealedger.llm.main_text import extract_main_text
 from sealedger.llm.shingle_join import Shingler, shingle_classes
 from sealedger.llm.toxicity import toxicity_scorer
@@ -46,6 +46,13 @@ def test_marginals_like_brute_force():
     assert np.allclose(_marginals(good, np.array([0]), np.array([4]), pull)[0], expected)
 
 
+def test_quality_is_learned_from_late_lines():
+    start = ["the same line in every text"] * 200
+    good, bad = ("\n".join(start + [line] * 100) for line in ("A calm line of prose.", "### $$$ !!!"))
+    found = raw_quality([good, bad], train([good, bad] * 5, np.array([1, 0] * 5), steps=50))
+    assert found[0] > found[1] + 0.1
+
+
 def test_toxicity_of_misspelt_words(spark):
     # Invented insults; those of the held-out texts are misspelt.
     good = lambda rng: prose(rng, 40)
