@@ -12,6 +12,7 @@ from .line_templates import drop_recurring_lines
 from .main_text import extract_main_text
 from .pseudonyms import pseudonymize
 from .quality_rules import apply_rules
+from .secret_scan import BASE_RULES, as_text, find_secrets
 from .shingle_join import shingle_classes
 from .source_mix import mix
 from .toxicity import toxicity_scorer
@@ -95,3 +96,15 @@ def personal_data_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix the sources 3 : 1 : 2, taking 150 % of all words and no document over twice."""
     return mix(read_table(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, max_copies=2)
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds secrets, with the number of each general kind and a digest
+    of their spans."""
+    found = find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    general = F.filter("secrets", lambda s: s["kind"].isin([r.kind for r in BASE_RULES]))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *[count(r.kind) for r in BASE_RULES],
+        F.sha2(as_text(general), 256).alias("base_sha256"), as_text(F.col("secrets")).alias("spans"),
+    )
