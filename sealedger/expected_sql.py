@@ -505,3 +505,118 @@ DISCOVERED_VALUES = (
 )
 
 BY_JOB["vocabulary_discovery"] = DISCOVERED_VALUES
+
+# --- corrected fact tables and what follows from them ------------------------------
+
+_ACCEPTED = "file_id IN (SELECT file_id FROM good)"
+
+WITHOUT_COPIES = f"""WITH {FACTS_CTE},
+sets AS (SELECT file_id, list({_ROW_STRUCT} ORDER BY sheet_row) AS content FROM scan WHERE {_ACCEPTED} GROUP BY file_id),
+kept AS (SELECT min(file_id) AS file_id FROM sets GROUP BY content)
+SELECT {_fact_select('release')} FROM checked WHERE file_id IN (SELECT file_id FROM kept)"""
+
+_ACTIVITY = ["year", "month", *[c for c in CATEGORICAL_COLUMNS if c != "version"]]
+
+LATEST_FACTS = f"""WITH {FACTS_CTE}
+SELECT * FROM facts
+QUALIFY timestamp_utc_generated IS NOT DISTINCT FROM max(timestamp_utc_generated) OVER (PARTITION BY {', '.join(_ACTIVITY)})"""
+
+
+def _reason(bad: str) -> str:
+    return f"CASE WHEN r.release IS NULL THEN 'header' WHEN coalesce(c.n, 0) = 0 THEN 'empty' WHEN {bad} > 0 THEN 'value' END"
+
+
+RETRIED = f"""WITH {_VERDICTS},
+r AS (SELECT file_id, path, {_header_release('header')} AS release FROM scanned),
+judged AS (
+  SELECT r.file_id, r.path, {_reason('b.bad_old')} AS old_reason,
+    {_reason(f"(CASE WHEN r.release = {_q(NEW_RELEASE)} THEN b.bad_new ELSE b.bad_old END)")} AS new_reason,
+    (SELECT count(*) FROM scan WHERE scan.file_id = r.file_id) AS n
+  FROM r LEFT JOIN counts c USING (file_id) LEFT JOIN bad b USING (file_id)
+)
+SELECT file_id, path, old_reason, new_reason, CASE WHEN new_reason IS NULL THEN n ELSE 0 END AS fact_rows
+FROM judged WHERE old_reason IS NOT NULL"""
+
+_HELD = " UNION ALL ".join(
+    f"SELECT file_id, {_q(c)} AS column_name, {c} AS value FROM scan WHERE {c} IS NOT NULL" for c in CATEGORICAL_COLUMNS
+)
+
+NEXT_VOCABULARY = f"""WITH {SCAN},
+held AS (SELECT column_name, value, count(DISTINCT file_id) AS workbooks FROM ({_HELD}) GROUP BY ALL),
+listed AS (SELECT DISTINCT column_name, value, ordinal, since_release FROM vocabulary),
+last AS (SELECT column_name, max(ordinal) AS last FROM listed GROUP BY 1)
+SELECT l.column_name, l.value, CAST(l.ordinal AS INTEGER) AS ordinal, l.since_release, coalesce(h.workbooks, 0) AS workbooks
+FROM listed l LEFT JOIN held h USING (column_name, value)
+UNION ALL
+SELECT h.column_name, h.value,
+  CAST(last + row_number() OVER (PARTITION BY h.column_name ORDER BY h.value) AS INTEGER), '20270101', h.workbooks
+FROM held h JOIN last USING (column_name)
+WHERE NOT EXISTS (SELECT 1 FROM listed l WHERE l.column_name = h.column_name AND l.value = h.value)"""
+
+EMISSION_TREND = f"""WITH {FACTS_CTE},
+monthly AS (
+  SELECT year, TRY_CAST(right(year_month, 2) AS INTEGER) AS month, {_resolved('municipality_name')} AS municipality_name,
+    vessel_type, sum(sum_co2e) AS total
+  FROM checked
+  WHERE {_ACCEPTED} AND year IS NOT NULL AND year_month IS NOT NULL AND TRY_CAST(right(year_month, 2) AS INTEGER) BETWEEN 1 AND 12
+    AND year BETWEEN 0 AND 9999 AND left(year_month, 4) = lpad(CAST(year AS VARCHAR), 4, '0')
+  GROUP BY ALL
+),
+shared AS (
+  SELECT DISTINCT a.year, a.month FROM monthly a JOIN monthly b ON b.year = a.year - 1 AND b.month = a.month
+),
+sides AS (
+  SELECT m.*, m.total AS now, NULL AS before FROM monthly m JOIN shared USING (year, month)
+  UNION ALL
+  SELECT m.* REPLACE (m.year + 1 AS year), NULL, m.total FROM monthly m JOIN shared s ON s.year = m.year + 1 AND s.month = m.month
+)
+SELECT CAST(year AS SMALLINT) AS year, municipality_name, vessel_type,
+  CAST((SELECT count(*) FROM shared WHERE shared.year = sides.year) AS INTEGER) AS months,
+  coalesce(sum(now), 0.0) AS co2e, coalesce(sum(before), 0.0) AS previous_co2e,
+  coalesce(sum(now), 0.0) / nullif(coalesce(sum(before), 0.0), 0.0) AS ratio
+FROM sides GROUP BY ALL"""
+
+LEFT_OUT = f"""WITH {FACTS_CTE},
+lost AS (SELECT *, {_resolved('municipality_name')} AS name FROM scan WHERE NOT coalesce({_ACCEPTED}, false)),
+sums AS (
+  SELECT name, year, count(DISTINCT file_id) AS workbooks, count(*) AS n, coalesce(sum(sum_kwh), 0.0) AS kwh, coalesce(sum(sum_co2e), 0.0) AS co2e
+  FROM lost GROUP BY name, year
+),
+reported AS (SELECT municipality_name, year, sum(sum_kwh) AS kwh, sum(sum_co2e) AS co2e FROM facts GROUP BY ALL)
+SELECT s.name AS municipality_name, s.year, s.workbooks, s.n AS left_out_rows, s.kwh AS left_out_kwh, s.co2e AS left_out_co2e,
+  coalesce(r.kwh, 0.0) AS reported_kwh, coalesce(r.co2e, 0.0) AS reported_co2e
+FROM sums s LEFT JOIN reported r ON r.municipality_name IS NOT DISTINCT FROM s.name AND r.year IS NOT DISTINCT FROM s.year"""
+
+
+def _versions_of(name: str) -> str:
+    keys, measure = _STANDARD[name]
+    columns = ", ".join(k if k in keys else f"CAST(NULL AS {_sqltype(k)}) AS {k}" for k in PACK_KEYS)
+    return (
+        f"SELECT {_q(_report_id(name))} AS report_id, {columns}, count(*) FILTER (early) AS n_old, "
+        f"coalesce(sum({measure}) FILTER (early), 0.0) AS old_value, coalesce(sum({measure}), 0.0) AS new_value "
+        f"FROM dated WHERE municipality_name IS NOT NULL GROUP BY {', '.join(keys)}"
+    )
+
+
+REPORT_CHANGES = f"""WITH {FACTS_CTE},
+dated AS (
+  SELECT {_fact_select('release')}, file_id IN (SELECT file_id FROM workbook_files WHERE modified_at < '2025-09-01') AS early
+  FROM checked WHERE {_ACCEPTED}
+),
+versions AS ({' UNION ALL '.join(_versions_of(name) for name in _STANDARD)})
+SELECT report_id, {', '.join(PACK_KEYS)}, CASE WHEN n_old = 0 THEN 'added' ELSE 'changed' END AS change,
+  CASE WHEN n_old > 0 THEN old_value END AS old_value, new_value
+FROM versions WHERE n_old = 0 OR abs(new_value - old_value) > 1e-12 * greatest(abs(new_value), abs(old_value))"""
+
+BY_JOB.update(
+    {
+        "withdraw_copied_workbooks": WITHOUT_COPIES,
+        "supersede_corrected_facts": LATEST_FACTS,
+        "retry_rejected_workbooks": RETRIED,
+        "vocabulary_next_release": NEXT_VOCABULARY,
+        "emission_trend": EMISSION_TREND,
+        "emissions_left_out": LEFT_OUT,
+        "report_pack_delta": REPORT_CHANGES,
+        "ingest_and_report": REPORT_PACK.replace(FACTS_CTE, _facts_for(NEW_RELEASE)),
+    }
+)

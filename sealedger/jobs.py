@@ -10,34 +10,42 @@ run into a new folder, and return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .functions.normalize import DEFAULT_HOMONYMS, label_name, label_number, resolve_homonym
 from .operators import audits
+from .operators.checks import accepted_facts
 from .operators.checks import conform_types as conform
 from .operators.checks import month_extract as month_of_rows
 from .operators.checks import normalize_rows as normalise
 from .operators.checks import quarantine_report as quarantine
 from .operators.checks import row_ok_under
 from .operators.reports import (
+    FunctionReport,
     builtin_specs,
+    check_value_names,
     needed_columns,
-    valid_custom_specs,
     run_report,
     spec_by_id,
+    total,
+    valid_custom_specs,
     validate_specs,
     with_global_position,
+    year_on_year,
 )
+from .operators.vocabulary import Vocabulary, next_vocabulary
 from .operators.vocabulary import municipality_dimension as dimension
 from .operators.vocabulary import municipality_domain_check as domain_check
 from .operators.vocabulary import vocabulary_check as vocab_check
 from .operators.vocabulary import vocabulary_discovery as discovery
-from .plans import ingest, reporting
+from .plans import corrections, ingest, reporting
 from .plans.context import Inputs, open_inputs
-from .releases import CATEGORICAL_COLUMNS, DEFAULT_RELEASE, NEW_RELEASE, check_release
-from .session import fresh_path
-from .sources.delivery import Delivery, header_differences, release_detection
+from .releases import CATEGORICAL_COLUMNS, DEFAULT_RELEASE, NEW_RELEASE, OLD_RELEASE, check_release
+from .session import fresh_path, join_bounded
+from .sources.delivery import Delivery, header_differences, release_detection, store_by_arrival
 from .sources.tables import read_facts, refuse_existing, stored, write_facts_by_municipality, write_parquet
 from .sources.workbook import export_report_sheets, export_workbooks
 
@@ -169,30 +177,44 @@ def facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return open_inputs(spark, tables_dir).facts()
 
 
-def ingest_reports(spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE) -> DataFrame:
-    """Strict ingest of one release into a new Parquet table; raises, writing
-    nothing, when any scanned workbook is rejected."""
+def ingest_reports(
+    spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE, facts_path: str | None = None
+) -> DataFrame:
+    """Strict ingest of one release into a new Parquet table (at ``facts_path`` when given);
+    raises, writing nothing, when any scanned workbook is rejected or the path exists."""
     check_release(release)
     inputs = open_inputs(spark, tables_dir)
-    result = ingest.ingest_strict(inputs.delivery, inputs.vocab, fresh_path(spark, "facts"), release)
+    result = ingest.ingest_strict(inputs.delivery, inputs.vocab, facts_path or fresh_path(spark, "facts"), release)
     return read_facts(spark, result.facts.path)
 
 
-def ingest_with_quarantine(spark: SparkSession, tables_dir: str, release: str = DEFAULT_RELEASE) -> DataFrame:
-    """Ingest every acceptable workbook of one release and set the rest aside."""
+def ingest_with_quarantine(
+    spark: SparkSession,
+    tables_dir: str,
+    release: str = DEFAULT_RELEASE,
+    facts_path: str | None = None,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Ingest every acceptable workbook of one release and list the rest with the reason, each
+    at a path that the caller may name and that must not exist yet."""
     check_release(release)
     inputs = open_inputs(spark, tables_dir)
     result = ingest.ingest_with_quarantine(
-        inputs.delivery, inputs.vocab, fresh_path(spark, "facts"), fresh_path(spark, "quarantine"), release
+        inputs.delivery,
+        inputs.vocab,
+        facts_path or fresh_path(spark, "facts"),
+        quarantine_path or fresh_path(spark, "quarantine"),
+        release,
     )
     return read_facts(spark, result.facts.path)
 
 
-def ingest_mixed_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest a delivery mixing both releases into one stored fact table."""
+def ingest_mixed_releases(spark: SparkSession, tables_dir: str, facts_path: str | None = None) -> DataFrame:
+    """Ingest a delivery mixing both releases into one stored fact table (at ``facts_path``
+    when given, which must not exist yet)."""
     inputs = open_inputs(spark, tables_dir)
     result = ingest.ingest_with_quarantine(
-        inputs.delivery, inputs.vocab, fresh_path(spark, "facts"), fresh_path(spark, "quarantine"), None
+        inputs.delivery, inputs.vocab, facts_path or fresh_path(spark, "facts"), fresh_path(spark, "quarantine"), None
     )
     return read_facts(spark, result.facts.path)
 
@@ -213,10 +235,9 @@ def ingest_incremental(spark: SparkSession, tables_dir: str, cutoff=None) -> Dat
         cutoff = F.lit(cutoff).cast("timestamp")
     root = fresh_path(spark, "increments")
     early = F.col("modified_at") < cutoff
-    ingest.ingest_increment(inputs.delivery, inputs.vocab, root, early)
-    ingest.ingest_increment(inputs.delivery, inputs.vocab, root, early)
-    ingest.ingest_increment(inputs.delivery, inputs.vocab, root, ~early)
-    ingest.ingest_increment(inputs.delivery, inputs.vocab, root, None)
+    delivery = store_by_arrival(inputs.delivery, fresh_path(spark, "decoded-rows"))
+    for chosen in (early, early, ~early, None):
+        ingest.ingest_increment(delivery, inputs.vocab, root, chosen)
     return ingest.read_fact_batches(spark, root)
 
 
@@ -226,20 +247,58 @@ def ingest_lineage(spark: SparkSession, tables_dir: str, cutoff: str = LATE_DELI
     inputs = open_inputs(spark, tables_dir)
     root = fresh_path(spark, "increments")
     early = F.col("modified_at") < F.to_timestamp(F.lit(cutoff))
-    for chosen in (early, early, None):
-        ingest.ingest_increment(inputs.delivery, inputs.vocab, root, chosen)
+    delivery = store_by_arrival(inputs.delivery, fresh_path(spark, "decoded-rows"))
+    for run, chosen in ((1, early), (1, early), (2, None)):
+        ingest.ingest_increment(delivery, inputs.vocab, root, chosen, run=run)
     return ingest.read_lineage(spark, root)
 
 
-def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parquet_sink(spark: SparkSession, tables_dir: str, facts_path: str | None = None) -> DataFrame:
     """Store the fact table as Parquet in a new folder and read it back."""
-    result = write_parquet(open_inputs(spark, tables_dir).facts(), fresh_path(spark, "facts"))
+    result = write_parquet(open_inputs(spark, tables_dir).facts(), facts_path or fresh_path(spark, "facts"))
     return read_facts(spark, result.path)
 
 
-def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read a stored fact table back with its declared types."""
-    return parquet_sink(spark, tables_dir)
+def parquet_scan(spark: SparkSession, tables_dir: str, facts_path: str | None = None) -> DataFrame:
+    """Read the fact table at ``facts_path`` with its declared types; without a path, the
+    delivery's facts are stored first."""
+    return read_facts(spark, facts_path) if facts_path else parquet_sink(spark, tables_dir)
+
+
+# --- corrections of a stored fact table -------------------------------------------
+
+
+def _stored_by_runs(inputs: Inputs, vocab: Vocabulary | None = None) -> str:
+    """A new fact table with the whole delivery, made by one incremental run."""
+    root = fresh_path(inputs.spark, "increments")
+    ingest.ingest_increment(inputs.delivery, vocab or inputs.vocab, root)
+    return root
+
+
+def withdraw_copied_workbooks(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Take workbooks delivered twice out of the fact table at ``root`` (by default a new one)
+    and return the table; its ledger records which workbook stays for each."""
+    inputs = open_inputs(spark, tables_dir)
+    root = root or _stored_by_runs(inputs)
+    corrections.withdraw_copied_workbooks(inputs.delivery, root)
+    return ingest.read_fact_batches(spark, root)
+
+
+def supersede_corrected_facts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Let the latest model run's figures for an activity replace earlier ones in the fact
+    table at ``root`` (by default a new one), and return the table."""
+    root = root or _stored_by_runs(open_inputs(spark, tables_dir))
+    corrections.supersede_corrected_facts(spark, root)
+    return ingest.read_fact_batches(spark, root)
+
+
+def retry_rejected_workbooks(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Judge the workbooks rejected in the fact table at ``root`` again and add those that pass
+    now.  By default the table is a new one, made with the older release's vocabulary."""
+    inputs = open_inputs(spark, tables_dir)
+    if root is None:
+        root = _stored_by_runs(inputs, Vocabulary(inputs.table("vocabulary").where(F.col("since_release") <= OLD_RELEASE)))
+    return corrections.retry_rejected_workbooks(inputs.delivery, inputs.vocab, root)
 
 
 def fact_table_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -456,6 +515,155 @@ def report_pack_from_stored_facts(
     return pack
 
 
+def municipality_report_from_stored_facts(
+    spark: SparkSession,
+    tables_dir: str,
+    facts_path: str,
+    municipality: str = DEFAULT_MUNICIPALITY,
+    workbook_path: str | None = None,
+    value_name: str | None = None,
+) -> DataFrame:
+    """The standard reports of one municipality from a stored fact table alone, also written
+    as a workbook into the new folder ``workbook_path``."""
+    inputs = open_inputs(spark, tables_dir)
+    workbook_path = workbook_path or fresh_path(spark, "workbook")
+    refuse_existing(spark, workbook_path)
+    facts = read_facts(spark, facts_path)
+    pack = reporting.report_pack(facts, inputs.specs, inputs.vocab, municipality, DEFAULT_RELEASE, value_name)
+    export_workbooks(spark, pack, builtin_specs(inputs.specs), workbook_path)
+    return pack
+
+
+def ingest_and_report(
+    spark: SparkSession,
+    tables_dir: str,
+    release: str = DEFAULT_RELEASE,
+    facts_path: str | None = None,
+    municipality: str = DEFAULT_MUNICIPALITY,
+    workbook_path: str | None = None,
+    value_name: str | None = None,
+) -> DataFrame:
+    """Ingest one release into a fact table at ``facts_path``, then report one municipality
+    from that table as a workbook below ``workbook_path``.  Neither path may exist yet; what
+    the report would refuse is refused before anything is stored."""
+    check_release(release)
+    inputs = open_inputs(spark, tables_dir)
+    check_value_names(builtin_specs(inputs.specs), value_name)
+    facts_path = facts_path or fresh_path(spark, "facts")
+    workbook_path = workbook_path or fresh_path(spark, "workbook")
+    refuse_existing(spark, workbook_path)
+    ingest_with_quarantine(spark, tables_dir, release, facts_path)
+    return municipality_report_from_stored_facts(spark, tables_dir, facts_path, municipality, workbook_path, value_name)
+
+
+def report_pack_delta(spark: SparkSession, tables_dir: str, changes_path: str | None = None) -> DataFrame:
+    """The standard report rows that change when the workbooks delivered from September 2025
+    on join the fact table.
+
+    The rows are stored as a new folder below ``changes_path``, which a stream can read as it
+    grows.
+    """
+    inputs = open_inputs(spark, tables_dir)
+    root = fresh_path(spark, "increments")
+    early = F.col("modified_at") < F.to_timestamp(F.lit(LATE_DELIVERY))
+    ingest.ingest_increment(inputs.delivery, inputs.vocab, root, early)
+    old = ingest.read_fact_batches(spark, root)
+    ingest.ingest_increment(inputs.delivery, inputs.vocab, root)
+    delta = reporting.report_pack_delta(old, ingest.read_fact_batches(spark, root), inputs.specs, inputs.vocab)
+    changes_path = changes_path or fresh_path(spark, "report-changes")
+    result = write_parquet(delta, f"{changes_path}/{fresh_path(spark, 'changes').rpartition('/')[2]}")
+    return spark.read.schema(delta.schema).parquet(result.path)
+
+
+def co2_intensity(facts: DataFrame, report_id: str, value_name: str | None = None) -> DataFrame:
+    """Tonnes of CO2 per kWh by vessel type and year; null without energy."""
+    energy, co2 = total("sum_kwh"), total("sum_co2")
+    return facts.groupBy("vessel_type", "year").agg(F.when(energy != 0, co2 / energy).alias(value_name or "tonnes_per_kwh"))
+
+
+def phase_energy_share(facts: DataFrame, report_id: str, value_name: str | None = None) -> DataFrame:
+    """Each operating phase's share of a year's energy; null for a year without energy."""
+    by_phase = facts.groupBy("year", "phase").agg(total("sum_kwh", "energy"))
+    # One row for each phase and year: summing them again needs no second look at the facts.
+    of_year = F.sum("energy").over(Window.partitionBy("year"))
+    return by_phase.select("year", "phase", F.when(of_year != 0, F.col("energy") / of_year).alias(value_name or "share"))
+
+
+FUNCTION_REPORTS = (
+    FunctionReport("co2_intensity", "CO2 per kWh", co2_intensity),
+    FunctionReport("phase_energy_share", "Energy share by phase", phase_energy_share),
+)
+
+
+def report_pack_with_functions(
+    spark: SparkSession,
+    tables_dir: str,
+    municipality: str = DEFAULT_MUNICIPALITY,
+    functions: Sequence[FunctionReport] = FUNCTION_REPORTS,
+    workbook_path: str | None = None,
+) -> DataFrame:
+    """Standard reports of one municipality together with reports defined as functions of its
+    facts, also written as one workbook with a sheet for each."""
+    inputs = open_inputs(spark, tables_dir)
+    workbook_path = workbook_path or fresh_path(spark, "workbook")
+    refuse_existing(spark, workbook_path)
+    # The functions may use any column, and several read the facts.
+    facts, _ = stored(inputs.facts(municipality), "municipality-facts")
+    pack, sheets = reporting.report_pack_with_functions(facts, inputs.specs, inputs.vocab, municipality, functions)
+    export_workbooks(spark, pack.withColumn("municipality_name", F.lit(municipality)), sheets, workbook_path)
+    return pack
+
+
+def workbook_export_for_requests(spark: SparkSession, tables_dir: str, workbooks_path: str | None = None) -> DataFrame:
+    """Write one workbook ``request_<id>.xlsx`` for each requested run that succeeds, and list
+    the sheets of all of them."""
+    inputs = open_inputs(spark, tables_dir)
+    workbooks_path = workbooks_path or fresh_path(spark, "request-workbooks")
+    refuse_existing(spark, workbooks_path)
+    facts, requests = inputs.facts(columns=_pack_columns(inputs)), inputs.table("report_requests")
+    pack, _ = stored(reporting.report_pack_all_municipalities(facts, inputs.specs, inputs.vocab), "report-pack")
+    status = reporting.requests_status(facts, inputs.specs, inputs.vocab, requests, pack=pack)
+    rows, _ = stored(reporting.request_workbook_rows(pack, requests, status), "request-rows")
+    books = rows.withColumn("book", F.concat(F.lit("request_"), "request_id"))
+    export_workbooks(spark, books, builtin_specs(inputs.specs), workbooks_path, "book")
+    return reporting.request_sheets(rows, inputs.specs)
+
+
+def emission_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each municipality's yearly CO2e by vessel type beside the year before, over the months
+    that both years cover; facts with an impossible or contradictory month are left out."""
+    inputs = open_inputs(spark, tables_dir)
+    facts = accepted_facts(
+        inputs.delivery, inputs.vocab, columns=["year", "month", "municipality_name", "vessel_type", "sum_co2e"], with_source=True
+    )
+    doubtful = month_range_audit(spark, tables_dir).select("file_id", "sheet_row")
+    return year_on_year(facts.join(doubtful, ["file_id", "sheet_row"], "left_anti"))
+
+
+def emissions_left_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much energy and CO2e each municipality's reports lack in each year because
+    workbooks were rejected."""
+    inputs = open_inputs(spark, tables_dir)
+    verdicts = ingest.checked_verdicts(inputs.delivery, inputs.vocab)
+    rejected = ingest.rejected_workbooks(inputs.delivery, inputs.vocab, None, verdicts).select("file_id")
+    listing = join_bounded(inputs.delivery.listing, rejected, "file_id", "left_semi", inputs.delivery.file_count())
+    refused = Delivery(listing, inputs.table("report_rows"))
+    columns = ["municipality_name", "year", "sum_kwh", "sum_co2e"]
+    rows = refused.scan(False, columns) if refused.file_count() else inputs.delivery.scan(False, columns).limit(0)
+    facts = accepted_facts(inputs.delivery, inputs.vocab, columns=columns, verdicts=verdicts)
+    return audits.left_out_by_rejection(rows, facts)
+
+
+def vocabulary_next_release(spark: SparkSession, tables_dir: str, release: str = "20270101", target: str | None = None) -> DataFrame:
+    """Draft the vocabulary of a next release as a table of its own: all current values, then
+    the new ones found in the delivery, each with the number of workbooks holding it."""
+    inputs = open_inputs(spark, tables_dir)
+    rows = inputs.delivery.scanned_rows(["file_id", *CATEGORICAL_COLUMNS])
+    draft = next_vocabulary(rows, inputs.vocab, release)
+    result = write_parquet(draft, target or fresh_path(spark, "vocabulary"))
+    return spark.read.schema(draft.schema).parquet(result.path)
+
+
 def workbook_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every municipality's report pack as a workbook into a new folder;
     returns the written files."""

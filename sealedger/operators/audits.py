@@ -11,6 +11,8 @@ from ..functions.normalize import month_of, year_of
 from ..releases import SHEET_COLUMNS
 from ..session import join_bounded
 from ..sources.delivery import Delivery
+from ..sources.tables import stored
+from .checks import normalised_name
 
 
 def month_range_audit(scan: DataFrame, passes: F.Column) -> DataFrame:
@@ -66,37 +68,53 @@ def duplicate_workbooks(delivery: Delivery) -> DataFrame:
     """Workbooks holding exactly the rows of another workbook with a smaller
     file_id: file_id, path, original_file_id, original_path.
 
-    Each workbook gets an order-free fingerprint (row count and two sums of 64-bit
-    row hashes) in one partial aggregation.  Workbooks sharing a fingerprint are
-    candidates; each candidate is then compared row by row with the smallest
-    file_id of its group, so the result is exact and no group is paired with
-    itself beyond one partner per workbook.
+    Rows are hashed where they are read, so only hashes are shuffled.  Each workbook gets an
+    order-free fingerprint (row count and two sums of 64-bit row hashes); workbooks
+    sharing one are candidates.  Only the rows of candidates are read whole: each is compared
+    row by row with the smallest file_id of its group, so the result is exact and no
+    group is paired with itself beyond one partner per workbook.
     """
-    scan = delivery.scan(with_path=False)
+    delivery.require_files()
     n = delivery.file_count()
-    fingerprints = scan.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(_row_hash(1).cast("decimal(38,0)")).alias("h1"),
-        F.sum(_row_hash(2).cast("decimal(38,0)")).alias("h2"),
+    hashed = delivery.rows_of(delivery.files.select("file_id"), how="left_semi").select(
+        "file_id", "sheet_row", _row_hash(1).alias("h1"), _row_hash(2).alias("h2")
     )
+    fingerprints = (
+        hashed.repartition("file_id", "sheet_row")
+        .distinct()
+        .groupBy("file_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(F.col("h1").cast("decimal(38,0)")).alias("h1"),
+            F.sum(F.col("h2").cast("decimal(38,0)")).alias("h2"),
+        )
+    )
+    fingerprints, _ = stored(fingerprints, "workbook-fingerprints")
     originals = fingerprints.groupBy("rows", "h1", "h2").agg(
         F.min("file_id").alias("original_file_id"), F.count(F.lit(1)).alias("members")
     ).where(F.col("members") > 1)
-    candidates = (
-        fingerprints.join(originals, ["rows", "h1", "h2"])
-        .where(F.col("file_id") != F.col("original_file_id"))
-        .select("file_id", "original_file_id", "rows")
+    grouped, members = stored(
+        fingerprints.join(originals, ["rows", "h1", "h2"]).select("file_id", "original_file_id", "rows"),
+        "alike-workbooks",
     )
     # Row-by-row check: rows of a candidate matched to the original's rows on the
     # sheet row and every column (null equal to null).
-    cand_rows = join_bounded(scan, candidates, "file_id", "inner", n)
-    orig_ids = originals.select(F.col("original_file_id").alias("file_id"))
-    orig_rows = join_bounded(scan, orig_ids, "file_id", "left_semi", n).select(F.col("file_id").alias("original_file_id"), *[F.col(c).alias(f"o_{c}") for c in ["sheet_row", *SHEET_COLUMNS]])
-    cond = [cand_rows.original_file_id == orig_rows.original_file_id]
-    cond += [cand_rows[c].eqNullSafe(orig_rows[f"o_{c}"]) for c in ["sheet_row", *SHEET_COLUMNS]]
+    alike = Delivery(
+        join_bounded(delivery.listing, grouped.select("file_id"), "file_id", "left_semi", members), delivery.report_rows
+    )
+    if not members:
+        none = delivery.files.limit(0)
+        return none.select("file_id", "path", F.col("file_id").alias("original_file_id"), F.col("path").alias("original_path"))
+    scan = join_bounded(alike.scan(with_path=False), grouped, "file_id", "inner", members)
+    cand_rows = scan.where("file_id <> original_file_id")
+    orig_rows = scan.where("file_id = original_file_id").select(
+        F.col("file_id").alias("o_file_id"), *[F.col(c).alias(f"o_{c}") for c in ["sheet_row", *SHEET_COLUMNS]]
+    )
+    cond = [F.col("original_file_id") == F.col("o_file_id")]
+    cond += [F.col(c).eqNullSafe(F.col(f"o_{c}")) for c in ["sheet_row", *SHEET_COLUMNS]]
     matched = (
         cand_rows.join(orig_rows, cond, "inner")
-        .groupBy(cand_rows.file_id, cand_rows.original_file_id, cand_rows.rows)
+        .groupBy("file_id", "original_file_id", "rows")
         .agg(F.count(F.lit(1)).alias("matched"))
         .where(F.col("matched") == F.col("rows"))
     )
@@ -110,18 +128,47 @@ def duplicate_workbooks(delivery: Delivery) -> DataFrame:
 def column_profile(rows: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Exact non-null count and approximate distinct count of every column.
 
-    Every value is turned into its text form (doubles first normalised so that
-    -0.0 equals 0.0) and tagged with its column, so one HyperLogLog sketch per
-    column is built by a single grouped aggregation with map-side partial sketches.
+    One ungrouped aggregation holds a count and a HyperLogLog sketch for each column, so a
+    task sends one row, whatever it reads.  Adding 0.0 makes -0.0 equal 0.0.
     """
-    entries = []
+    measured = []
     for f in rows.schema.fields:
         col = F.col(f.name)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             col = col + F.lit(0.0)
-        entries.append(F.struct(F.lit(f.name).alias("column_name"), col.cast("string").alias("value")))
-    values = rows.select(F.inline(F.array(*entries)))
-    return values.groupBy("column_name").agg(
-        F.count("value").cast("long").alias("non_null"),
-        F.approx_count_distinct("value", relative_error).cast("double").alias("distinct_approx"),
+        measured.append(
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                F.count(col).cast("long").alias("non_null"),
+                F.approx_count_distinct(col, relative_error).cast("double").alias("distinct_approx"),
+            )
+        )
+    return rows.agg(F.array(*measured).alias("columns")).select(F.inline("columns"))
+
+
+def left_out_by_rejection(rejected_rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Rows, energy and CO2e of rejected workbooks by municipality and year, beside what the
+    facts report for the same.
+
+    ``rejected_rows`` has the decoded rows of rejected workbooks.  Both sides are summed before
+    they meet, so a municipality with most of the rows is one row of the join.
+    """
+    measures = {"kwh": "sum_kwh", "co2e": "sum_co2e"}
+    sums = [F.sum(column).alias(name) for name, column in measures.items()]
+    left_out = (
+        rejected_rows.select(normalised_name().alias("name"), "year", "file_id", *measures.values())
+        .groupBy("name", "year", "file_id")
+        .agg(F.count(F.lit(1)).alias("rows"), *sums)
+        .groupBy("name", "year")
+        .agg(
+            F.count(F.lit(1)).alias("workbooks"),
+            F.sum("rows").alias("left_out_rows"),
+            *[F.coalesce(F.sum(m), F.lit(0.0)).alias(f"left_out_{m}") for m in measures],
+        )
+    )
+    reported = facts.groupBy(F.col("municipality_name").alias("r_name"), F.col("year").cast("int").alias("r_year")).agg(*sums)
+    same = F.col("name").eqNullSafe(F.col("r_name")) & F.col("year").eqNullSafe(F.col("r_year"))
+    return left_out.join(reported, same, "left").select(
+        F.col("name").alias("municipality_name"), "year", "workbooks", "left_out_rows",
+        *[f"left_out_{m}" for m in measures], *[F.coalesce(m, F.lit(0.0)).alias(f"reported_{m}") for m in measures],
     )

@@ -173,6 +173,7 @@ def accepted_facts(
     columns: Iterable[str] | None = None,
     verdicts: DataFrame | None = None,
     repeats: bool = False,
+    with_source: bool = False,
 ) -> DataFrame:
     """The fact rows of every accepted workbook (of one municipality when given).
 
@@ -180,7 +181,8 @@ def accepted_facts(
     decoded columns behind them are read and shuffled.  ``verdicts`` (from
     :func:`workbook_verdicts`, typically checkpointed) saves the pass that
     decides which workbooks are accepted.  With ``repeats``, rows decoded twice stay, for
-    callers to whom they make no difference.
+    callers to whom they make no difference.  ``with_source`` puts each fact's ``file_id`` and
+    ``sheet_row`` first.
 
     Plan: the listing joins the rows on the map side (it is bounded by the file
     count); a partial aggregation per file finds workbooks with a failing row; the
@@ -209,7 +211,8 @@ def accepted_facts(
     if not repeats:
         deduped = deduped.repartition("file_id", "sheet_row").distinct()
     chosen = {c: col for c, col in zip(FACT_COLUMNS, normalised_columns(F.col("release"), homonyms))}
-    return deduped.select(*[chosen[c] for c in columns])
+    source = ["file_id", "sheet_row"] if with_source else []
+    return deduped.select(*source, *[chosen[c] for c in columns])
 
 
 def workbook_verdicts(delivery: Delivery, vocab: Vocabulary, releases: Iterable[str] = RELEASES) -> DataFrame:

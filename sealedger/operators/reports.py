@@ -9,7 +9,7 @@ reports are computed in one pass with grouping sets: one scan, one shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -94,6 +94,27 @@ def run_function_report(facts: DataFrame, report: FunctionReport, override: str
     return out
 
 
+def function_report_rows(
+    facts: DataFrame, report: FunctionReport, vocab: Vocabulary, override: str | None = None
+) -> tuple[DataFrame, ReportSpec]:
+    """The rows of a :class:`FunctionReport` in the layout that reports with different keys
+    share (as :func:`report_rows_long` gives it, without the key columns), and its definition
+    as a worksheet needs it.  The function's last column is the value, all others are keys."""
+    out = run_function_report(facts, report, override)
+    *keys, value = out.columns
+    types = {f.name: f.dataType for f in out.schema.fields}
+    spec = ReportSpec(report.report_id, report.sheet_name, tuple(keys), value)
+    rows = out.select(
+        F.lit(report.report_id).alias("report_id"),
+        F.lit(report.sheet_name).alias("sheet_name"),
+        F.lit(value).alias("value_name"),
+        F.col(value).cast("double").alias("value"),
+        key_text(keys).alias("key_values"),
+        sort_key(keys, vocab, types).alias("_sort"),
+    )
+    return rows, spec
+
+
 def validation_column(
     sheet_name: Column, key_columns: Column, measure: Column, value_name: Column
 ) -> Column:
@@ -199,15 +220,16 @@ def with_ranks(df: DataFrame, keys: Sequence[str], vocab: Vocabulary) -> tuple[D
     return ranked, [F.col(n).asc_nulls_first() for n in names]
 
 
-def sort_key(keys: Sequence[str], vocab: Vocabulary) -> Column:
+def sort_key(keys: Sequence[str], vocab: Vocabulary, types: Mapping[str, T.DataType] | None = None) -> Column:
     """One comparable value ordering a report's rows by its keys, in key order,
-    nulls first: an array with one (present, number, text) struct per key."""
+    nulls first: an array with one (present, number, text) struct per key.  ``types`` has the
+    types of keys that are no fact columns."""
     parts = []
     for k in keys:
         col = F.col(k)
         if k in CATEGORICAL_COLUMNS:
             number, text = vocab.rank(k).cast("double"), F.lit(None).cast("string")
-        elif isinstance(fact_type(k), T.StringType):
+        elif isinstance((types or {}).get(k) or fact_type(k), T.StringType):
             number, text = F.lit(None).cast("double"), col.cast("string")
         else:
             number, text = col.cast("double"), F.lit(None).cast("string")
@@ -363,3 +385,30 @@ def positioned(long: DataFrame, partition: Sequence[str] = ()) -> DataFrame:
     """Number each report's rows 1.. in its vocabulary order (per ``partition``)."""
     window = Window.partitionBy("report_id", *partition).orderBy("_sort")
     return long.withColumn("position", F.row_number().over(window).cast("int"))
+
+
+def year_on_year(facts: DataFrame, measure: str = "sum_co2e") -> DataFrame:
+    """Each municipality's and vessel type's total of a measure by year beside that of the year
+    before, over the months for which both years have any fact.
+
+    Facts are summed by month once; everything else works on those sums.
+    """
+    monthly = facts.where("year IS NOT NULL AND month IS NOT NULL").groupBy(
+        F.col("year").cast("int").alias("year"), "month", "municipality_name", "vessel_type"
+    ).agg(F.sum(measure).alias("total"))
+    covered = monthly.select("year", "month").distinct()
+    # Two years share at most as many months as a TINYINT can name.
+    shared = covered.join(covered.select((F.col("year") + 1).alias("year"), "month"), ["year", "month"])
+    months = shared.groupBy("year").agg(F.count(F.lit(1)).cast("int").alias("months"))
+
+    def of(year: Column, name: str) -> DataFrame:
+        totals = monthly.select(year.alias("year"), "month", "municipality_name", "vessel_type", F.col("total").alias(name))
+        return totals.join(F.broadcast(shared), ["year", "month"])
+
+    both = of(F.col("year"), "now").unionByName(of(F.col("year") + 1, "before"), allowMissingColumns=True)
+    sums = both.groupBy("year", "municipality_name", "vessel_type").agg(total("now"), total("before"))
+    return sums.join(F.broadcast(months), "year").select(
+        F.col("year").cast("smallint").alias("year"), "municipality_name", "vessel_type", "months",
+        F.col("now").alias("co2e"), F.col("before").alias("previous_co2e"),
+        F.when(F.col("before") != 0, F.col("now") / F.col("before")).alias("ratio"),
+    )

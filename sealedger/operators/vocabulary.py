@@ -198,31 +198,70 @@ def municipality_domain_check(
     )
 
 
-def vocabulary_discovery(rows: DataFrame) -> DataFrame:
-    """Sorted distinct values of every text column, to refresh the vocabularies.
+def numbered_values(values: DataFrame) -> DataFrame:
+    """Add to distinct (column_name, value) pairs their 0-based rank ``ordinal`` in binary
+    UTF-8 order within the column.
 
-    ``ordinal`` is the 0-based rank of the value in binary UTF-8 order within its
-    column.  Values are numbered within buckets of (column, first character) and
-    each bucket is offset by the sizes of the buckets before it, so no column's
-    values are ranked in a single task.  UTF-8 byte order agrees with code-point
-    order, so the first character decides the order between buckets.
+    Values are numbered within buckets of (column, first character) and each bucket is offset
+    by the sizes of the buckets before it, so no column's values are ranked in a single task.
+    UTF-8 byte order agrees with code-point order, so the first character decides the order
+    between buckets.
     """
+    values = values.withColumn("_bucket", F.substring("value", 1, 1))
+    numbered = values.withColumn(
+        "_n", F.row_number().over(Window.partitionBy("column_name", "_bucket").orderBy("value"))
+    )
+    sizes = values.groupBy("column_name", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy("column_name").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "column_name", "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
+    )
+    ordinal = (F.col("_offset") + F.col("_n") - 1).cast("int").alias("ordinal")
+    return numbered.join(offsets, ["column_name", "_bucket"]).drop("_bucket").select("*", ordinal).drop("_n", "_offset")
+
+
+def vocabulary_discovery(rows: DataFrame) -> DataFrame:
+    """Sorted distinct values of every text column, to refresh the vocabularies, with their
+    rank ``ordinal`` in binary UTF-8 order within the column."""
     text_columns = [f.name for f in rows.schema.fields if f.dataType.typeName() == "string"]
     values = (
         rows.select(*text_columns)
         .unpivot([], text_columns, "column_name", "value")
         .where(F.col("value").isNotNull())
         .distinct()
-        .withColumn("_bucket", F.substring("value", 1, 1))
     )
-    numbered = values.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("column_name", "_bucket").orderBy("value"))
+    return numbered_values(values)
+
+
+def next_vocabulary(rows: DataFrame, vocab: Vocabulary, release: str) -> DataFrame:
+    """The vocabulary of a next release: all current values as they are, then the values that
+    the rows hold beyond them, with ordinals that continue their column's in binary order.
+
+    ``workbooks`` counts the workbooks that hold a value.  Each workbook's distinct values are
+    found first, so a value in every row of a delivery is one row per workbook in the shuffle.
+    """
+    current = vocab.table.groupBy("column_name", "value").agg(
+        F.min("ordinal").cast("int").alias("ordinal"), F.min("since_release").alias("since_release")
     )
-    sizes = values.groupBy("column_name", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy("column_name").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "column_name", "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
+    columns = [c for c in CATEGORICAL_COLUMNS if vocab.ordinals(c)]
+    held = (
+        rows.select("file_id", *columns)
+        .unpivot(["file_id"], columns, "column_name", "value")
+        .where(F.col("value").isNotNull())
+        .distinct()
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("workbooks"))
+    )
+    # The current vocabulary was read to the driver, so it is small enough to broadcast.
+    known = F.broadcast(current)
+    listed = current.join(held, ["column_name", "value"], "left").select(
+        "column_name", "value", "ordinal", "since_release", F.coalesce("workbooks", F.lit(0)).alias("workbooks")
     )
-    return numbered.join(offsets, ["column_name", "_bucket"]).select(
-        "column_name", "value", (F.col("_offset") + F.col("_n") - 1).cast("int").alias("ordinal")
+    last = F.broadcast(current.groupBy("column_name").agg(F.max("ordinal").alias("last")))
+    added = numbered_values(held.join(known, ["column_name", "value"], "left_anti")).join(last, "column_name")
+    return listed.unionByName(
+        added.select(
+            "column_name", "value", (F.col("last") + 1 + F.col("ordinal")).alias("ordinal"),
+            F.lit(release).alias("since_release"), "workbooks",
+        )
     )

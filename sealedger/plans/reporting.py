@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from ..operators.reports import (
     PACK_KEYS,
+    FunctionReport,
     ReportSpec,
     builtin_specs,
     check_value_names,
+    function_report_rows,
     positioned,
     report_rows_long,
     valid_custom_specs,
@@ -189,6 +191,13 @@ def custom_reports(facts: DataFrame, specs: Sequence[ReportSpec], vocab: Vocabul
     return _positioned_across_tasks(report_rows_long(facts, custom, vocab)).select(*KEYED_COLUMNS)
 
 
+def _keyed_pack(long: DataFrame, municipality: str) -> DataFrame:
+    rows, n = stored(_positioned_across_tasks(long).select(*KEYED_COLUMNS), "report-pack")
+    if n == 0:
+        raise ValueError(f"no facts for municipality {municipality!r}")
+    return rows
+
+
 def report_pack_with_custom(
     facts: DataFrame, specs: Sequence[ReportSpec], vocab: Vocabulary, municipality: str
 ) -> DataFrame:
@@ -196,5 +205,86 @@ def report_pack_with_custom(
     Invalid definitions are skipped; a municipality without facts raises."""
     chosen = builtin_specs(specs) + valid_custom_specs(specs)
     mine = facts.where(F.col("municipality_name") == F.lit(municipality))
-    long = positioned(report_rows_long(mine, chosen, vocab)).select(*KEYED_COLUMNS)
-    return _stored_nonempty(long, f"no facts for municipality {municipality!r}")
+    return _keyed_pack(report_rows_long(mine, chosen, vocab), municipality)
+
+
+def report_pack_with_functions(
+    facts: DataFrame,
+    specs: Sequence[ReportSpec],
+    vocab: Vocabulary,
+    municipality: str,
+    functions: Sequence[FunctionReport],
+) -> tuple[DataFrame, list[ReportSpec]]:
+    """Standard reports of one municipality together with reports that are functions of its
+    facts, in the layout of :func:`report_pack_with_custom`; with the definitions of all their
+    sheets, standard ones first.
+
+    Raises when a sheet name is too long or taken, a value name equals a key, or the
+    municipality has no facts.
+    """
+    standard = builtin_specs(specs)
+    mine = facts.where(F.col("municipality_name") == F.lit(municipality))
+    made = [function_report_rows(mine, report, vocab) for report in functions]
+    sheets = standard + [spec for _, spec in made]
+    for what, names in (("report", [s.report_id for s in sheets]), ("sheet", [s.sheet_name.lower() for s in sheets])):
+        if len(set(names)) < len(names):
+            raise ValueError(f"two reports have the same {what} name")
+    # A function can give rows for no facts at all; the standard reports can't.
+    if mine.isEmpty():
+        raise ValueError(f"no facts for municipality {municipality!r}")
+    long = report_rows_long(mine, standard, vocab)
+    columns = ["report_id", "sheet_name", "value_name", "value", "key_values", "_sort"]
+    long = long.select(columns)
+    for rows, _ in made:
+        long = long.unionByName(rows)
+    return _keyed_pack(long, municipality), sheets
+
+
+def report_pack_delta(
+    old: DataFrame, new: DataFrame, specs: Sequence[ReportSpec], vocab: Vocabulary, tolerance: float = 1e-12
+) -> DataFrame:
+    """The standard report rows of all municipalities that differ between two versions of the
+    facts: 'added', 'removed' or 'changed', with both values.
+
+    A row is known by its report and keys, null equalling null, so both versions' rows are
+    grouped rather than joined.  Values within ``tolerance`` of each other, relative, are equal.
+    """
+    keys = ["report_id", *PACK_KEYS]
+
+    def side(facts: DataFrame, name: str) -> DataFrame:
+        named = facts.where(F.col("municipality_name").isNotNull())
+        rows = _pack_select(report_rows_long(named, builtin_specs(specs), vocab).withColumn("position", F.lit(0)))
+        return rows.select(*keys, F.struct("value").alias(name))
+
+    both = side(old, "old").unionByName(side(new, "new"), allowMissingColumns=True)
+    paired = both.groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    a, b = F.col("old.value"), F.col("new.value")
+    size = F.greatest(F.abs(a), F.abs(b))
+    # In Spark NaN equals NaN and exceeds infinity.
+    equal = (a == b) | ((size < float("inf")) & (F.abs(a - b) <= tolerance * size))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~equal, "changed")
+    return paired.select(*keys, change.alias("change"), a.alias("old_value"), b.alias("new_value")).where("change IS NOT NULL")
+
+
+def request_sheets(rows: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:
+    """One row for each sheet of the requested workbooks whose ``rows``
+    :func:`request_workbook_rows` gives: header, number of data rows and sum of the values."""
+    sheets = F.array(
+        *[
+            F.struct(
+                F.lit(s.report_id).alias("report_id"),
+                F.lit(s.sheet_name).alias("sheet_name"),
+                F.array(*[F.lit(k) for k in s.key_columns]).alias("keys"),
+            )
+            for s in builtin_specs(specs)
+        ]
+    )
+    sheet = F.get(F.filter(sheets, lambda s: s["report_id"] == F.col("report_id")), F.lit(0))
+    sums = rows.groupBy("request_id", "report_id", "value_name").agg(
+        F.count(F.lit(1)).alias("data_rows"), F.sum("value").alias("value_total")
+    )
+    return sums.withColumn("sheet", sheet).select(
+        "request_id", F.concat(F.lit("request_"), "request_id", F.lit(".xlsx")).alias("file_name"), "report_id",
+        F.col("sheet.sheet_name").alias("sheet_name"),
+        F.concat(F.col("sheet.keys"), F.array("value_name")).alias("header"), "data_rows", "value_total",
+    )

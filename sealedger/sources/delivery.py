@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..releases import NEW_RELEASE, OLD_RELEASE, RELEASES, SHEET_COLUMNS, check_release, sheet_columns
 from ..session import join_bounded
+from .tables import write_parquet
 
 # A file is a workbook when its name ends in ".xlsx" (exact case) and neither the
 # name nor any folder starts with "_" or "."; Excel lock files ("~$...") are skipped.
@@ -87,6 +88,28 @@ def check_stackable(listing: DataFrame, release: str) -> None:
         raise ValueError(f"workbooks do not match the columns of release {release}: {detail}")
 
 
+# Partition column of decoded rows stored by the day on which their workbook came.
+ARRIVAL = "arrival"
+
+
+def arrival_day() -> Column:
+    """The UTC day of a listed file's modification time."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds("modified_at") / 86_400).cast("int")).alias(ARRIVAL)
+
+
+def store_by_arrival(delivery: Delivery, target: str) -> Delivery:
+    """Store the decoded rows of the delivery's workbooks split by arrival day, so that each
+    ingest run reads the days of its own workbooks.
+
+    A day's rows are spread over tasks by sheet row, as one workbook can be most of a day.
+    """
+    spark = delivery.listing.sparkSession
+    days = delivery.files.select("file_id", arrival_day())
+    rows = delivery.rows_of(days).repartitionByRange(F.col(ARRIVAL), F.xxhash64("file_id", "sheet_row"))
+    write_parquet(rows, target, [ARRIVAL])
+    return Delivery(delivery.listing, spark.read.schema(rows.schema).parquet(target))
+
+
 class Delivery:
     """A delivery: the file listing and the decoded rows of its workbooks."""
 
@@ -109,6 +132,15 @@ class Delivery:
         if self.file_count() == 0:
             raise FileNotFoundError("no workbook found in the delivery tree")
 
+    def arrived(self) -> Delivery:
+        """This delivery with rows of its workbooks' arrival days only, where the rows are
+        stored by day (see :func:`store_by_arrival`): other days' files are not read."""
+        if ARRIVAL not in self.report_rows.columns:
+            return self
+        # One value for each day on which a workbook of this delivery came.
+        days = [r[0] for r in self.files.select(arrival_day()).distinct().collect()]
+        return Delivery(self.listing, self.report_rows.where(F.col(ARRIVAL).isin(days)))
+
     def rows_of(self, files: DataFrame, how: str = "inner") -> DataFrame:
         """The decoded rows of the given scanned files (a subset of the listing)."""
         return join_bounded(self.report_rows, files, "file_id", how, self.file_count())

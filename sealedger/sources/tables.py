@@ -1,19 +1,26 @@
 """Parquet storage of the fact table: staged writes published by one rename,
-typed reads, and a layout split by municipality.
+descriptions, typed reads, and a layout split by municipality.
 
 Writes go to a hidden staging folder beside the target (readers skip names that
 start with ``_``) and are renamed into place only after the write succeeded, so a
 failed or retried job never leaves a partial table under the target name.
+
+Every table has a description in its ``_versions`` folder: the columns and the
+folders that hold its rows.  A table changes when a description with the next
+number appears, in one rename; until then readers see the version before.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..releases import FACT_COLUMNS, FACT_SCHEMA
 from ..session import fresh_path
@@ -84,6 +91,59 @@ def discard(spark: SparkSession, staged: str) -> None:
         fs.delete(p, True)
 
 
+@dataclass(frozen=True)
+class Description:
+    """One version of a stored table.
+
+    ``columns`` maps names to types and ``parts`` the folders of its rows, relative to the
+    table, to their number.  A fact table made by incremental runs also names the folders
+    that record its workbooks, oldest first, and those of the facts withdrawn from it.
+    """
+
+    columns: dict[str, str]
+    parts: dict[str, int]
+    ledgers: list[str] = field(default_factory=list)
+    withdrawn: list[str] = field(default_factory=list)
+    number: int = 0
+
+
+def column_types(schema: T.StructType) -> dict[str, str]:
+    return {f.name: f.dataType.simpleString() for f in schema.fields}
+
+
+def read_description(spark: SparkSession, path: str, version: int | None = None) -> Description | None:
+    """The current or an earlier version of the table at ``path``; None when there is none."""
+    fs, folder = _hadoop_path(spark, f"{path.rstrip('/')}/_versions")
+    if not fs.exists(folder):
+        return None
+    found = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().endswith(".json")]
+    if version is not None:
+        found = [p for p in found if p.getName() == f"{version:012d}.json"]
+    if not found:
+        return None
+    stream = fs.open(max(found, key=lambda p: p.getName()))
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return Description(**json.loads(text))
+
+
+def publish_description(spark: SparkSession, path: str, new: Description) -> Description:
+    """Make ``new`` the version after the one that it was derived from (by ``replace``).
+    Raises when another job has published that version meanwhile."""
+    new = replace(new, number=new.number + 1)
+    folder = f"{path.rstrip('/')}/_versions"
+    fs, staged = _hadoop_path(spark, f"{folder}/_{uuid.uuid4().hex}")
+    stream = fs.create(staged, False)
+    try:
+        stream.write(bytearray(json.dumps(asdict(new), ensure_ascii=False).encode()))
+    finally:
+        stream.close()
+    publish(spark, staged.toString(), f"{folder}/{new.number:012d}.json")
+    return new
+
+
 @dataclass(frozen=True)
 class WriteResult:
     """What a write produced: where, how many rows and how many columns."""
@@ -106,11 +166,13 @@ def write_parquet(df: DataFrame, target: str, partition_by: list[str] | None = N
         writer = writer.partitionBy(*partition_by)
     try:
         writer.parquet(staged)
+        rows = int(observation.get["rows"])
+        publish_description(spark, staged, Description(column_types(df.schema), {".": rows}))
         publish(spark, staged, target)
     except BaseException:
         discard(spark, staged)
         raise
-    result = WriteResult(target, int(observation.get["rows"]), len(df.columns))
+    result = WriteResult(target, rows, len(df.columns))
     log.info("stored %d rows and %d columns at %s", result.rows, result.columns, target)
     return result
 
@@ -122,12 +184,31 @@ def stored(df: DataFrame, label: str) -> tuple[DataFrame, int]:
     return df.sparkSession.read.schema(df.schema).parquet(result.path), result.rows
 
 
-def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored fact table with its declared types.  A missing path raises
-    ``FileNotFoundError``."""
+def read_parts(spark: SparkSession, path: str, folders, schema: T.StructType) -> DataFrame:
+    """The rows in some folders of the table at ``path``; columns that they lack are null."""
+    paths = [path if folder == "." else f"{path.rstrip('/')}/{folder}" for folder in folders]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def plain_description(spark: SparkSession, path: str) -> Description | None:
+    """The columns of a Parquet folder that another program wrote, without a description."""
     if not path_exists(spark, path):
+        return None
+    try:
+        return Description(column_types(spark.read.parquet(path).schema), {".": 0})
+    except PySparkException:
+        # No Parquet files, or those of several tables.
+        return None
+
+
+def read_facts(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """Read a stored fact table with its declared types, whether one run wrote it or several,
+    now or as of an earlier ``version``.  Raises ``FileNotFoundError`` when ``path`` holds no
+    fact table, or no such version."""
+    found = read_description(spark, path, version) or (plain_description(spark, path) if version is None else None)
+    if found is None or not column_types(FACT_SCHEMA).items() <= found.columns.items():
         raise FileNotFoundError(f"no fact table at {path}")
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+    return read_parts(spark, path, found.parts, FACT_SCHEMA).select(*FACT_COLUMNS)
 
 
 def write_facts_by_municipality(facts: DataFrame, target: str) -> WriteResult:

@@ -43,7 +43,7 @@ def start_ingest_stream(
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         delivery = unrecorded(Delivery(batch, report_rows), root)
-        commit_batch(delivery, vocab, root, f"{batch_id:012d}", homonyms)
+        commit_batch(delivery, vocab, root, f"{batch_id:012d}", homonyms, run=batch_id + 1)
 
     writer = listing_stream.writeStream.foreachBatch(ingest_batch).option("checkpointLocation", checkpoint)
     if trigger:
