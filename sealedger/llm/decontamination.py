@@ -22,17 +22,49 @@ PASSAGE = 100
 EDIT_SHARE = 0.06
 TABLE_BITS = 22
 BATCH_CHARS = 2_000_000
+# Repetitions of up to so many characters are cut to this length and one period.
+PERIOD, REPEATED = 12, 24
+
+
+def without_repetition(codes: np.ndarray) -> np.ndarray:
+    """The places of ``codes`` left when stretches that repeat up to ``PERIOD`` characters over
+    and over, such as dashed lines, are cut to a few repetitions.
+
+    In such a stretch every q-gram equals all others, so whole stretches would be compared
+    with each other at every offset.  Whole periods go, so the text continues in step.
+    """
+    keep = np.arange(len(codes))
+    for period in range(1, PERIOD + 1):
+        now = codes[keep]
+        same = np.concatenate([[False], now[period:] == now[:-period], [False]]) if len(now) > period else np.zeros(1, bool)
+        # A long stretch shows at four samples in a row; most texts have none.
+        at = same[::6]
+        if not (at[:-3] & at[1:-2] & at[2:-1] & at[3:]).any():
+            continue
+        turns = np.flatnonzero(same[1:] != same[:-1])
+        begin, size = turns[::2], turns[1::2] - turns[::2]
+        long = size > REPEATED
+        if long.any():
+            cut = np.zeros(len(now) + 1, dtype=np.int64)
+            excess = (size[long] - REPEATED) // period * period
+            cut[begin[long]] += 1
+            cut[begin[long] + excess] -= 1
+            keep = keep[np.cumsum(cut[:-1]) == 0]
+    return keep
 
 
 def normalized(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Code points in lower case with single spaces, and where each stands in ``text``."""
+    """Code points in lower case with single spaces and without long repetitions, and where each
+    stands in ``text``."""
     low = text.lower()
     if len(low) != len(text):
         low = "".join(c if len(c.lower()) != 1 else c.lower() for c in text)
     codes = np.frombuffer(low.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     space = (codes == 32) | ((codes >= 9) & (codes <= 13)) | (codes == 160)
     keep = np.flatnonzero(~(space & np.concatenate([[True], space[:-1]]))) if len(codes) else np.zeros(0, np.int64)
-    return np.where(space, np.uint32(32), codes)[keep], keep
+    codes = np.where(space, np.uint32(32), codes)[keep]
+    left = without_repetition(codes)
+    return codes[left], keep[left]
 
 
 def grams(codes: np.ndarray) -> np.ndarray:
@@ -236,8 +268,10 @@ def find_leaks(
     """Find where documents repeat a passage of a benchmark text.
 
     Returns (document id, item id, start, end, edits) for each region, with positions in
-    the original text; case and the amount of white space don't count as edits.  A passage
-    is any 100 characters of an item, or the whole item if that is shorter, within 6 % edits.  Documents
+    the original text; case, the amount of white space and the length of stretches that repeat
+    a few characters (dashed lines) don't count as edits.  A passage is any 100 characters of an
+    item, or the whole item if that is shorter, within 6 % edits.  Items under twelve characters
+    are too short to tell a leak from chance and are not searched.  Documents
     are read once for each ``block_chars`` characters of benchmark, which bounds what a
     task holds.  Null or empty texts match nothing; repeated rows are reported each.
     """

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .text import let, own_name, stored, words
 
 LEADING = 3
-SHORT = 12
+SHORT = 9
 
 
 def masked(line: Column) -> Column:
@@ -81,6 +81,8 @@ def drop_recurring_lines(
         .agg(F.count(F.lit(1)).alias("documents"), F.min("first").alias("first"))
         .where(F.col("documents") >= min_documents)
     )
+    # Read back, it meets the lines in a plain join, whose hot keys Spark can split.
+    recurring = stored(recurring, "recurring-lines")
     drops = (
         lines.join(recurring, "key")
         .groupBy("id", "row", "pos")

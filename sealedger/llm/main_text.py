@@ -1,9 +1,11 @@
 """Main text of web pages from flat text blocks.
 
 A page is cut into blocks at block-level tags.  Each block has its number of words, the
-share of them inside links, the same of the blocks before and after it, and whether it
-stands in an article or in page furniture.  A decision tree, trained on the small
-labelled table below, tells article text from the rest.
+share of them inside links, the same of the blocks before and after it, whether it stands in
+an article, and how far it is set aside: by an element that is a menu, notice, form or the
+like by its tag or names, and the more so the less of the page's text that element holds.  A
+layout whose name mentions a sidebar holds most of the text, a sidebar little.  A decision
+tree, trained on the small labelled table below, tells article text from the rest.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from .text import with_outputs
 
 # What a head may hold is hidden by itself, so that a head without an end tag hides no more.
-HIDDEN = frozenset("script style title noscript template textarea select option svg iframe object canvas button".split())
+HIDDEN = frozenset("script style title noscript template textarea select datalist svg iframe object canvas button".split())
 CONTAINERS = frozenset("div section article main nav header footer aside form ul ol table td figure body".split())
 BREAKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dl dt dd tr th thead tbody pre blockquote figcaption hr address html center fieldset".split())
 VOID = frozenset("br hr img input meta link area base col embed source track wbr".split())
@@ -32,29 +34,43 @@ FURNITURE_WORDS = re.compile(
 COMMENT_WORDS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 
-ARTICLE, OPEN, OTHER = 1, 0, -1
-
-# place (1 article, 0 unknown, -1 page furniture), words, link share, words and link
-# share of the block before, the same of the block after, main text or not.
+# in an article (1) or not, how far set aside, words, link share, words and link share of
+# the block before, the same of the block after, main text or not.
 LABELLED = [
-    (1, 12, 0.0, 0, 0.0, 80, 0.0, 1), (1, 80, 0.0, 12, 0.0, 60, 0.1, 1), (1, 3, 0.0, 50, 0.0, 70, 0.0, 1),
-    (1, 1, 0.0, 2, 0.0, 40, 0.0, 1), (1, 150, 0.2, 40, 0.0, 0, 0.0, 1), (1, 8, 0.0, 90, 0.0, 3, 1.0, 1),
-    (1, 6, 0.5, 60, 0.0, 45, 0.0, 1), (1, 2, 0.0, 1, 0.0, 2, 0.0, 1), (1, 20, 0.3, 3, 0.0, 12, 1.0, 1),
-    (1, 5, 1.0, 70, 0.0, 66, 0.0, 1), (1, 4, 1.0, 5, 1.0, 6, 1.0, 0), (1, 7, 1.0, 4, 1.0, 3, 1.0, 0),
-    (1, 3, 1.0, 6, 1.0, 2, 1.0, 0), (1, 5, 1.0, 3, 1.0, 9, 1.0, 0),
-    (1, 9, 0.0, 3, 1.0, 4, 0.0, 1), (1, 25, 0.0, 8, 1.0, 0, 0.0, 1), (1, 2, 0.0, 12, 1.0, 5, 1.0, 1),
-    (1, 130, 0.0, 6, 1.0, 11, 0.0, 1), (1, 16, 0.1, 14, 0.0, 0, 0.0, 1), (1, 55, 0.0, 7, 0.6, 90, 0.0, 1),
-    (0, 60, 0.0, 8, 0.0, 70, 0.0, 1), (0, 45, 0.1, 50, 0.0, 30, 0.0, 1), (0, 120, 0.05, 3, 1.0, 2, 1.0, 1),
-    (0, 25, 0.0, 40, 0.0, 35, 0.0, 1), (0, 9, 0.0, 5, 1.0, 75, 0.0, 1), (0, 6, 0.0, 64, 0.0, 58, 0.1, 1),
-    (0, 30, 0.15, 20, 0.0, 2, 1.0, 1), (0, 14, 0.0, 55, 0.0, 48, 0.0, 1), (0, 4, 0.0, 82, 0.0, 39, 0.0, 1),
-    (0, 2, 1.0, 1, 1.0, 2, 1.0, 0), (0, 1, 1.0, 2, 1.0, 60, 0.0, 0), (0, 40, 0.9, 3, 1.0, 5, 1.0, 0),
-    (0, 5, 0.0, 3, 1.0, 2, 1.0, 0), (0, 7, 0.0, 6, 0.0, 4, 0.0, 0), (0, 3, 0.0, 2, 1.0, 0, 0.0, 0),
-    (0, 10, 0.6, 70, 0.0, 2, 1.0, 0), (0, 8, 0.0, 4, 1.0, 3, 0.5, 0), (0, 22, 0.7, 30, 0.0, 12, 0.8, 0),
-    (-1, 2, 1.0, 1, 1.0, 2, 1.0, 0), (-1, 40, 0.0, 2, 1.0, 70, 0.0, 0), (-1, 12, 0.0, 5, 1.0, 12, 0.0, 0),
-    (-1, 90, 0.0, 80, 0.0, 0, 0.0, 0), (-1, 6, 0.0, 60, 0.0, 70, 0.0, 0), (-1, 15, 0.3, 100, 0.0, 0, 0.0, 0),
-    (-1, 120, 0.1, 60, 0.0, 45, 0.0, 0), (-1, 1, 0.0, 40, 0.0, 1, 0.0, 0), (-1, 30, 0.0, 25, 0.0, 28, 0.0, 0),
-    (-1, 140, 0.0, 30, 0.0, 12, 0.0, 0), (-1, 18, 0.0, 16, 0.0, 85, 0.0, 0), (-1, 64, 0.0, 50, 0.0, 110, 0.0, 0),
-    (-1, 26, 0.0, 12, 0.2, 40, 0.0, 0), (-1, 9, 0.0, 0, 0.0, 33, 0.0, 0), (-1, 200, 0.0, 9, 0.0, 0, 0.0, 0),
+    (1, 0.0, 12, 0.0, 0, 0.0, 80, 0.0, 1), (1, 0.0, 80, 0.0, 12, 0.0, 60, 0.1, 1),
+    (1, 0.0, 3, 0.0, 50, 0.0, 70, 0.0, 1), (1, 0.0, 1, 0.0, 2, 0.0, 40, 0.0, 1),
+    (1, 0.0, 150, 0.2, 40, 0.0, 0, 0.0, 1), (1, 0.0, 8, 0.0, 90, 0.0, 3, 1.0, 1),
+    (1, 0.0, 6, 0.5, 60, 0.0, 45, 0.0, 1), (1, 0.0, 2, 0.0, 1, 0.0, 2, 0.0, 1),
+    (1, 0.0, 20, 0.3, 3, 0.0, 12, 1.0, 1), (1, 0.0, 5, 1.0, 70, 0.0, 66, 0.0, 1),
+    (1, 0.0, 4, 1.0, 5, 1.0, 6, 1.0, 0), (1, 0.0, 7, 1.0, 4, 1.0, 3, 1.0, 0),
+    (1, 0.0, 3, 1.0, 6, 1.0, 2, 1.0, 0), (1, 0.0, 5, 1.0, 3, 1.0, 9, 1.0, 0),
+    (1, 0.0, 9, 0.0, 3, 1.0, 4, 0.0, 1), (1, 0.0, 25, 0.0, 8, 1.0, 0, 0.0, 1),
+    (1, 0.0, 2, 0.0, 12, 1.0, 5, 1.0, 1), (1, 0.0, 130, 0.0, 6, 1.0, 11, 0.0, 1),
+    (1, 0.0, 16, 0.1, 14, 0.0, 0, 0.0, 1), (1, 0.0, 55, 0.0, 7, 0.6, 90, 0.0, 1),
+    (0, 0.0, 60, 0.0, 8, 0.0, 70, 0.0, 1), (0, 0.0, 45, 0.1, 50, 0.0, 30, 0.0, 1),
+    (0, 0.0, 120, 0.05, 3, 1.0, 2, 1.0, 1), (0, 0.0, 25, 0.0, 40, 0.0, 35, 0.0, 1),
+    (0, 0.0, 9, 0.0, 5, 1.0, 75, 0.0, 1), (0, 0.0, 6, 0.0, 64, 0.0, 58, 0.1, 1),
+    (0, 0.0, 30, 0.15, 20, 0.0, 2, 1.0, 1), (0, 0.0, 14, 0.0, 55, 0.0, 48, 0.0, 1),
+    (0, 0.0, 4, 0.0, 82, 0.0, 39, 0.0, 1), (0, 0.0, 2, 1.0, 1, 1.0, 2, 1.0, 0),
+    (0, 0.0, 1, 1.0, 2, 1.0, 60, 0.0, 0), (0, 0.0, 40, 0.9, 3, 1.0, 5, 1.0, 0),
+    (0, 0.0, 5, 0.0, 3, 1.0, 2, 1.0, 0), (0, 0.0, 7, 0.0, 6, 0.0, 4, 0.0, 1),
+    (0, 0.0, 3, 0.0, 2, 1.0, 0, 0.0, 0), (0, 0.0, 10, 0.6, 70, 0.0, 2, 1.0, 0),
+    (0, 0.0, 8, 0.0, 4, 1.0, 3, 0.5, 0), (0, 0.0, 22, 0.7, 30, 0.0, 12, 0.8, 0),
+    (0, 1.0, 2, 1.0, 1, 1.0, 2, 1.0, 0), (0, 1.0, 40, 0.0, 2, 1.0, 70, 0.0, 0),
+    (0, 1.0, 12, 0.0, 5, 1.0, 12, 0.0, 0), (0, 1.0, 90, 0.0, 80, 0.0, 0, 0.0, 0),
+    (0, 1.0, 6, 0.0, 60, 0.0, 70, 0.0, 0), (0, 1.0, 15, 0.3, 100, 0.0, 0, 0.0, 0),
+    (0, 1.0, 120, 0.1, 60, 0.0, 45, 0.0, 0), (0, 1.0, 1, 0.0, 40, 0.0, 1, 0.0, 0),
+    (0, 1.0, 30, 0.0, 25, 0.0, 28, 0.0, 0), (0, 1.0, 140, 0.0, 30, 0.0, 12, 0.0, 0),
+    (0, 1.0, 18, 0.0, 16, 0.0, 85, 0.0, 0), (0, 1.0, 64, 0.0, 50, 0.0, 110, 0.0, 0),
+    (0, 1.0, 26, 0.0, 12, 0.2, 40, 0.0, 0), (0, 1.0, 9, 0.0, 0, 0.0, 33, 0.0, 0),
+    (0, 1.0, 200, 0.0, 9, 0.0, 0, 0.0, 0), (0, 0.0, 3, 0.0, 0, 0.0, 12, 0.0, 1),
+    (0, 0.0, 8, 0.0, 0, 0.0, 0, 0.0, 1), (0, 0.0, 12, 0.0, 3, 0.0, 0, 0.0, 1),
+    (0, 0.0, 2, 0.0, 0, 0.0, 5, 0.0, 1), (0, 0.2, 80, 0.0, 12, 0.0, 60, 0.1, 1),
+    (0, 0.1, 6, 0.0, 0, 0.0, 90, 0.0, 1), (1, 0.2, 70, 0.0, 5, 0.0, 40, 0.0, 1),
+    (1, 0.1, 9, 0.0, 40, 0.0, 0, 0.0, 1), (0, 0.3, 25, 0.0, 30, 0.0, 4, 0.0, 1),
+    (1, 0.9, 30, 0.0, 60, 0.0, 70, 0.0, 0), (1, 0.7, 12, 0.0, 30, 0.0, 20, 0.0, 0),
+    (1, 1.0, 4, 0.0, 80, 0.0, 60, 0.0, 0), (0, 0.6, 45, 0.0, 20, 0.0, 30, 0.0, 0),
+    (0, 0.2, 3, 1.0, 2, 1.0, 4, 1.0, 0),
 ]
 
 
@@ -102,23 +118,40 @@ def is_main(tree: Node, features: tuple) -> bool:
     return tree.main
 
 
+@dataclass
+class _Element:
+    """An open or closed container: what its tag and names say, and its unlinked words."""
+
+    tag: str
+    parent: _Element | None = None
+    article: bool = False
+    furniture: bool = False
+    comments: bool = False
+    titled: bool = False
+    holds_article: bool = False
+    words: int = 0
+
+
 class _Blocks(HTMLParser):
-    """Collects (text, words, words in links, place) for each block."""
+    """Collects (text, words, words in links, element) for each block."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, int]] = []
+        self.blocks: list[tuple[str, int, int, _Element]] = []
         self.text: list[str] = []
         self.linked = 0
-        self.in_link = False
+        self.link: int | None = None
         self.hidden: str | None = None
-        self.open: list[tuple[str, int, bool]] = [("", OPEN, False)]
+        self.open = [_Element("")]
 
     def flush(self) -> None:
         text = SPACE.sub(" ", "".join(self.text)).strip()
         if text:
             n = text.count(" ") + 1
-            self.blocks.append((text, n, min(self.linked, n), self.open[-1][1]))
+            linked = min(self.linked, n)
+            self.blocks.append((text, n, linked, self.open[-1]))
+            for element in self.open:
+                element.words += n - linked
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -127,27 +160,36 @@ class _Blocks(HTMLParser):
         if tag in HIDDEN:
             self.hidden = tag
         elif tag == "a":
-            self.in_link = True
+            # A link may hold whole blocks; it ends with the element that it stands in.
+            self.link = len(self.open)
         elif tag == "br":
             self.text.append(" ")
+        elif tag == "h1":
+            for element in self.open:
+                element.titled = True
         if tag in BREAKS:
             self.flush()
-            self.in_link = False
+        if tag in ("article", "main"):
+            for element in self.open:
+                element.holds_article = True
         if tag in CONTAINERS:
-            _, place, comments = self.open[-1]
-            names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            comments = comments or bool(COMMENT_WORDS.search(names))
-            if comments or tag in FURNITURE or FURNITURE_WORDS.search(names):
-                place = OTHER
-            elif tag in ("article", "main"):
-                place = ARTICLE
-            elif tag == "header" and place != ARTICLE:
-                place = OTHER
-            self.open.append((tag, place, comments))
+            # The names of a body or an article describe the whole page or a layout.
+            names = "" if tag == "body" else " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+            self.open.append(
+                _Element(
+                    tag,
+                    self.open[-1],
+                    article=tag in ("article", "main"),
+                    furniture=tag in FURNITURE or tag == "header" or bool(FURNITURE_WORDS.search(names)),
+                    comments=bool(COMMENT_WORDS.search(names)),
+                )
+            )
 
     def handle_startendtag(self, tag, attrs):
         if tag in VOID:
             self.handle_starttag(tag, attrs)
+        elif tag in BREAKS and not self.hidden:
+            self.flush()
 
     def handle_endtag(self, tag):
         if self.hidden:
@@ -156,22 +198,56 @@ class _Blocks(HTMLParser):
                 self.hidden = None
             return
         if tag == "a":
-            self.in_link = False
+            self.link = None
         if tag in BREAKS:
             self.flush()
         if tag in CONTAINERS:
             for i in range(len(self.open) - 1, 0, -1):
-                if self.open[i][0] == tag:
+                if self.open[i].tag == tag:
                     del self.open[i:]
+                    if self.link is not None and self.link > i:
+                        self.link = None
                     break
 
     def handle_data(self, data):
         if not self.hidden:
             self.text.append(data)
-            if self.in_link:
+            if self.link is not None:
                 self.linked += len(data.split())
 
 
+def setting(element: _Element, page: _Element) -> tuple[int, float]:
+    """Whether an element stands in an article, and how far it is set aside: by the part of the
+    page's unlinked words that the named elements around it lack.
+
+    Menus, footers and asides are wholly aside by their tag, and so is what is named like them
+    beside an article.  What surrounds an article does not set it aside, but for reader
+    comments, which may consist of articles.
+    """
+    article, aside = 0, 0.0
+    while element is not None:
+        if element.comments and not element.titled:
+            return 0, 1.0
+        if element.furniture and not article and not (element.tag == "header" and _within_article(element)):
+            within = element.article or element.holds_article or _within_article(element)
+            beside = page.holds_article and not within
+            if element.tag in ("nav", "footer", "aside") or beside:
+                aside = 1.0
+            elif not element.titled:
+                aside = max(aside, 1 - element.words / max(page.words, 1))
+        article = article or int(element.article)
+        element = element.parent
+    return article, aside
+
+
+def _within_article(element: _Element) -> bool:
+    while element.parent is not None:
+        element = element.parent
+        if element.article:
+            return True
+    return False
+
+
 def page_text(html: str | None, tree: Node) -> str:
     """The main text of one page: its blocks in order, one to a line."""
     parser = _Blocks()
@@ -180,10 +256,15 @@ def page_text(html: str | None, tree: Node) -> str:
     parser.flush()
     near = [(n, linked / n) for _, n, linked, _ in parser.blocks]
     around = [(0, 0.0), *near, (0, 0.0)]
+    page = parser.open[0]
+    known: dict[int, tuple[int, float]] = {}
+    for _, _, _, element in parser.blocks:
+        if id(element) not in known:
+            known[id(element)] = setting(element, page)
     return "\n".join(
         text
-        for i, (text, _, _, place) in enumerate(parser.blocks)
-        if is_main(tree, (place, *around[i + 1], *around[i], *around[i + 2]))
+        for i, (text, _, _, element) in enumerate(parser.blocks)
+        if is_main(tree, (*known[id(element)], *around[i + 1], *around[i], *around[i + 2]))
     )
 
 

@@ -5,14 +5,23 @@ card number becomes another valid card number, a date another date.  Equal value
 equal pseudonyms in every document, so links between documents survive, and without
 the key nobody can tell the original.  Only built-in Spark expressions are used, and
 texts without a digit or an ``@`` are passed through untouched.
+
+The key stands in a one-row table and is read when the job runs, so it appears in no query
+plan or event log.  Keep that table in storage that only the job may read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import let, with_outputs
+from ..session import fresh_path
+from .text import let, own_name, with_outputs
+
+# Session setting with the path of the key table.
+KEY_TABLE = "sealedger.pseudonym.keys"
 
 ROUNDS = 8
 
@@ -23,16 +32,20 @@ ADDRESS = rf"(?<![0-9.])(?:{OCTET}\.){{3}}{OCTET}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9]|[./-][0-9])"
 PHONE = r"(?<![A-Za-z0-9+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])"
-CARD = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){2}[ -][0-9]{1,7})(?![0-9])"
-ANY = "|".join(f"(?:{p})" for p in (EMAIL, SECRET, ADDRESS, DATE, PHONE, SOCIAL, CARD))
+LOCAL = r"(?<![0-9-])[0-9]{3}-[0-9]{3}-[0-9]{4}(?![0-9]|-[0-9])"
+CARD = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}|[0-9]{4}(?:[ -][0-9]{4}){2}[ -][0-9]{1,7})(?![0-9])"
+ANY = "|".join(f"(?:{p})" for p in (EMAIL, SECRET, ADDRESS, DATE, PHONE, SOCIAL, LOCAL, CARD))
+
+# International dialling codes.
+COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}|[0-9]{1,2}(?![0-9]))"
 
 # 400 years hold this many days; as 189 x 773 it splits into two halves.
 FIRST_DAY, DAYS, LEFT, RIGHT = "1800-01-01", 146_097, 189, 773
 
 
-def _noise(key: str, kind: str, turn: Column, half: Column) -> Column:
+def _noise(key: Column, kind: str, turn: Column, half: Column) -> Column:
     """128 hex digits that depend on the key and on one half of the value."""
-    return F.sha2(F.concat(F.lit(f"{key}|{kind}|"), turn.cast("string"), F.lit("|"), half.cast("string")), 512)
+    return F.sha2(F.concat(key, F.lit(f"|{kind}|"), turn.cast("string"), F.lit("|"), half.cast("string")), 512)
 
 
 def _shifted(half: Column, noise: Column, letters: int) -> Column:
@@ -54,7 +67,7 @@ def _shifted(half: Column, noise: Column, letters: int) -> Column:
     )
 
 
-def _permuted(value: Column, key: str, kind: str, letters: int = 26) -> Column:
+def _permuted(value: Column, key: Column, kind: str, letters: int = 26) -> Column:
     """Feistel network over the characters of ``value``, keeping each one's class."""
     cut = F.floor(F.length(value) / 2).cast("int")
     start = F.struct(
@@ -70,7 +83,7 @@ def _permuted(value: Column, key: str, kind: str, letters: int = 26) -> Column:
     )
 
 
-def _permuted_number(number: Column, key: str, kind: str, left: int, right: int) -> Column:
+def _permuted_number(number: Column, key: Column, kind: str, left: int, right: int) -> Column:
     """Feistel network over the numbers below ``left * right``."""
     step = lambda turn, half: F.conv(F.substring(_noise(key, kind, turn, half), 1, 12), 16, 10).cast("long")
     start = F.struct(F.floor(number / right).cast("long").alias("a"), (number % right).cast("long").alias("b"))
@@ -109,7 +122,7 @@ def _refill(shape: Column, digits: Column) -> Column:
     return F.aggregate(groups, F.struct(F.lit("").alias("out"), F.lit(1).alias("at")), step, lambda s: s["out"])
 
 
-def _card(hit: Column, key: str) -> Column:
+def _card(hit: Column, key: Column) -> Column:
     """A number with a right check digit becomes another one; others stay."""
 
     def renewed(digits: Column) -> Column:
@@ -122,7 +135,7 @@ def _card(hit: Column, key: str) -> Column:
     )
 
 
-def _address(hit: Column, key: str) -> Column:
+def _address(hit: Column, key: Column) -> Column:
     number = F.aggregate(
         F.split(hit, r"\."), F.lit(0).cast("long"), lambda n, x: n * 256 + x.cast("long")
     )
@@ -132,7 +145,7 @@ def _address(hit: Column, key: str) -> Column:
     )
 
 
-def _date(hit: Column, key: str) -> Column:
+def _date(hit: Column, key: Column) -> Column:
     """A calendar date from 1800 to 2199 becomes another one in the same notation."""
     iso = hit.substr(5, 1) == "-"
     part = lambda a, b, n: F.when(iso, hit.substr(a, n)).otherwise(hit.substr(b, n)).cast("int")
@@ -147,19 +160,19 @@ def _date(hit: Column, key: str) -> Column:
     ).otherwise(hit)
 
 
-def _phone(hit: Column, key: str) -> Column:
+def _phone(hit: Column, key: Column) -> Column:
     """The country code stays."""
-    code = F.regexp_extract(hit, r"^\+[0-9]{1,3}(?=[^0-9])", 0)
+    code = F.regexp_extract(hit, COUNTRY, 0)
     return F.concat(code, _permuted(F.substring(hit, F.length(code) + 1, F.length(hit)), key, "phone"))
 
 
-def _email(hit: Column, key: str) -> Column:
+def _email(hit: Column, key: Column) -> Column:
     """The top-level domain stays."""
     end = F.regexp_extract(hit, r"\.[A-Za-z]+$", 0)
     return F.concat(_permuted(F.substring(hit, F.lit(1), F.length(hit) - F.length(end)), key, "email"), end)
 
 
-def pseudonym(hit: Column, key: str) -> Column:
+def pseudonym(hit: Column, key: Column) -> Column:
     """The pseudonym of one value; a value that fails its check is returned unchanged."""
     return (
         F.when(hit.contains("@"), _email(hit, key))
@@ -168,32 +181,49 @@ def pseudonym(hit: Column, key: str) -> Column:
         .when(hit.rlike(f"^{DATE}$"), _date(hit, key))
         .when(hit.startswith("+"), _phone(hit, key))
         .when(hit.rlike(f"^{SOCIAL}$"), _permuted(hit, key, "social"))
+        .when(hit.rlike(f"^{LOCAL}$"), _permuted(hit, key, "phone"))
         .otherwise(_card(hit, key))
     )
 
 
-def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+def store_key(spark: SparkSession, path: str, key: str | None = None) -> None:
+    """Write a key table to the new folder ``path``: with the given key or a random one."""
+    spark.createDataFrame([(key or secrets.token_hex(32),)], "key string").write.parquet(path)
+
+
+def session_keys(spark: SparkSession) -> DataFrame:
+    """The key table that the session names.  A session that names none gets a random key of
+    its own: its pseudonyms are linked with each other, but with no other session's."""
+    path = spark.conf.get(KEY_TABLE, None)
+    if not path:
+        path = fresh_path(spark, "pseudonym-keys")
+        store_key(spark, path)
+        spark.conf.set(KEY_TABLE, path)
+    return spark.read.schema("key string").parquet(path)
+
+
+def pseudonymize(docs: DataFrame, keys: DataFrame, text: str = "text") -> DataFrame:
     """Replace e-mail and network addresses, phone, social-security and card numbers,
-    dates and hexadecimal secrets by pseudonyms; ``n_pseudonyms`` counts them.
+    dates and hexadecimal secrets by pseudonyms; ``n_pseudonyms`` counts them.  ``keys`` is a
+    stored table with one row and the column ``key``.
 
     Card numbers need a right check digit and dates must exist, else they stay as they
     are.  A null text stays null, a text without such values is returned unchanged.
     """
     value = F.col(text)
+    key, hits, new = (own_name(docs, name) for name in ("_key", "_hits", "_new"))
     candidates = F.when(value.rlike("[@0-9]"), F.regexp_extract_all(value, F.lit(ANY), F.lit(0)))
-    found = with_outputs(docs, {"_hits": candidates})
-    found = with_outputs(
-        found, {"_new": F.when(F.size("_hits") > 0, F.transform("_hits", lambda h: pseudonym(h, key)))}
-    )
+    found = docs.withColumn(key, keys.select("key").scalar()).withColumn(hits, candidates)
+    found = found.withColumn(new, F.when(F.size(hits) > 0, F.transform(hits, lambda h: pseudonym(h, F.col(key)))))
     rebuilt = F.array_join(
         F.flatten(
-            F.zip_with(F.split(value, ANY, -1), "_new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))
+            F.zip_with(F.split(value, ANY, -1), new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))
         ),
         "",
     )
-    changed = F.size(F.filter(F.zip_with("_hits", "_new", lambda a, b: a != b), lambda x: x))
+    changed = F.size(F.filter(F.zip_with(hits, new, lambda a, b: a != b), lambda x: x))
     out = {
-        text: F.when(F.col("_new").isNull(), value).otherwise(rebuilt),
-        "n_pseudonyms": F.when(F.col("_new").isNull(), 0).otherwise(changed),
+        text: F.when(F.col(new).isNull(), value).otherwise(rebuilt),
+        "n_pseudonyms": F.when(F.col(new).isNull(), 0).otherwise(changed),
     }
-    return with_outputs(found, out).drop("_hits", "_new")
+    return with_outputs(found, out).drop(key, hits, new)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from .text import let, own_name, with_outputs, words
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of these languages; texts in others are not judged by them.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the of and to in a is it was that for on with as be by are this or from an at not "
     "der die das und ein eine zu den von mit im ist nicht sich dem auf für als auch es "
@@ -150,13 +151,24 @@ def failed_rules(measured: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     return let(measured, lambda found: F.array_compact(F.array(*[broken(found, r) for r in rules])))
 
 
-def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
+def apply_rules(
+    docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", language: str = "lang"
+) -> DataFrame:
     """Measure each text and name the rules that it breaks in ``failed_rules``.
 
+    The stop-word rule only judges rows whose ``language`` is one that the stop words are
+    from; without that column, or for a null in it, the other rules decide.
+
     A null or empty text has no words and fails the length rule.  Repeated rows are
     judged alike; input columns named like a result column are replaced.
     """
     own = own_name(docs, "_measured")
     measured = docs.withColumn(own, _measures(F.col(text)))
     outputs = {name: F.col(own)[name] for name in MEASURES}
-    return with_outputs(measured, outputs | {"failed_rules": failed_rules(F.col(own), rules)}).drop(own)
+    broken = failed_rules(F.col(own), rules)
+    if language in docs.columns:
+        known = F.coalesce(F.col(language).isin(*STOP_WORD_LANGUAGES), F.lit(False))
+        broken = F.filter(broken, lambda rule: known | (rule != "stop_words_ratio"))
+    else:
+        broken = F.array_remove(broken, "stop_words_ratio")
+    return with_outputs(measured, outputs | {"failed_rules": broken}).drop(own)

@@ -10,7 +10,7 @@ from .decontamination import find_leaks
 from .line_crf import quality_scorer
 from .line_templates import drop_recurring_lines
 from .main_text import extract_main_text
-from .pseudonyms import pseudonymize
+from .pseudonyms import pseudonymize, session_keys
 from .quality_rules import apply_rules
 from .secret_scan import BASE_RULES, as_text, find_secrets
 from .shingle_join import shingle_classes
@@ -72,7 +72,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure every document and decide by the threshold table whether to keep it."""
-    judged = apply_rules(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    judged = apply_rules(read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang"))
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -89,8 +89,7 @@ def boilerplate_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def personal_data_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced by linkable pseudonyms."""
-    key = spark.conf.get("sealedger.pseudonym.key", "unset")
-    return pseudonymize(read_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
+    return pseudonymize(read_table(spark, tables_dir, "documents").select("doc_id", "text"), session_keys(spark))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

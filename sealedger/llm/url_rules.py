@@ -99,6 +99,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     still_open = F.filter("stack", lambda r: F.startswith(F.col("key"), r["key"]))
     covered = (
         urls.unionByName(events)
+        # Without this the window would keep the partitioning by domain of the joins above.
+        .repartition("domain", "slice")
         .withColumn("stack", F.last("stack", ignorenulls=True).over(sweep))
         .where("kind = 1")
         .select("host", "path", F.get(still_open, F.size(still_open) - 1).alias("top"))

@@ -1,4 +1,5 @@
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -149,3 +150,63 @@ def test_main_text_of_pages_without_head_end_tag(spark):
     heads = ["<head><meta charset=utf-8><title>T</title><style>p {}</style>", "<head><title>T</title><link rel=x><body>", "<head><title>T</title></head><body>"]
     df = spark.createDataFrame([("<html>" + head + body,) for head in heads], "html string")
     assert {r.text for r in extract_main_text(df).collect()} == {"The whole article of this page has a few more words than its title."}
+
+
+ARTICLE = "<p>" + "The ship left the harbour in the morning and came back by the end of the day with its whole crew. " * 2 + "</p>"
+MENU = "<nav><a href=1>Home</a> <a href=2>About us</a></nav>"
+PAGES = {
+    f'<body class="post right-sidebar">{MENU}{ARTICLE}<div class="sidebar">Other news of the day</div></body>': 1,
+    f'<body>{MENU}<div class="no-sidebar">{ARTICLE}</div><footer>Rights are reserved</footer></body>': 1,
+    f'{MENU}<article class="post share">{ARTICLE}</article>': 1,
+    f"<form>{MENU}{ARTICLE}</form>": 1,
+    f"<datalist><option>one<option>two</datalist>{ARTICLE}": 1,
+    f'<article>{ARTICLE}</article><div class="comments"><article class="comment">{ARTICLE}{ARTICLE}</article></div>': 1,
+    f'<main>{ARTICLE}</main><div class="notice">{ARTICLE}{ARTICLE}</div>': 1,
+    f"{ARTICLE}<a href=3><h3>Next story</h3><p>read all about it</p></a>": 1,
+    "<h1>A title</h1>": 1,
+    "<h1>A title</h1><p>A short note.</p>": 2,
+    "<p>five<p/>six</p>": 2,
+}
+
+
+def test_layouts_named_like_furniture_keep_their_article(spark):
+    df = spark.createDataFrame([(i, h) for i, h in enumerate(PAGES)], "page_id int, html string")
+    texts = [r.text for r in extract_main_text(df).orderBy("page_id").collect()]
+    assert [len(t.split("\n")) if t else 0 for t in texts] == list(PAGES.values())
+
+
+def test_dashed_lines_are_searched_quickly():
+    rng = random.Random(8)
+    item = prose(rng, 30) + "\n" + "-" * 200 + "\n" + prose(rng, 30)
+    index = build_index([(0, item), (1, "=-" * 300)])
+    began = time.monotonic()
+    assert not [f for f in search(["-" * 1_000_000, "ab " * 300_000], index)]
+    assert time.monotonic() - began < 20
+    text = prose(rng, 20) + item.replace("-" * 200, "-" * 5000) + prose(rng, 20)
+    ((_, _, start, end, _),) = search([text], index)
+    assert abs(start - text.index(item[:50])) <= 8 and abs(end - text.index(item[-50:]) - 50) <= 8
+
+
+def edits_within(text, passage):
+    """Fewest edits between the passage and any stretch of the text, by plain dynamic programming."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(passage, 1):
+        new = [i]
+        for j, d in enumerate(text, 1):
+            new.append(min(row[j - 1] + (c != d), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def test_leaks_like_a_plain_edit_distance_search():
+    rng = random.Random(9)
+    items = [prose(rng, 9)[:60] for _ in range(4)]
+    index = build_index(list(enumerate(items)))
+    for edits in range(7):
+        for number, item in enumerate(items):
+            copy = list(item)
+            for at in rng.sample(range(len(copy)), edits):
+                copy[at] = rng.choice(["", "q", copy[at] + "q"])
+            text = prose(rng, 5) + " " + "".join(copy) + " " + prose(rng, 5)
+            found = {i for _, i, _, _, _ in search([text], index)}
+            assert found == {i for i, x in enumerate(items) if edits_within(text.lower(), x.lower()) <= int(index.edits[i])}

@@ -1,3 +1,4 @@
+import hashlib
 import re
 from collections import Counter
 
@@ -5,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sealedger.llm.line_templates import drop_recurring_lines
-from sealedger.llm.pseudonyms import pseudonymize
+from sealedger.llm.pseudonyms import ROUNDS, pseudonymize, session_keys, store_key
 from sealedger.llm.quality_rules import WINDOW, apply_rules
 from sealedger.llm.source_mix import mix
 from sealedger.llm.url_rules import judge_urls
+from sealedger.session import fresh_path
 
 # Texts made up for the tests: null, empty, white space only, repeated rows, one long word.
 ODD = [(1, None), (2, ""), (3, " \t\n"), (4, "x" * 50_000), (5, "a b"), (5, "a b"), (None, "no id here")]
@@ -46,7 +48,7 @@ def test_rules_tell_prose_from_symbols(spark):
 
 
 def test_rules_find_stop_words_at_sentence_ends_and_starts(spark):
-    df = spark.createDataFrame([(1, "At harbours ships unload crates, sailors rest, gulls circle (on) «De, Él."), (2, "attic often beat sand")], SCHEMA)
+    df = spark.createDataFrame([(1, "At harbours ships unload crates, sailors rest, gulls circle (on) «De, Él."), (2, "attic often beat sand")], SCHEMA).withColumn("lang", F.lit("en"))
     rows = apply_rules(df).orderBy("doc_id").collect()
     assert [r.n_stop_words for r in rows] == [3, 0]
     assert not rows[0].failed_rules
@@ -75,11 +77,17 @@ def test_copies_of_one_document_are_not_boilerplate(spark):
     assert {r.text for r in drop_recurring_lines(df).collect()} == {text}
 
 
+def key_table(spark, key):
+    path = fresh_path(spark, "keys")
+    store_key(spark, path, key)
+    return spark.read.parquet(path)
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Invented personal data.
     text = "Card 4539578763621486, mail jo.doe7@mail.example.com, host 10.20.30.40, born 1980-02-29, call +1 (017) 555-7713."
     df = spark.createDataFrame([(11, text), (12, "again 4539578763621486"), (13, "order 1234567890123456 on 2021-02-30"), *ODD], SCHEMA)
-    rows = pseudonymize(df, "key").collect()
+    rows = pseudonymize(df, key_table(spark, "key")).collect()
     new = {r.doc_id: r for r in rows}
     card = re.search(r"\d{16}", new[11].text)[0]
     assert card != "4539578763621486" and luhn(card) and card in new[12].text
@@ -89,10 +97,68 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert re.search(r"born \d{4}-\d\d-\d\d, call \+1 \(\d{3}\) \d{3}-\d{4}\.$", new[11].text)
     assert new[13].text == "order 1234567890123456 on 2021-02-30"
     assert Counter(r.text for r in rows if r.doc_id not in (11, 12, 13)) == Counter(t for _, t in ODD)
-    other = pseudonymize(df, "another key").where("doc_id = 12").first().text
+    other = pseudonymize(df, key_table(spark, "another key")).where("doc_id = 12").first().text
     assert other != new[12].text
 
 
+def restored(value, key, kind):
+    """Undo the permutation of a value's characters, as its holder can who knows the key."""
+    cut = len(value) // 2
+    # Each turn swaps the halves, so after an even number they have their first lengths.
+    a, b = value[:cut], value[cut:]
+    for turn in range(ROUNDS, 0, -1):
+        noise = hashlib.sha512(f"{key}|{kind}|{turn}|{a}".encode()).hexdigest()
+        back = ""
+        for i, c in enumerate(b):
+            step = int(noise[i % 64 * 2 : i % 64 * 2 + 2], 16)
+            first, size = (48, 10) if c.isdigit() else (97, 26) if c.islower() else (65, 26)
+            back += chr(first + (ord(c) - first - step) % size) if c.isalnum() else c
+        a, b = back, a
+    return a + b
+
+
+def test_the_key_gives_the_original_back_and_stands_in_no_plan(spark):
+    # Invented numbers.
+    texts = ["+4791234567", "+1 (017) 555-7713", "555-123-4567", "3782 822463 10005", "+35812345678"]
+    df = spark.createDataFrame([(t, "mine", "too") for t in texts], "text string, _hits string, _new string")
+    keys = key_table(spark, "a key made up for this test")
+    out = pseudonymize(df, keys)
+    new = [r.text for r in out.collect()]
+    assert out.columns == ["_hits", "_new", "text", "n_pseudonyms"] or set(out.columns) == {*df.columns, "n_pseudonyms"}
+    assert new[0].startswith("+47") and new[1].startswith("+1 (") and new[4].startswith("+358")
+    assert all(a != b and re.sub("[0-9]", "0", a) == re.sub("[0-9]", "0", b) for a, b in zip(texts, new))
+    assert luhn(re.sub("[^0-9]", "", new[3]))
+    for text, pseudonym, code in ((texts[0], new[0], 3), (texts[2], new[2], 0), (texts[4], new[4], 4)):
+        assert restored(pseudonym[code:], "a key made up for this test", "phone") == text[code:]
+    assert "made up for this" not in out._jdf.queryExecution().toString()
+    assert session_keys(spark).first() == session_keys(spark).first() and len(session_keys(spark).first().key) == 64
+
+
+def test_other_languages_pass_the_quality_rules(spark):
+    texts = [
+        ("no", "Skipet forlot havna tidlig om morgenen, men kom tilbake før kvelden med hele mannskapet ombord og full last."),
+        ("ru", "Корабль вышел из гавани рано утром, но вернулся до вечера со всей командой на борту и полным грузом рыбы."),
+        (None, "Statek opuścił port wcześnie rano, ale wrócił przed wieczorem z całą załogą na pokładzie oraz pełnym ładunkiem."),
+        ("en", "ship harbour morning evening crew board cargo fish water wind mast sail deck rope anchor"),
+    ]
+    df = spark.createDataFrame(texts, "lang string, text string")
+    failed = {r.lang: r.failed_rules for r in apply_rules(df).collect()}
+    assert failed == {"no": [], "ru": [], None: [], "en": ["stop_words_ratio"]}
+
+
+def test_names_vary_in_short_lines(spark):
+    line = "Posted on the board of the port by {} today"
+    names = ["Anna", "Bo", "Carl", "Dora", "Eva"]
+    df = spark.createDataFrame([(i, f"text {n.lower()} of its own\n{line.format(n)}") for i, n in enumerate(names)], SCHEMA)
+    assert ["Posted" in r.text for r in drop_recurring_lines(df).orderBy("doc_id").collect()] == [True] + [False] * 4
+
+
+def test_url_slices_are_dealt_apart(spark):
+    pages = spark.createDataFrame([(1, "http://a.com/x")], "page_id int, url string")
+    plan = judge_urls(pages, spark.createDataFrame([("com/", "allow")], "rule string, verdict string"))._jdf.queryExecution().toString()
+    assert re.search(r"hashpartitioning\(domain#\d+, slice#\d+", plan)
+
+
 def test_url_rules_like_brute_force(spark):
     rules = [("com/", "allow"), ("example.com/en/", "block"), ("example.com/en/a", "allow"), ("www.example.com/en/", "allow"), ("net/x/", "block")]
     urls = [
