@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .text import own_name
+from .text import own_name, stored
 
 # A domain with more URLs than this is swept in several slices, each with all its rules.
 ROWS_PER_SLICE = 50_000
@@ -85,6 +85,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         .groupBy("domain")
         .agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_SLICE).cast("int").alias("slices"))
     )
+    # One row for each domain with rules; read back, Spark knows its size and can broadcast it.
+    slices = stored(slices, "url-slices")
     urls = places.join(slices, "domain").select(
         "domain", F.pmod(F.xxhash64("host", "path"), F.col("slices")).cast("int").alias("slice"),
         F.concat("domain", "path").alias("key"), F.lit(1).alias("kind"), "host", "path",
