@@ -2,21 +2,25 @@
 by the executors.
 
 Rendering uses only ``zipfile`` and XML text; cells are inline strings or
-numbers.  Each group (a municipality's pack) is a bounded set of aggregated rows,
-so one task renders it in memory.  Files are written through Arrow's filesystem
-layer to a staging folder and published with one rename after the job.
+numbers.  Spark sorts the rows of each workbook, spilling to disk where it must, and
+tasks write them as they arrive, so that a full sheet needs no more memory than a short
+one.  Files are written through Arrow's filesystem layer to a staging folder and
+published with one rename after the job.
 """
 
 from __future__ import annotations
 
-import io
 import sys
 import uuid
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import chain, groupby
+from operator import itemgetter
+from typing import BinaryIO
 from xml.sax.saxutils import escape
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,26 +59,33 @@ def _cell(ref: str, value) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
-def _sheet_xml(header: Sequence[str], rows: Sequence[Sequence]) -> str:
-    lines = [_XML, f'<worksheet xmlns="{_MAIN}"><sheetData>']
-    for r, values in enumerate([list(header), *rows], start=1):
-        cells = "".join(_cell(f"{column_letter(c)}{r}", v) for c, v in enumerate(values))
-        lines.append(f'<row r="{r}">{cells}</row>')
-    lines.append("</sheetData></worksheet>")
-    return "".join(lines)
-
-
-def render_workbook(sheets: Sequence[tuple[str, Sequence[str], Sequence[Sequence]]]) -> bytes:
-    """An XLSX file with one worksheet per ``(name, header, rows)``, in order."""
-    for name, _, _ in sheets:
-        if len(name) > SHEET_NAME_LIMIT:
-            raise ValueError(f"sheet name longer than {SHEET_NAME_LIMIT} characters: {name!r}")
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+def _row(number: int, values: Iterable) -> bytes:
+    cells = "".join(_cell(f"{column_letter(c)}{number}", v) for c, v in enumerate(values))
+    return f'<row r="{number}">{cells}</row>'.encode()
+
+
+def write_workbook(out: BinaryIO, sheets: Iterable[tuple[str, Sequence[str], Iterable[Sequence]]]) -> tuple[int, int]:
+    """Write an XLSX file with one worksheet per ``(name, header, rows)``, in order, and return
+    its numbers of sheets and data rows.  Sheets and rows are taken one at a time, and ``out``
+    need not be seekable."""
+    names: list[str] = []
+    total = 0
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for name, header, rows in sheets:
+            if len(name) > SHEET_NAME_LIMIT:
+                raise ValueError(f"sheet name longer than {SHEET_NAME_LIMIT} characters: {name!r}")
+            names.append(name)
+            with z.open(f"xl/worksheets/sheet{len(names)}.xml", "w") as part:
+                part.write(f'{_XML}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+                part.write(_row(1, header))
+                for number, values in enumerate(rows, start=2):
+                    part.write(_row(number, values))
+                    total += 1
+                part.write(b"</sheetData></worksheet>")
         overrides = "".join(
             f'<Override PartName="/xl/worksheets/sheet{i}.xml" '
             'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
-            for i in range(1, len(sheets) + 1)
+            for i in range(1, len(names) + 1)
         )
         z.writestr(
             "[Content_Types].xml",
@@ -92,7 +103,7 @@ def render_workbook(sheets: Sequence[tuple[str, Sequence[str], Sequence[Sequence
         )
         entries = "".join(
             f'<sheet name="{escape(name, {chr(34): "&quot;"})}" sheetId="{i}" r:id="rId{i}"/>'
-            for i, (name, _, _) in enumerate(sheets, start=1)
+            for i, name in enumerate(names, start=1)
         )
         z.writestr(
             "xl/workbook.xml",
@@ -100,12 +111,10 @@ def render_workbook(sheets: Sequence[tuple[str, Sequence[str], Sequence[Sequence
         )
         rels = "".join(
             f'<Relationship Id="rId{i}" Type="{_REL}/worksheet" Target="worksheets/sheet{i}.xml"/>'
-            for i in range(1, len(sheets) + 1)
+            for i in range(1, len(names) + 1)
         )
         z.writestr("xl/_rels/workbook.xml.rels", f'{_XML}<Relationships xmlns="{_PKG}">{rels}</Relationships>')
-        for i, (_, header, rows) in enumerate(sheets, start=1):
-            z.writestr(f"xl/worksheets/sheet{i}.xml", _sheet_xml(header, rows))
-    return buf.getvalue()
+    return len(names), total
 
 
 # The rendering runs on executors; sending this module's code with the task lets
@@ -119,15 +128,20 @@ def arrow_uri(path: str) -> str:
     return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else path
 
 
-def _write_bytes(folder: str, name: str, data: bytes) -> None:
+@contextmanager
+def _new_file(folder: str, name: str) -> Iterator[BinaryIO]:
+    """A file that appears under its name once it is complete."""
     from pyarrow import fs as pafs
 
     filesystem, base = pafs.FileSystem.from_uri(arrow_uri(folder))
-    final = f"{base}/{name}"
     temp = f"{base}/.{uuid.uuid4().hex}.tmp"
-    with filesystem.open_output_stream(temp) as out:
-        out.write(data)
-    filesystem.move(temp, final)
+    try:
+        with filesystem.open_output_stream(temp, buffer_size=1 << 20) as out:
+            yield out
+    except BaseException:
+        filesystem.delete_file(temp)
+        raise
+    filesystem.move(temp, f"{base}/{name}")
 
 
 def workbook_file_name(key: str) -> str:
@@ -151,8 +165,8 @@ def export_workbooks(
     either the key columns or ``key_values`` (the keys as text, in key order).
     Refuses an existing target folder; the folder appears only when every
     workbook was written.  Reports without rows in a group get an empty sheet, or none
-    without ``empty_sheets``.  Returns the written files as a DataFrame
-    (group key, file, sheets, rows).
+    without ``empty_sheets``; rows of reports outside ``specs`` are left out.  Returns the
+    written files as a DataFrame (group key, file, sheets, rows).
     """
     refuse_existing(spark, target_dir)
     staged = staging_path(target_dir)
@@ -165,47 +179,56 @@ def export_workbooks(
     filesystem, base = pafs.FileSystem.from_uri(arrow_uri(staged))
     filesystem.create_dir(base, recursive=True)
 
-    keyed = "key_values" in rows.columns
-
-    def typed(key: str, value):
-        return None if pd.isna(value) else int(value) if key in ("year", "month") else value
-
-    def cells(part: pd.DataFrame, keys: list[str]) -> list[list]:
-        out = []
-        if keyed:
-            for values, value in zip(part["key_values"], part["value"]):
-                out.append([typed(k, v) for k, v in zip(keys, list(values))] + [float(value)])
-            return out
-        for r in part[[*keys, "value"]].itertuples(index=False, name=None):
-            out.append([typed(k, v) for k, v in zip(keys, r[:-1])] + [float(r[-1])])
-        return out
-
-    def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = pdf[group_column].iloc[0]
-        key = "" if key is None else str(key)
-        ordered = pdf.sort_values(["report_id", "position"], kind="stable")
-        parts = {rid: part for rid, part in ordered.groupby("report_id", sort=False)}
-        sheets = []
-        for report_id, sheet, keys, default_name in plan:
-            if report_id not in parts and not empty_sheets:
-                continue
-            part = parts.get(report_id, ordered.iloc[0:0])
-            value_name = part["value_name"].iloc[0] if len(part) else default_name
-            sheets.append((sheet, [*keys, value_name], cells(part, keys)))
-        name = workbook_file_name(key)
-        _write_bytes(staged, name, render_workbook(sheets))
-        return pd.DataFrame(
-            {group_column: [key], "file": [name], "sheets": [len(sheets)], "rows": [len(pdf)]}
-        )
-
-    key_columns = ["key_values"] if keyed else sorted({k for _, _, ks, _ in plan for k in ks})
-    needed = [group_column, "report_id", "position", "value_name", "value", *[k for k in key_columns if k != group_column]]
-    schema = f"`{group_column}` string, file string, sheets int, rows long"
+    def sheets_of(book: Iterator[tuple]) -> Iterator[tuple[str, list[str], Iterable[list]]]:
+        done = 0
+        for number, part in groupby(book, itemgetter(1)):
+            if empty_sheets:
+                yield from map(blank, plan[done : number - 1])
+            _, sheet, keys, _ = plan[number - 1]
+            first = next(part)
+            yield sheet, [*keys, first[2]], (cells(keys, row) for row in chain([first], part))
+            done = number
+        if empty_sheets:
+            yield from map(blank, plan[done:])
+
+    def blank(report: tuple) -> tuple[str, list[str], list]:
+        _, sheet, keys, value_name = report
+        return sheet, [*keys, value_name], []
+
+    def cells(keys: list[str], row: tuple) -> list:
+        _, _, _, value, texts = row
+        numbers = ("year", "month")
+        return [int(v) if k in numbers and v is not None else v for k, v in zip(keys, texts)] + [value]
+
+    def write_books(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arriving = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
+        for key, book in groupby(arriving, itemgetter(0)):
+            name = workbook_file_name(key)
+            with _new_file(staged, name) as out:
+                sheets, written = write_workbook(out, sheets_of(book))
+            columns = [[key], [name], pa.array([sheets], pa.int32()), pa.array([written], pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [group_column, "file", "sheets", "rows"])
+
+    number = F.array_position(F.array(*[F.lit(report_id) for report_id, _, _, _ in plan]), F.col("report_id"))
+    if "key_values" in rows.columns:
+        texts = F.col("key_values")
+    else:
+        by_report = [F.array(*[F.col(k).cast("string") for k in keys]) for _, _, keys, _ in plan]
+        texts = F.coalesce(*[F.when(F.col("report_id") == p[0], keys) for p, keys in zip(plan, by_report)])
     manifest = (
-        rows.select(*[F.col(c) for c in needed])
-        .withColumn(group_column, F.col(group_column).cast("string"))
-        .groupBy(group_column)
-        .applyInPandas(write_group, schema)
+        rows.select(
+            F.coalesce(F.col(group_column).cast("string"), F.lit("")).alias("book"),
+            number.cast("int").alias("sheet"),
+            "value_name",
+            F.col("value").cast("double").alias("value"),
+            texts.alias("key_values"),
+            "position",
+        )
+        .where("sheet > 0")
+        .repartition("book")
+        .sortWithinPartitions("book", "sheet", "position")
+        .drop("position")
+        .mapInArrow(write_books, f"`{group_column}` string, file string, sheets int, rows long")
     )
     try:
         manifest, _ = stored(manifest, "workbook-list")
