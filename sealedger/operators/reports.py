@@ -381,6 +381,14 @@ def report_rows_long(
     return routed.select("_r.*", *keys)
 
 
+def pack_order(specs: Sequence[ReportSpec], vocab: Vocabulary) -> Column:
+    """The sort key, as :func:`report_rows_long` gives it, of rows that name their report."""
+    reports: dict[tuple[str, ...], list[str]] = {}
+    for s in specs:
+        reports.setdefault(s.key_columns, []).append(s.report_id)
+    return F.coalesce(*[F.when(F.col("report_id").isin(ids), sort_key(keys, vocab)) for keys, ids in reports.items()])
+
+
 def positioned(long: DataFrame, partition: Sequence[str] = ()) -> DataFrame:
     """Number each report's rows 1.. in its vocabulary order (per ``partition``)."""
     window = Window.partitionBy("report_id", *partition).orderBy("_sort")

@@ -20,6 +20,7 @@ from ..operators.reports import (
     builtin_specs,
     check_value_names,
     function_report_rows,
+    pack_order,
     positioned,
     report_rows_long,
     valid_custom_specs,
@@ -96,6 +97,26 @@ def report_pack_all_municipalities(
     return _pack_select(positioned(by_municipality, ["municipality_name"]))
 
 
+def all_pack_rows(facts: DataFrame, specs: Sequence[ReportSpec], vocab: Vocabulary) -> DataFrame:
+    """The standard report rows of every named municipality, not yet numbered (position 0).
+    ``facts`` can be a stream."""
+    named = facts.where(F.col("municipality_name").isNotNull())
+    return _pack_select(report_rows_long(named, builtin_specs(specs), vocab).withColumn("position", F.lit(0)))
+
+
+def merged_packs(
+    stored: DataFrame, changed: DataFrame, specs: Sequence[ReportSpec], vocab: Vocabulary
+) -> DataFrame:
+    """Packs of municipalities after some of their rows changed: a changed row replaces the
+    stored one with its report and keys (null equals null), and all are numbered anew."""
+    keys = ["report_id", *PACK_KEYS]
+    rest = F.struct(*[c for c in PACK_COLUMNS if c not in keys and c != "position"])
+    both = stored.withColumn("_new", F.lit(False)).unionByName(changed.withColumn("_new", F.lit(True)))
+    latest = both.groupBy(*keys).agg(F.max_by(rest, "_new").alias("_rest")).select(*keys, "_rest.*")
+    ordered = latest.withColumn("_sort", pack_order(builtin_specs(specs), vocab)).repartition("municipality_name")
+    return _pack_select(positioned(ordered, ["municipality_name"]))
+
+
 def pack_sizes(facts: DataFrame, specs: Sequence[ReportSpec], vocab: Vocabulary) -> DataFrame:
     """Rows of each municipality's standard pack (``municipality_name, pack_rows``)."""
     standard = builtin_specs(specs)
@@ -252,9 +273,7 @@ def report_pack_delta(
     keys = ["report_id", *PACK_KEYS]
 
     def side(facts: DataFrame, name: str) -> DataFrame:
-        named = facts.where(F.col("municipality_name").isNotNull())
-        rows = _pack_select(report_rows_long(named, builtin_specs(specs), vocab).withColumn("position", F.lit(0)))
-        return rows.select(*keys, F.struct("value").alias(name))
+        return all_pack_rows(facts, specs, vocab).select(*keys, F.struct("value").alias(name))
 
     both = side(old, "old").unionByName(side(new, "new"), allowMissingColumns=True)
     paired = both.groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))

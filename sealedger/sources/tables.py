@@ -111,6 +111,10 @@ def column_types(schema: T.StructType) -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in schema.fields}
 
 
+def described_schema(found: Description) -> T.StructType:
+    return T.StructType([T.StructField(c, T.DataType.fromDDL(t)) for c, t in found.columns.items()])
+
+
 def read_description(spark: SparkSession, path: str, version: int | None = None) -> Description | None:
     """The current or an earlier version of the table at ``path``; None when there is none."""
     fs, folder = _hadoop_path(spark, f"{path.rstrip('/')}/_versions")
