@@ -95,17 +95,12 @@ def normalised_columns(release: Column | str, homonyms: Iterable[str] = DEFAULT_
     return out
 
 
-def normalize_rows(
-    scan: DataFrame,
-    vocab: Vocabulary,
-    release: str,
-    homonyms: Iterable[str] = DEFAULT_HOMONYMS,
-) -> DataFrame:
+def normalize_rows(scan: DataFrame, vocab: Vocabulary, release: str) -> DataFrame:
     """Rows of the scan that pass the checks of ``release``, normalised; rows that
     fail are left out.  Keeps ``file_id`` and ``sheet_row``."""
     check_release(release)
     return scan.where(row_ok_under(vocab, release)).select(
-        "file_id", "sheet_row", *normalised_columns(release, homonyms)
+        "file_id", "sheet_row", *normalised_columns(release, vocab.homonyms)
     )
 
 
@@ -168,7 +163,6 @@ def accepted_facts(
     delivery: Delivery,
     vocab: Vocabulary,
     release: str | None = None,
-    homonyms: Iterable[str] = DEFAULT_HOMONYMS,
     municipality: str | None = None,
     columns: Iterable[str] | None = None,
     verdicts: DataFrame | None = None,
@@ -205,12 +199,12 @@ def accepted_facts(
     if municipality is not None:
         # Copies of a row are equal, so filtering before removing them is exact; the
         # implied test on the raw label reaches the Parquet reader.
-        rows = rows.where(label_prefilter(municipality) & (normalised_name(homonyms) == F.lit(municipality)))
+        rows = rows.where(label_prefilter(municipality) & (normalised_name(vocab.homonyms) == F.lit(municipality)))
     accepted = join_bounded(rows, good, "file_id", "left_semi", delivery.file_count())
     deduped = accepted.select("file_id", "sheet_row", "release", *raw_columns(columns))
     if not repeats:
         deduped = deduped.repartition("file_id", "sheet_row").distinct()
-    chosen = {c: col for c, col in zip(FACT_COLUMNS, normalised_columns(F.col("release"), homonyms))}
+    chosen = {c: col for c, col in zip(FACT_COLUMNS, normalised_columns(F.col("release"), vocab.homonyms))}
     source = ["file_id", "sheet_row"] if with_source else []
     return deduped.select(*source, *[chosen[c] for c in columns])
 

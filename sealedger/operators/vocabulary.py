@@ -68,9 +68,13 @@ class Vocabulary:
     The table is a short configuration list (a few hundred values), so holding it
     on the driver lets every check compile to an in-set test that runs inside
     generated code, with no join against the fact rows.
+
+    ``homonyms`` are the municipality names that several municipalities share.  Facts get
+    their names, and reports their order, by the same list.
     """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, homonyms: Iterable[str] = DEFAULT_HOMONYMS):
+        self.homonyms = tuple(homonyms)
         self.table = table.select("column_name", "value", "ordinal", "since_release").distinct()
         rows = self.table.collect()
         self._rows = [(r.column_name, r.value, int(r.ordinal), r.since_release) for r in rows]
@@ -102,10 +106,10 @@ class Vocabulary:
                 out[value] = ordinal
         return out
 
-    def municipality_order(self, homonyms: Iterable[str] = DEFAULT_HOMONYMS) -> dict[str, int]:
+    def municipality_order(self) -> dict[str, int]:
         """Normalised name -> first position in the dimension of the newest release."""
         if self._municipality_order is None:
-            dim = municipality_dimension(self.table, homonyms, [NEW_RELEASE])
+            dim = municipality_dimension(self.table, self.homonyms, [NEW_RELEASE])
             rows = dim.groupBy("municipality_name").agg(F.min("position").alias("position")).collect()
             self._municipality_order = {
                 r.municipality_name: int(r.position) for r in rows if r.municipality_name is not None
@@ -163,16 +167,13 @@ def vocabulary_check(rows: DataFrame, vocab: Vocabulary, releases: Iterable[str]
     return counts.join(vocab, cond, "left_anti").select("release", "column_name", "value", "rows")
 
 
-def municipality_domain_check(
-    rows: DataFrame, vocab: Vocabulary, homonyms: Iterable[str] = DEFAULT_HOMONYMS
-) -> DataFrame:
+def municipality_domain_check(rows: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Normalised municipality names and numbers outside the dimension of the
     newest release, with the number of rows giving each."""
-    vocabulary = vocab.table
     label = F.col("municipality_name")
     number = label_number(label)
     normalised = rows.where(label.isNotNull()).select(
-        resolve_homonym(label_name(label), number, homonyms).alias("municipality_name"),
+        resolve_homonym(label_name(label), number, vocab.homonyms).alias("municipality_name"),
         number.alias("municipality_number"),
     )
     counts = (
@@ -181,7 +182,7 @@ def municipality_domain_check(
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    dim = municipality_dimension(vocabulary, homonyms, [NEW_RELEASE])
+    dim = municipality_dimension(vocab.table, vocab.homonyms, [NEW_RELEASE])
     domain = (
         dim.select(F.lit("municipality_name").alias("column_name"), F.col("municipality_name").alias("value"))
         .unionByName(

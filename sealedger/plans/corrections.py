@@ -10,13 +10,12 @@ the old table as it was.  Withdrawn facts stay readable with :func:`read_withdra
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.normalize import DEFAULT_HOMONYMS
 from ..operators.audits import duplicate_workbooks
 from ..operators.vocabulary import Vocabulary
 from ..releases import FACT_COLUMNS, MEASURE_COLUMNS
@@ -169,9 +168,7 @@ def supersede_corrected_facts(spark: SparkSession, root: str) -> int:
     return _withdraw(spark, root, mark)
 
 
-def retry_rejected_workbooks(
-    delivery: Delivery, vocab: Vocabulary, root: str, homonyms: Iterable[str] = DEFAULT_HOMONYMS
-) -> DataFrame:
+def retry_rejected_workbooks(delivery: Delivery, vocab: Vocabulary, root: str) -> DataFrame:
     """Judge the workbooks that the table's ledger lists as rejected again, and add the facts
     of those that pass under today's vocabularies.
 
@@ -186,6 +183,6 @@ def retry_rejected_workbooks(
     if again.file_count():
         today = rejected_workbooks(again, vocab).select("file_id", "reason")
         if join_bounded(before, today, ["file_id", "reason"], "left_semi", n).count() < again.file_count():
-            ingest_increment(again, vocab, root, None, homonyms, again=True)
+            ingest_increment(again, vocab, root, again=True)
     after = read_ledger(spark, root).select("file_id", F.col("reason").alias("new_reason"), "fact_rows")
     return before.select("file_id", "path", F.col("reason").alias("old_reason")).join(after, "file_id")

@@ -14,12 +14,9 @@ the incremental fact table (see :mod:`sealedger.plans.ingest`):
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.normalize import DEFAULT_HOMONYMS
 from ..operators.vocabulary import Vocabulary
 from ..plans.ingest import commit_batch, unrecorded
 from ..sources.delivery import Delivery
@@ -31,7 +28,6 @@ def start_ingest_stream(
     vocab: Vocabulary,
     root: str,
     checkpoint: str,
-    homonyms: Iterable[str] = DEFAULT_HOMONYMS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start ingesting arriving listing rows into the batch table at ``root``.
@@ -39,11 +35,10 @@ def start_ingest_stream(
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"availableNow": True}`` to drain what has arrived and stop).
     """
-    homonyms = tuple(homonyms)
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         delivery = unrecorded(Delivery(batch, report_rows), root)
-        commit_batch(delivery, vocab, root, f"{batch_id:012d}", homonyms, run=batch_id + 1)
+        commit_batch(delivery, vocab, root, f"{batch_id:012d}", run=batch_id + 1)
 
     writer = listing_stream.writeStream.foreachBatch(ingest_batch).option("checkpointLocation", checkpoint)
     if trigger:

@@ -3,6 +3,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sealedger.operators.checks import accepted_facts
 from sealedger.operators.reports import (
     ReportSpec,
     positioned,
@@ -19,7 +20,8 @@ from sealedger.plans.reporting import (
     requests_status,
 )
 from sealedger.releases import FACT_COLUMNS, FACT_SCHEMA
-from tests.helpers import vocabulary
+from sealedger.sources.delivery import Delivery
+from tests.helpers import NEW_HEADER, listing, row, rows, vocabulary
 
 TOTAL = ("municipality_name", "vessel_type", "municipality_voyage_type", "year")
 SPECS = [
@@ -124,6 +126,15 @@ def test_positions_number_rows_in_vocabulary_order(facts, vocab):
     assert [r.position for r in glob.collect()] == list(range(1, len(expected) + 1))
 
 
+def test_facts_and_order_follow_the_same_homonyms(spark):
+    vocab = Vocabulary(vocabulary(spark), homonyms=["Lindvik"])
+    labels = ["Lindvik (3115)", "Nesøy (1819)", "Kvitøyane", "Lindvik (3420)", "Nesøy (1516)", "Vik (1001)"]
+    decoded = rows(spark, [row(1, i + 2, municipality_name=label, sum_kwh=1.0) for i, label in enumerate(labels)])
+    facts = accepted_facts(Delivery(listing(spark, [(1, "inn/1.xlsx", NEW_HEADER)]), decoded), vocab)
+    got = values(run_report(facts, SPECS[0], vocab), "municipality_name", "sum_kwh")
+    assert got == [("Vik", 1.0), ("Nesøy", 2.0), ("Lindvik (3420)", 1.0), ("Kvitøyane", 1.0), ("Lindvik (3115)", 1.0)]
+
+
 def test_one_pass_pack_equals_the_single_reports(facts, vocab):
     long = positioned(report_rows_long(facts, SPECS, vocab))
     for spec in SPECS:
