@@ -58,8 +58,9 @@ def _balanced(groups: DataFrame, targets: DataFrame, max_copies: int) -> DataFra
         "of", "words", "target", (F.col("words") / F.col("docs")).alias("mean"), F.lit(0.0).alias("tilt")
     )
     state = state.checkpoint()
-    odds = lambda x: F.log(x / (1 - x))
-    wanted = F.col("target") / (max_copies * F.col("words"))
+    # Sources without words, or at their limit, have no odds; they keep their tilt.
+    odds = lambda x: F.log(F.try_divide(x, 1 - x))
+    wanted = F.try_divide(F.col("target"), max_copies * F.col("words"))
     inner = (F.col("words") > 0) & wanted.between(1e-9, 1 - 1e-9)
     for _ in range(STEPS):
         rate, x = _rate(max_copies), F.sqrt(F.col("size") / F.col("mean"))

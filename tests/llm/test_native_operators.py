@@ -194,5 +194,23 @@ def test_mix_meets_targets(spark, extra):
     assert Counter(rows) == Counter(mix(df, (3, 1, 2), 1.5).collect())
 
 
+def test_mix_targets_like_brute_force(spark):
+    # One source holds most words, others are too small for their weight, and one has none.
+    words = {"B": 900, "a": 40, "b": 3000, "c": 7, "é": 0, None: 250}
+    docs = [(i, s, "w " * size) for s, n in words.items() for i, size in enumerate([n // 7] * 6 + [n - n // 7 * 6])]
+    got = mix(spark.createDataFrame(docs, "doc_id int, source string, text string"), (3, 1, 2), 1.5).collect()
+
+    weight = {s: (3, 1, 2)[i % 3] for i, s in enumerate(words)}
+    target, left, free = {}, 1.5 * sum(words.values()), set(words)
+    while over := {s for s in free if left * weight[s] / sum(weight[t] for t in free) >= 2 * words[s]}:
+        target |= {s: 2 * words[s] for s in over}
+        left, free = left - sum(2 * words[s] for s in over), free - over
+    target |= {s: left * weight[s] / sum(weight[t] for t in free) for s in free}
+    assert {r.source: r.target for r in got} == pytest.approx(target)
+    for s in words:
+        # The source is met as nearly as whole copies of its documents allow.
+        assert abs(sum(r.taken for r in got if r.source == s) - target[s]) <= max(r.size for r in got if r.source == s) / 2 + 1
+
+
 def test_mix_of_nothing(spark):
     assert mix(spark.createDataFrame([], "doc_id int, source string, text string"), (1,), 1.0).isEmpty()
