@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shuffles_removed
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node of ``edges`` (a, b) to the smallest node of its component:
@@ -30,14 +32,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
         return moved.where("a <> b").distinct()
 
-    links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    state = None
-    while True:
-        new = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if new == state:
-            break
-        state = new
-        links = hung(hung(links, True), False).checkpoint()
+    with shuffles_removed(edges.sparkSession):
+        links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+        state = None
+        while True:
+            new = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+            if new == state:
+                break
+            state = new
+            links = hung(hung(links, True), False).checkpoint()
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(
         links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     )

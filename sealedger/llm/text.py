@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import fresh_path
+from ..session import fresh_path, shuffles_removed
 
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -27,7 +27,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     so that later steps neither repeat its work nor depend on lost executors."""
     spark = df.sparkSession
     path = fresh_path(spark, label)
-    df.write.parquet(path)
+    with shuffles_removed(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
