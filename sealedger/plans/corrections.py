@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from itertools import count
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.audits import duplicate_workbooks
@@ -40,6 +41,11 @@ ACTIVITY = tuple(
 )
 
 
+def activity_key(seed: int) -> Column:
+    """A 64-bit key of a fact's activity.  Nulls count as values, which the hash alone skips."""
+    return F.xxhash64(F.lit(seed), *[part for c in ACTIVITY for part in (F.col(c), F.col(c).isNull())])
+
+
 def _table(spark: SparkSession, root: str) -> Description:
     table = read_description(spark, root)
     if table is None or not table.ledgers:
@@ -149,21 +155,27 @@ def supersede_corrected_facts(spark: SparkSession, root: str) -> int:
     """
     made = F.col("timestamp_utc_generated")
     facts = read_parts(spark, root, _table(spark, root).parts, STORED_FACT_SCHEMA)
-    # Only activities given at more than one time matter; their latest times are few.
-    latest, n = stored(
-        facts.groupBy(*ACTIVITY)
-        .agg(F.max(made).alias("latest"), F.min(made).alias("first"), F.count_if(made.isNull()).alias("undated"))
-        .where("latest > first OR (latest IS NOT NULL AND undated > 0)")
-        .select(*[F.col(c).alias(f"_{c}") for c in ACTIVITY], "latest"),
-        "corrected-activities",
+    activities = facts.groupBy(*ACTIVITY).agg(
+        F.max(made).alias("latest"), F.min(made).alias("first"), F.count_if(made.isNull()).alias("undated")
     )
-    if not n:
-        return 0
+    corrected = F.expr("latest > first OR (latest IS NOT NULL AND undated > 0)")
+    # Only activities given at more than one time matter.  Short keys stand for their texts, so
+    # that many can be broadcast; should one share its key with another activity, other keys do.
+    for seed in count():
+        keyed = activities.groupBy(activity_key(seed).alias("_key")).agg(
+            F.max(F.when(corrected, F.col("latest"))).alias("latest"), F.count(F.lit(1)).alias("activities")
+        )
+        latest, n = stored(keyed.where("latest IS NOT NULL"), "corrected-activities")
+        if not n:
+            return 0
+        if latest.where("activities > 1").isEmpty():
+            break
+    latest = latest.select("_key", "latest")
 
     def mark(rows: DataFrame) -> DataFrame:
-        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ACTIVITY]
         older = F.col("latest").isNotNull() & (made.isNull() | (made < F.col("latest")))
-        return join_bounded(rows, latest, same, "left", n, limit=200_000).withColumn("withdrawn", older)
+        keyed = rows.withColumn("_key", activity_key(seed))
+        return join_bounded(keyed, latest, "_key", "left", n).withColumn("withdrawn", older)
 
     return _withdraw(spark, root, mark)
 
