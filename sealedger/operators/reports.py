@@ -336,6 +336,7 @@ def report_rows_long(
     vocab: Vocabulary,
     override: str | None = None,
     extra_keys: Sequence[str] = (),
+    ordered: bool = True,
 ) -> DataFrame:
     """All given reports in one aggregation, as one long table.
 
@@ -344,6 +345,7 @@ def report_rows_long(
     of its grouping set by ``grouping_id``, which also tells a rolled-up key from a
     real null.  Columns: report_id, sheet_name, value_name, value, key_values,
     _sort (the report's order) and every key column (null where a report lacks it).
+    key_values and _sort, which take most of the time, are left out unless ``ordered``.
     """
     if not specs:
         raise ValueError("no report to run")
@@ -364,6 +366,7 @@ def report_rows_long(
     entries = []
     for s in specs:
         text, order = by_keys[s.key_columns]
+        in_order = [text.alias("key_values"), order.alias("_sort")] if ordered else []
         entries.append(
             F.when(
                 F.col("_gid") == F.lit(gid(frozenset(s.key_columns))),
@@ -372,8 +375,7 @@ def report_rows_long(
                     F.lit(s.sheet_name).alias("sheet_name"),
                     F.lit(s.value_column(override)).alias("value_name"),
                     F.coalesce(F.col(f"_sum{measures.index(s.measure)}"), F.lit(0.0)).alias("value"),
-                    text.alias("key_values"),
-                    order.alias("_sort"),
+                    *in_order,
                 ),
             )
         )
@@ -381,11 +383,12 @@ def report_rows_long(
     return routed.select("_r.*", *keys)
 
 
-def pack_order(specs: Sequence[ReportSpec], vocab: Vocabulary) -> Column:
-    """The sort key, as :func:`report_rows_long` gives it, of rows that name their report."""
+def pack_order(specs: Sequence[ReportSpec], vocab: Vocabulary, within: Sequence[str] = ()) -> Column:
+    """A sort key that orders rows that name their report as :func:`report_rows_long` does,
+    among rows that are equal in the columns ``within``."""
     reports: dict[tuple[str, ...], list[str]] = {}
     for s in specs:
-        reports.setdefault(s.key_columns, []).append(s.report_id)
+        reports.setdefault(tuple(k for k in s.key_columns if k not in within), []).append(s.report_id)
     return F.coalesce(*[F.when(F.col("report_id").isin(ids), sort_key(keys, vocab)) for keys, ids in reports.items()])
 
 

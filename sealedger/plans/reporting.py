@@ -101,7 +101,7 @@ def all_pack_rows(facts: DataFrame, specs: Sequence[ReportSpec], vocab: Vocabula
     """The standard report rows of every named municipality, not yet numbered (position 0).
     ``facts`` can be a stream."""
     named = facts.where(F.col("municipality_name").isNotNull())
-    return _pack_select(report_rows_long(named, builtin_specs(specs), vocab).withColumn("position", F.lit(0)))
+    return _pack_select(report_rows_long(named, builtin_specs(specs), vocab, ordered=False).withColumn("position", F.lit(0)))
 
 
 def merged_packs(
@@ -113,7 +113,9 @@ def merged_packs(
     rest = F.struct(*[c for c in PACK_COLUMNS if c not in keys and c != "position"])
     both = stored.withColumn("_new", F.lit(False)).unionByName(changed.withColumn("_new", F.lit(True)))
     latest = both.groupBy(*keys).agg(F.max_by(rest, "_new").alias("_rest")).select(*keys, "_rest.*")
-    ordered = latest.withColumn("_sort", pack_order(builtin_specs(specs), vocab)).repartition("municipality_name")
+    # A municipality's rank is the longest to look up and makes no difference within its pack.
+    order = pack_order(builtin_specs(specs), vocab, within=["municipality_name"])
+    ordered = latest.withColumn("_sort", order).repartition("municipality_name")
     return _pack_select(positioned(ordered, ["municipality_name"]))
 
 
